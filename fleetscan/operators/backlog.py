@@ -17,7 +17,10 @@ from fleetscan.operators.ordering import positions
 # single merge to a distributed ordering of the whole backlog.
 TOP_N_MERGE_LIMIT = 100_000
 
-CLAIM_ORDER = [F.coalesce(F.col("pull_count"), F.lit(0)).desc(), F.col("image_name").asc()]
+
+def claim_order() -> list:
+    """Pull count (NULL as 0) descending, then name ascending."""
+    return [F.coalesce(F.col("pull_count"), F.lit(0)).desc(), F.col("image_name").asc()]
 
 
 def backlog_filter(images: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def drain_order(images: DataFrame) -> DataFrame:
     """Every candidate with its claim rank and the running sum of pulls."""
     cand = backlog_filter(images).select("image_id", "image_name", "pull_count",
                                          F.coalesce(F.col("pull_count"), F.lit(0)).alias("_w"))
-    numbered = positions(cand, CLAIM_ORDER, weight_col="_w")
+    numbered = positions(cand, claim_order(), weight_col="_w")
     return numbered.select(F.col("position").alias("claim_rank"), "image_id", "image_name",
                            "pull_count", F.col("cumulative").alias("cumulative_pulls"))
 
@@ -42,8 +45,8 @@ def backlog_top(images: DataFrame, n: int = 1) -> DataFrame:
         return cand.select(F.lit(0).alias("rank"), "image_id", "image_name", "pull_count")
     if n <= TOP_N_MERGE_LIMIT:
         top = backlog_filter(images).select("image_id", "image_name", "pull_count") \
-            .orderBy(*CLAIM_ORDER).limit(n)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*CLAIM_ORDER)))
+            .orderBy(*claim_order()).limit(n)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*claim_order())))
     else:
         ranked = (drain_order(images).where(F.col("claim_rank") <= n)
                   .withColumnRenamed("claim_rank", "rank"))

@@ -28,7 +28,10 @@ UNKNOWN_IMAGE = "unknown_image"
 INVALID_JSON = "invalid_json"
 BAD_SHAPE = "bad_shape"
 
-_FIRST_MATCH = F.struct("attempted_at", "image_name", "match_pos")
+
+def _first_match() -> Column:
+    """Order key of a loaded match: earliest attempt, then name, then position."""
+    return F.struct("attempted_at", "image_name", "match_pos")
 
 
 def outcome() -> Column:
@@ -165,8 +168,10 @@ def severity_counts(staged: DataFrame) -> DataFrame:
     Counted inside each row's array, so no shuffle is needed.
     """
     sev = F.transform(F.coalesce(F.col("matches"), F.array()), lambda m: m["severity"])
-    buckets = [F.size(F.filter(sev, lambda s, b=b: s == F.lit(b))).cast("bigint").alias(col)
-               for b, col in zip(C.SEVERITY_BUCKETS, C.BUCKET_COLUMNS)]
+    def count_of(spelling: str) -> Column:
+        return F.size(F.filter(sev, lambda s: s == F.lit(spelling))).cast("bigint")
+
+    buckets = [count_of(b).alias(col) for b, col in zip(C.SEVERITY_BUCKETS, C.BUCKET_COLUMNS)]
     return (staged.where(F.col("loaded"))
             .select("image_id", "image_name", "attempted_at",
                     F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
@@ -201,7 +206,7 @@ def merge_vulnerabilities(stored: DataFrame, matches: DataFrame) -> DataFrame:
     """
     cand = (matches.where(F.col("vulnerability_name").isNotNull())
             .groupBy("vulnerability_name")
-            .agg(F.min_by("severity", _FIRST_MATCH).alias("severity")))
+            .agg(F.min_by("severity", _first_match()).alias("severity")))
     new = cand.join(stored.select("vulnerability_name"), "vulnerability_name", "left_anti")
     new = assign_ids(new, ["vulnerability_name"], stored.select("vulnerability_id"),
                      "vulnerability_id", "vulnerability")
@@ -256,7 +261,7 @@ def merge_findings(stored: DataFrame, matches: DataFrame, vulns: DataFrame,
     cand = (matches.where(F.col("image_id").isNotNull() & F.col("vulnerability_name").isNotNull()
                           & F.col("package_name").isNotNull()
                           & F.col("package_version").isNotNull())
-            .groupBy(*keys).agg(F.min_by("fix_state", _FIRST_MATCH).alias("fix_state")))
+            .groupBy(*keys).agg(F.min_by("fix_state", _first_match()).alias("fix_state")))
     resolved = resolve_matches(cand, vulns, packages)
     ids = ["image_id", "vulnerability_id", "package_id"]
     batch_images = resolved.select("image_id").distinct()
