@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscan.functions import columns as C
-from fleetscan.sources.reports import ATTEMPT_KEY, decode_reports
+from fleetscan.sources.reports import ATTEMPT_KEY, decode_reports, spread_for_decoding
 
 # Reject reasons, in the order they are tested.
 UNKNOWN_IMAGE = "unknown_image"
@@ -53,7 +53,7 @@ def outcome() -> Column:
 
 def distinct_decoded(attempts: DataFrame) -> DataFrame:
     """Decoded attempts with exact repeats removed, each with its outcome."""
-    return (decode_reports(attempts)
+    return (decode_reports(spread_for_decoding(attempts))
             .dropDuplicates(list(ATTEMPT_KEY))
             .withColumn("outcome", outcome()))
 

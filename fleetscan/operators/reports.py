@@ -193,11 +193,13 @@ def publisher_exposure(images: DataFrame, findings: DataFrame, k: int = 50) -> D
     Findings are counted per image before the join (the fact never meets the
     images table row by row), then summed per publisher with map-side
     combining, which absorbs a publisher holding a large share of images.
+    Image ids are unique in the images table, so counting rows counts
+    distinct images without a second aggregation level.
     """
     per_image = findings.groupBy("image_id").agg(F.count(F.lit(1)).alias("_n"))
     per_pub = (images.select("image_id", "publisher").join(per_image, "image_id", "left")
                .groupBy("publisher")
-               .agg(F.count_distinct("image_id").alias("image_count"),
+               .agg(F.count("image_id").alias("image_count"),
                     F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_vulnerabilities")))
     order = [F.col("total_vulnerabilities").desc(), F.col("publisher").asc_nulls_last()]
     return _ranked(per_pub, order, k).select("rank", "publisher", "image_count",
