@@ -225,3 +225,39 @@ def vulnerability_reach_approx(findings: DataFrame, vulns: DataFrame,
     return (per.join(v, "vulnerability_id", "left")
             .select("vulnerability_id", "vulnerability_name",
                     F.greatest(F.col("approx_images"), F.lit(1)).cast("bigint").alias("approx_images")))
+
+
+def package_exposure(findings: DataFrame, packages: DataFrame, k: int = 20) -> DataFrame:
+    """Packages whose findings reach the most distinct images.
+
+    Counts run on package ids over the fact; only the k winners meet the
+    package names. Findings whose package id resolves to no row are left out.
+    """
+    per = findings.groupBy("package_id").agg(
+        F.count_distinct("image_id").alias("affected_images"),
+        F.count(F.lit(1)).alias("findings"),
+        F.count_distinct("vulnerability_id").alias("vulnerabilities"))
+    p = packages.select("package_id", F.col("name").alias("package_name"),
+                        F.col("version").alias("package_version"))
+    named = per.join(p, "package_id")
+    order = [F.col("affected_images").desc(), F.col("package_name").asc_nulls_last(),
+             F.col("package_version").asc_nulls_last(), F.col("package_id").asc()]
+    return _ranked(named, order, k).select("rank", "package_name", "package_version",
+                                           "affected_images", "findings", "vulnerabilities")
+
+
+def fix_availability(findings: DataFrame, vulns: DataFrame) -> DataFrame:
+    """Findings and affected images per stored severity and fix state.
+
+    The fact is first reduced per (vulnerability id, fix state, image), so the
+    severity join sees one row per distinct triple rather than per package.
+    """
+    per = (findings.groupBy("vulnerability_id", "fix_state", "image_id")
+           .agg(F.count(F.lit(1)).alias("_n")))
+    sev = vulns.select("vulnerability_id", "severity")
+    return (per.join(sev, "vulnerability_id")
+            .groupBy("severity", "fix_state")
+            .agg(F.sum("_n").cast("bigint").alias("findings"),
+                 F.count_distinct("image_id").alias("affected_images"))
+            .select("severity", "fix_state", "findings", "affected_images",
+                    C.severity_rank("severity").alias("rank")))

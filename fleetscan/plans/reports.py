@@ -315,3 +315,37 @@ UNION ALL SELECT 'summary_unknown_image', count(*)::BIGINT FROM scan_metadata s
 UNION ALL SELECT 'scanned_without_time', count(*)::BIGINT FROM images
   WHERE is_scanned AND last_scanned IS NULL
 """
+
+
+def package_exposure(spark: SparkSession, warehouse_dir: str, k: int = 20) -> DataFrame:
+    """The k packages whose findings reach the most distinct images."""
+    findings, packages = load(spark, warehouse_dir, "image_vulnerabilities", "packages")
+    return reports.package_exposure(findings, packages, k)
+
+
+PACKAGE_EXPOSURE_SQL = """
+WITH a AS (SELECT package_id, count(DISTINCT image_id) AS affected_images, count(*) AS findings,
+                  count(DISTINCT vulnerability_id) AS vulnerabilities
+           FROM image_vulnerabilities GROUP BY package_id),
+     r AS (SELECT p.name AS package_name, p.version AS package_version, a.affected_images, a.findings,
+                  a.vulnerabilities,
+                  row_number() OVER (ORDER BY a.affected_images DESC, p.name NULLS LAST,
+                                     p.version NULLS LAST, p.package_id) AS rank
+           FROM a JOIN packages p ON p.package_id = a.package_id)
+SELECT rank::INTEGER AS rank, package_name, package_version, affected_images, findings, vulnerabilities
+FROM r WHERE rank <= 20
+"""
+
+
+def fix_availability(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Findings and affected images per severity and fix state."""
+    findings, vulns = load(spark, warehouse_dir, "image_vulnerabilities", "vulnerabilities")
+    return reports.fix_availability(findings, vulns)
+
+
+FIX_AVAILABILITY_SQL = f"""
+SELECT v.severity, f.fix_state, count(*) AS findings, count(DISTINCT f.image_id) AS affected_images,
+       ({_RANK_CASE.replace('severity', 'v.severity')})::INTEGER AS rank
+FROM image_vulnerabilities f JOIN vulnerabilities v ON v.vulnerability_id = f.vulnerability_id
+GROUP BY v.severity, f.fix_state
+"""

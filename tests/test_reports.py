@@ -28,6 +28,8 @@ CASES = [
     ("vulnerability_image_counts", R.vulnerability_image_counts, R.VULNERABILITY_IMAGE_COUNTS_SQL),
     ("scanned_cohort", R.scanned_cohort, R.SCANNED_COHORT_SQL),
     ("warehouse_integrity", R.warehouse_integrity, R.WAREHOUSE_INTEGRITY_SQL),
+    ("package_exposure", R.package_exposure, R.PACKAGE_EXPOSURE_SQL),
+    ("fix_availability", R.fix_availability, R.FIX_AVAILABILITY_SQL),
 ]
 
 
