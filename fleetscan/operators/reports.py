@@ -26,8 +26,12 @@ def _ranked(df: DataFrame, order: list, k: int, rank_col: str = "rank") -> DataF
 
 
 def scanned_total(images: DataFrame) -> DataFrame:
-    """One row: ``total_scanned_images`` = distinct images with is_scanned true."""
-    return images.agg(F.count_distinct(F.when(F.col("is_scanned"), F.col("image_id")))
+    """One row: ``total_scanned_images`` = distinct images with is_scanned true.
+
+    Image ids are unique in the images table, so a conditional row count is
+    the distinct count, in one pass without a shuffle.
+    """
+    return images.agg(F.count_if(F.col("is_scanned") & F.col("image_id").isNotNull())
                       .alias("total_scanned_images"))
 
 

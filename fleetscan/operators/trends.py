@@ -30,22 +30,26 @@ def top_vulnerability_findings(findings: DataFrame, vulns: DataFrame,
                                top: DataFrame) -> DataFrame:
     """Findings whose vulnerability carries one of the ``top`` names.
 
-    The dimension join is planned by Spark from its size; the name filter is a
-    semi join against the k-row list, broadcast.
+    The names are first turned into their few vulnerability ids (a semi join
+    of the dimension against the broadcast k-row list), and only then is the
+    fact filtered by those ids, so the fact never joins the whole dimension.
     """
-    named = findings.join(vulns.select("vulnerability_id", "vulnerability_name"),
-                          "vulnerability_id")
-    kept = named.join(F.broadcast(top.select("vulnerability_name")), "vulnerability_name",
-                      "left_semi")
+    ids = (vulns.select("vulnerability_id", "vulnerability_name")
+           .join(F.broadcast(top.select("vulnerability_name")), "vulnerability_name", "left_semi"))
+    kept = findings.join(ids, "vulnerability_id")
     return kept.select("image_id", "vulnerability_id", "package_id", "fix_state",
                        "vulnerability_name")
 
 
 def weekly_scanned_images(images: DataFrame) -> DataFrame:
-    """Scanned images per creation week, NULL week included."""
+    """Scanned images per creation week, NULL week included.
+
+    Image ids are unique in the images table, so counting rows counts
+    distinct images and needs no second aggregation level.
+    """
     return (images.where(F.col("is_scanned"))
             .groupBy(week_start("created_at").alias("week"))
-            .agg(F.count_distinct("image_id").alias("total_images")))
+            .agg(F.count("image_id").alias("total_images")))
 
 
 def weekly_affected_images(findings: DataFrame, vulns: DataFrame, images: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetscan.functions.columns import epoch_micros, from_epoch_micros
 from fleetscan.operators import reports, stats
 from fleetscan.plans.tables import load
+from fleetscan.session import checkpoint_root
 
 HALF_DAY_MICROS = 12 * 3600 * 1_000_000
 BINS = 50
@@ -124,7 +125,8 @@ def publisher_power_law(spark: SparkSession, warehouse_dir: str, k: int = 50) ->
 def publisher_exposure_fit(spark: SparkSession, warehouse_dir: str, k: int = 50) -> DataFrame:
     """Top publishers with the power law's predicted findings."""
     images, findings = load(spark, warehouse_dir, "images", "image_vulnerabilities")
-    top = reports.publisher_exposure(images, findings, k)
+    checkpoint_root(spark)
+    top = reports.publisher_exposure(images, findings, k).checkpoint()
     fit = stats.power_law_fit(top, "image_count", "total_vulnerabilities")
     fitted = F.exp(F.col("intercept")) * F.pow(F.col("image_count").cast("double"), F.col("slope"))
     return (top.crossJoin(F.broadcast(fit))

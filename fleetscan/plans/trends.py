@@ -1,8 +1,10 @@
 """Weekly vulnerability-trend jobs over a warehouse folder.
 
-The whole chain is one lazy plan per job; nothing is collected to the driver
-between steps (the top names flow into the weekly counts as a broadcast
-k-row frame, not as a Python list).
+Nothing is collected to the driver between steps: the top names flow into
+the weekly counts as a broadcast k-row frame, not as a Python list. The two
+small intermediates that several steps read -- the k names and the weekly
+prevalence (weeks x k rows) -- are checkpointed once, so the findings table is
+aggregated twice per job instead of once per consumer.
 """
 
 from __future__ import annotations
@@ -11,20 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscan.operators import stats, trends
 from fleetscan.plans.tables import load
+from fleetscan.session import checkpoint_root
 
 
 def _inputs(spark: SparkSession, warehouse_dir: str, k: int = 5):
+    """The three tables and the top-k names, computed once and checkpointed.
+
+    The name list is read by several later steps; checkpointing its k rows
+    keeps each of them from re-aggregating the findings table.
+    """
     findings, vulns, images = load(spark, warehouse_dir, "image_vulnerabilities",
                                    "vulnerabilities", "images")
-    top = trends.top_names(findings, vulns, k)
+    checkpoint_root(spark)
+    top = trends.top_names(findings, vulns, k).checkpoint()
     return findings, vulns, images, top
 
 
 def _prevalence(spark: SparkSession, warehouse_dir: str, k: int = 5):
+    """Weekly prevalence (at most weeks x k rows), computed once and checkpointed,
+    so the outlier, grid and smoothing steps never go back to the big tables."""
     findings, vulns, images, top = _inputs(spark, warehouse_dir, k)
     scanned = trends.weekly_scanned_images(images)
     affected = trends.weekly_affected_images(findings, vulns, images, top)
-    return trends.weekly_prevalence(scanned, affected), top
+    return trends.weekly_prevalence(scanned, affected).checkpoint(), top
 
 
 def top_vulnerability_findings(spark: SparkSession, warehouse_dir: str) -> DataFrame:
