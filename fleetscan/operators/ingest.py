@@ -58,12 +58,15 @@ def distinct_decoded(attempts: DataFrame) -> DataFrame:
             .withColumn("outcome", outcome()))
 
 
-def image_ids_by_name(images: DataFrame) -> DataFrame:
-    """``image_name -> image_id``, one row per name.
+def image_ids_by_name(images: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """``image_name -> image_id``, one row per name, optionally only for ``names``.
 
-    The aggregate hash-partitions on the name, the same partitioning the
-    following join on the name needs, so it adds no extra shuffle.
+    Restricting to a batch's names first (a semi join, broadcast at run time
+    when the batch is small) keeps a load from shuffling the whole images
+    table; the aggregate then runs on the few matching rows.
     """
+    if names is not None:
+        images = images.join(names, "image_name", "left_semi")
     return images.groupBy("image_name").agg(F.min("image_id").alias("image_id"))
 
 
@@ -74,7 +77,8 @@ def stage_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
     successes, whose reports are loaded.
     """
     decoded = distinct_decoded(attempts)
-    staged = decoded.join(image_ids_by_name(images), "image_name", "left")
+    names = attempts.select("image_name").distinct()
+    staged = decoded.join(image_ids_by_name(images, names), "image_name", "left")
     success = F.col("outcome") == C.SUCCESS
     reason = (F.when(F.col("image_id").isNull(), F.lit(UNKNOWN_IMAGE))
               .when(success & ~F.col("valid"), F.lit(INVALID_JSON))
@@ -188,8 +192,12 @@ def assign_ids(new: DataFrame, key_cols: list[str], stored_ids: DataFrame,
     key) takes the salted alternative hash instead.
     """
     first = new.withColumn(id_col, C.surrogate_id(kind, *key_cols))
-    ids = (first.select(id_col)
-           .unionByName(stored_ids.select(F.col(stored_ids.columns[0]).alias(id_col))))
+    cand_ids = first.select(id_col)
+    # Only stored ids equal to a candidate matter; the semi join keeps the
+    # stored side from being shuffled whole.
+    taken = (stored_ids.select(F.col(stored_ids.columns[0]).alias(id_col))
+             .join(cand_ids, id_col, "left_semi"))
+    ids = cand_ids.unionByName(taken)
     clashes = (ids.groupBy(id_col).count().where(F.col("count") > 1)
                .select(id_col, F.lit(True).alias("_clash")))
     salted = C.surrogate_id(kind, *key_cols, salt=1)

@@ -34,3 +34,20 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, name, job, sql):
     warehouse = request.getfixturevalue(folder)
     assert_same(job(spark, warehouse), sql, warehouse)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_median_within_bound(spark, request, folder):
+    import pandas as pd
+    wh = request.getfixturevalue(folder)
+    images = pd.read_parquet(f"{wh}/images.parquet")
+    known = images[images.pull_count.notna()]
+    scanned = known[known.is_scanned.fillna(False).astype(bool)]
+    cohorts = {"all": known.pull_count, "scanned": scanned.pull_count}
+    for r in S.pull_count_median_approx(spark, wh).collect():
+        values = cohorts[r["cohort"]]
+        assert r["images"] == len(values)
+        m = r["approx_median"]
+        assert m in set(values)
+        assert (values <= m).sum() >= 0.49 * len(values)
+        assert (values >= m).sum() >= 0.49 * len(values)
