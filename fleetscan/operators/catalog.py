@@ -1,6 +1,6 @@
 """Merging a catalog export into the stored images table.
 
-The reference behaviour is an upsert by exact name. Here it is one set-based
+The merge is an upsert by exact name, written as one set-based
 plan: reduce the export to one winning row per name, full-outer-join it with
 the stored table on the name, and pick every column with ``when``. Both sides
 are shuffled once, on the name; no paging is needed because Spark streams the
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from fleetscan.functions import columns as C
 from fleetscan.operators.ingest import assign_ids
 from fleetscan.operators.ordering import positions
+from fleetscan.session import checkpoint_root
 
 ATTRIBUTES = ("publisher", "created_at", "updated_at", "short_description", "pull_count")
 # Tie order for repeated names: the greatest of these wins, NULL lowest.
 WINNER_ORDER = ("updated_at", "pull_count", "created_at", "publisher", "short_description")
-SCAN_STATE = ("image_size", "is_scanned", "download_status", "last_scanned")
 
 
 def catalog_count(catalog: DataFrame) -> DataFrame:
@@ -81,6 +81,11 @@ def catalog_migration(latest: DataFrame, images: DataFrame) -> DataFrame:
         F.when(stored, F.col("download_status")).otherwise(F.lit(C.PENDING)).alias("download_status"),
         F.when(stored, F.col("last_scanned")).alias("last_scanned"),
     )
+    # The merged rows feed both the kept rows and the id assignment for new
+    # names; checkpointing them runs the full outer join once instead of once
+    # per branch.
+    checkpoint_root(merged.sparkSession)
+    merged = merged.checkpoint()
     old = merged.where(F.col("image_id").isNotNull())
     new = assign_ids(merged.where(F.col("image_id").isNull()).drop("image_id"), ["image_name"],
                      images.select("image_id"), "image_id", "image")

@@ -1,4 +1,4 @@
-"""Key and reference rules of the warehouse, counted as violations.
+"""Key and referential rules of the warehouse, counted as violations.
 
 Parquet enforces no keys, so a load that went wrong shows up here. Each rule
 is one aggregate or anti join; the ten one-row results are unioned.

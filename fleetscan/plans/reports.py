@@ -285,7 +285,7 @@ FROM images WHERE pull_count IS NOT NULL
 
 
 def warehouse_integrity(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Violations of the ten key and reference rules."""
+    """Violations of the ten key and referential rules."""
     tables = load(spark, warehouse_dir, "images", "vulnerabilities", "packages",
                   "image_vulnerabilities", "scan_metadata")
     return integrity.warehouse_integrity(*tables)
