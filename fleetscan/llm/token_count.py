@@ -95,8 +95,11 @@ class WordCounts:
         best[ends - sizes + np.arange(len(words))] = 0.0
         after_odd = np.zeros(len(best), bool)
         # By place in the word, longest piece first: one step never meets an end twice.
-        order = np.lexsort((-length, at[end]))
-        step = np.flatnonzero(np.append(True, (np.diff(at[end][order]) != 0) | (np.diff(length[order]) != 0)))
+        longest = int(length.max())
+        turn = at[end] * longest + (longest - length)
+        turn = turn.astype(np.uint16 if turn.max() < 1 << 16 else np.int64)
+        order = np.argsort(turn, kind="stable")
+        step = np.flatnonzero(np.append(True, np.diff(turn[order]) != 0))
         for a, b in zip(step, np.append(step[1:], len(order))):
             now = order[a:b]
             to = place[end[now]]
@@ -109,6 +112,18 @@ class WordCounts:
         return pieces[ends + np.arange(len(words))]
 
 
+#: The word counts of the vocabulary last used; a worker's next task goes on with them.
+_latest: dict[int, WordCounts] = {}
+
+
+def _word_counts(pieces: list[tuple[str, float]], byte_fallback: bool) -> WordCounts:
+    key = hash((tuple(pieces), byte_fallback))
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = WordCounts(pieces, byte_fallback)
+    return _latest[key]
+
+
 def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], byte_fallback: bool = True) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of each document under a unigram vocabulary.
 
@@ -123,7 +138,7 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], byte_fallback
 
     def rows(batch: pa.RecordBatch) -> dict[str, object]:
         if not ready:
-            ready.append(WordCounts(pieces, byte_fallback))
+            ready.append(_word_counts(pieces, byte_fallback))
         texts = strings(batch.column("text"))
         totals = [n for part in chunks([len(t) for t in texts]) for n in ready[0].totals(texts[part])]
         return {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(totals, pa.int64())}
