@@ -229,14 +229,14 @@ def find_spans(texts: list[str], model: ShapeField) -> list[tuple[list[Span], li
         words = shape_words(some)
         labels = model.decode(words)
         hit = np.flatnonzero(labels)
-        follows = np.append(False, (np.diff(hit) == 1) & (np.diff(labels[hit]) == 0))
+        follows = np.append(False, (np.diff(hit) == 1) & (np.diff(labels[hit]) == 0))[:len(hit)]
         follows &= ~np.isin(hit, words.lines)
         opens = np.flatnonzero(~follows)
-        closes = np.append(opens[1:], len(hit)) - 1
+        closes = np.append(opens[1:], len(hit))[:len(opens)] - 1
         starts = np.cumsum([0, *(len(t) + 1 for t in some)])
         owner = np.searchsorted(starts, words.start[hit[opens]], side="right") - 1
         added: list[list[Span]] = [[] for _ in some]
-        for a, b, i in zip(hit[opens].tolist(), hit[closes].tolist() if len(hit) else (), owner.tolist()):
+        for a, b, i in zip(hit[opens].tolist(), hit[closes].tolist(), owner.tolist()):
             added[i].append((int(words.start[a] - starts[i]), int(labels[a]) - 1, int(words.end[b] - starts[i])))
         for text, more in zip(some, added):
             base, extra = base_spans(text), []
