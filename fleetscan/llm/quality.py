@@ -103,7 +103,8 @@ class QualityModel:
             if len(rows):
                 bits, sizes = self.measure([texts[i] for i in rows], lang)
                 score[rows] = (bits + self.prior_chars * self.usual[lang]) / (sizes + self.prior_chars)
-                keep[rows] = score[rows] <= self.limit[lang]
+                # The limit is some document's score, which rounding may miss.
+                keep[rows] = score[rows] <= self.limit[lang] + 1e-9
         return 2.0 ** score, keep
 
 
