@@ -53,22 +53,24 @@ def _character_class(code: int) -> int:
 _class_table: list[np.ndarray] = []
 
 
-def character_classes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of the characters of all texts, a space before and after each, and where each text starts."""
+def text_grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the n-grams that end at each character of the texts and at a space after each; where each text starts.
+
+    Spaces stand before a text, so that a text's n-grams are the same whatever its neighbours.
+    """
     if not _class_table:
         _class_table.append(np.array([_character_class(c) for c in range(1 << 16)], np.uint8))
-    codes = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sizes = np.array([len(t) + 2 for t in texts])
-    return _class_table[0][np.minimum(codes, (1 << 16) - 1)], np.cumsum(sizes) - sizes
-
-
-def grams(classes: np.ndarray, order: int) -> np.ndarray:
-    """Number of the n-gram that starts at each character; the last ones run over the end as spaces."""
-    padded = np.append(classes, np.full(order - 1, SPACE, np.uint8)).astype(np.int32)
-    found = np.zeros(len(classes), np.int32)
+    before = " " * (order - 1)
+    codes = np.frombuffer("".join(f"{before}{t} " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    classes = _class_table[0][np.minimum(codes, (1 << 16) - 1)].astype(np.int32)
+    found = np.zeros(len(classes) - order + 1, np.int32)
     for i in range(order):
-        found = found * CLASSES + padded[i:i + len(classes)]
-    return found
+        found = found * CLASSES + classes[i:i + len(found)]
+    sizes = np.array([len(t) + 1 for t in texts])
+    starts = np.cumsum(sizes) - sizes
+    # Leave out what begins in one text and ends in the next.
+    across = (np.cumsum(sizes + order - 1)[:-1, None] - 1 - np.arange(order - 1)).ravel()
+    return np.delete(found, across), starts
 
 
 @dataclass
@@ -83,11 +85,10 @@ class QualityModel:
 
     def measure(self, texts: list[str], lang: str) -> tuple[np.ndarray, np.ndarray]:
         """Total bits and number of characters of each text."""
-        bits, sizes = np.zeros(len(texts)), np.array([len(t) + 2 for t in texts])
+        bits, sizes = np.zeros(len(texts)), np.array([len(t) + 1 for t in texts])
         for part in chunks(sizes.tolist()):
-            classes, starts = character_classes(texts[part])
-            each = self.bits[lang][grams(classes, self.order)].astype(np.float64)
-            bits[part] = np.add.reduceat(each, starts)
+            grams, starts = text_grams(texts[part], self.order)
+            bits[part] = np.add.reduceat(self.bits[lang][grams].astype(np.float64), starts)
         return bits, sizes
 
     def judge(self, texts: list[str], langs: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +117,7 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
             for lang in set(langs):
                 own = [t for t, x in zip(texts, langs) if x == lang]
                 for part in chunks([len(t) for t in own]):
-                    counts = np.bincount(grams(character_classes(own[part])[0], order), minlength=1)
+                    counts = np.bincount(text_grams(own[part], order)[0])
                     seen = np.flatnonzero(counts)
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([lang or ANY] * len(seen), pa.string()),
                                                       "gram": seen, "n": counts[seen]})
@@ -148,23 +149,22 @@ def _shares(counts: DataFrame) -> DataFrame:
 def kneser_ney(counts: DataFrame, order: int) -> dict[str, np.ndarray]:
     """Bits of every n-gram's last character after the others, by language."""
     checkpoint_root(counts.sparkSession)
-    levels, now = [], counts.checkpoint()
+    counts = now = counts.checkpoint()
+    levels = []
     for length in range(order, 0, -1):
-        levels.append(_shares(now).withColumn("length", F.lit(length)))
+        levels.append(_shares(now))
         # Shorter n-grams count the different characters seen before them.
         now = now.groupBy("lang", F.pmod("gram", F.lit(CLASSES ** (length - 1))).alias("gram")).agg(F.count("*").alias("n"))
-    rows = levels[0]
-    for level in levels[1:]:
-        rows = rows.union(level)
-    table = rows.toPandas()  # (32 + 32^2 + 32^3 + 32^4) rows a language at most for order 4
+    levels = [level.checkpoint() for level in levels]
     bits = {}
-    for lang, own in table.groupby("lang"):
+    for lang, in counts.select("lang").distinct().collect():
         chance = np.full(CLASSES, 1 / CLASSES)
         for length in range(1, order + 1):
-            level = own[own["length"] == length]
+            # 32^length rows at most.
+            level = levels[order - length].filter(F.col("lang") == lang).select("gram", "share", "left").toArrow()
             gram = level["gram"].to_numpy()
             share, left = np.zeros(CLASSES ** length), np.ones(CLASSES ** (length - 1))
-            share[gram], left[gram // CLASSES] = level["share"], level["left"]
+            share[gram], left[gram // CLASSES] = level["share"].to_numpy(), level["left"].to_numpy()
             lower = chance if length == 1 else np.tile(chance, CLASSES)
             chance = share + np.repeat(left, CLASSES) * lower
         bits[lang] = -np.log2(chance).astype(np.float32)

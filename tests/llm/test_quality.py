@@ -8,14 +8,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fleetscan.llm.quality import ANY, CLASSES, character_classes, count_grams, judge_quality, keep_good, kneser_ney, train_quality
+from fleetscan.llm.quality import ANY, CLASSES, _character_class, count_grams, judge_quality, keep_good, kneser_ney, train_quality
 from fleetscan.llm.text import read_table
 
 
 def plain_chance(texts: list[str], order: int):
     """p(last | others) by the textbook recursion over dictionaries."""
-    stream = [int(c) for c in character_classes(texts)[0]] + [27] * (order - 1)
-    levels = {order: Counter(tuple(stream[i:i + order]) for i in range(len(stream) - order + 1))}
+    streams = [[_character_class(ord(c)) for c in " " * (order - 1) + t + " "] for t in texts]
+    levels = {order: Counter(tuple(s[i:i + order]) for s in streams for i in range(len(s) - order + 1))}
     for n in range(order - 1, 0, -1):
         levels[n] = Counter(g[1:] for g in levels[n + 1])
     cuts, totals = {}, {}
