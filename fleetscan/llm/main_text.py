@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscan.llm.text import arrow_map, read_table, strings
+from fleetscan.session import checkpoint_root
 
 #: Words in the shortest run that counts as repeated.
 RUN = 6
 #: Bytes of html whose pages are compared at once.
 GROUP_BYTES = 8_000_000
+#: Up to so many hosts with several groups are broadcast; more are joined by a shuffle.
+BROADCAST_HOSTS = 100_000
 
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|select|iframe)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>", re.S | re.I)
@@ -146,10 +149,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     page has an empty text. Pages without a readable url form one host. Rows
     keep null and repeated ids; other columns are ignored.
     """
+    checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     known = pages.select("page_id", "url", "html", host.alias("host"))
-    groups = known.groupBy("host").agg(
-        (1 + F.floor(F.coalesce(F.sum(F.octet_length("html")), F.lit(0)) / GROUP_BYTES)).alias("groups"))
+    large = known.groupBy("host").agg(F.sum(F.octet_length("html")).alias("size")).filter(F.col("size") > GROUP_BYTES)
+    large = large.select("host", F.ceil(F.col("size") / GROUP_BYTES).alias("groups")).checkpoint()
 
     def rows(batch: pa.RecordBatch) -> dict[str, object]:
         main, outside, aside = [], [], []
@@ -165,8 +169,10 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     cut = arrow_map(known, ["page_id", "url", "html", "host"],
                     "page_id long, url string, host string, main string, outside array<string>, aside array<boolean>", rows)
-    dealt = cut.join(groups, "host").withColumn("group", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
-    return dealt.groupBy("host", "group").applyInPandas(_choose, "page_id long, url string, text string")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
+    side = F.broadcast(large) if large.count() <= BROADCAST_HOSTS else large
+    dealt = cut.join(side, "host", "left").withColumn("group", F.concat_ws(" ", part, "host"))
+    return dealt.groupBy("group").applyInPandas(_choose, "page_id long, url string, text string")
 
 
 def main_text_query(spark: SparkSession, folder: str) -> DataFrame:
