@@ -224,7 +224,7 @@ def labelled_lines(docs: DataFrame, documents: int = 2000, lines: int = 4000) ->
 def find_spans(texts: list[str], model: ShapeField) -> list[tuple[list[Span], list[Span]]]:
     """Base spans of each text, and those that the field adds outside them."""
     out = []
-    for part in chunks([len(t) for t in texts], 2_000_000):
+    for part in chunks([len(t) for t in texts], 500_000):
         some = texts[part]
         words = shape_words(some)
         labels = model.decode(words)
@@ -285,7 +285,7 @@ def redact(text: str, spans: list[Span]) -> str:
 def redact_documents(docs: DataFrame, model: ShapeField) -> DataFrame:
     """The documents with personal data replaced in ``text``; ``n_chars``, if present, follows. A null text stays null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             column = batch.column("text")
             texts = strings(column)
             new = [redact(t, base + more) for t, (base, more) in zip(texts, find_spans(texts, model))]
