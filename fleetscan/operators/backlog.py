@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from fleetscan.functions import columns as C
 from fleetscan.operators.ordering import positions
 
-# Above this many rows a top-n switches from a per-partition top-n with a
-# single merge to a distributed ordering of the whole backlog.
-TOP_N_MERGE_LIMIT = 100_000
-
 
 def claim_order() -> list:
     """Pull count (NULL as 0) descending, then name ascending."""
@@ -43,24 +39,16 @@ def backlog_top(images: DataFrame, n: int = 1) -> DataFrame:
     if n <= 0:
         cand = backlog_filter(images).limit(0)
         return cand.select(F.lit(0).alias("rank"), "image_id", "image_name", "pull_count")
-    if n <= TOP_N_MERGE_LIMIT:
-        top = backlog_filter(images).select("image_id", "image_name", "pull_count") \
-            .orderBy(*claim_order()).limit(n)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*claim_order())))
-    else:
-        ranked = (drain_order(images).where(F.col("claim_rank") <= n)
-                  .withColumnRenamed("claim_rank", "rank"))
+    top = backlog_filter(images).select("image_id", "image_name", "pull_count") \
+        .orderBy(*claim_order()).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*claim_order())))
     return ranked.select(F.col("rank").cast("int"), "image_id", "image_name", "pull_count")
 
 
 def mark_claimed(images: DataFrame, claimed: DataFrame) -> DataFrame:
-    """Images with the claimed rows set to ``in_progress``; nothing else changes.
-
-    ``claimed`` holds at most n rows, a bound the caller chose, so it is
-    broadcast.
-    """
+    """Images with the claimed rows set to ``in_progress``; nothing else changes."""
     hits = claimed.select("image_id", F.lit(True).alias("_claimed"))
-    joined = images.join(F.broadcast(hits), "image_id", "left")
+    joined = images.join(hits, "image_id", "left")
     return joined.select(*[F.when(F.col("_claimed"), F.lit(C.IN_PROGRESS))
                            .otherwise(F.col(c)).alias(c) if c == "download_status" else F.col(c)
                            for c in images.columns])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscan.functions import columns as C
-from fleetscan.sources.reports import ATTEMPT_KEY, decode_reports, spread_for_decoding
+from fleetscan.sources.reports import ATTEMPT_KEY, decode_reports
 
 # Reject reasons, in the order they are tested.
 UNKNOWN_IMAGE = "unknown_image"
@@ -53,7 +53,7 @@ def outcome() -> Column:
 
 def distinct_decoded(attempts: DataFrame) -> DataFrame:
     """Decoded attempts with exact repeats removed, each with its outcome."""
-    return (decode_reports(spread_for_decoding(attempts))
+    return (decode_reports(attempts)
             .dropDuplicates(list(ATTEMPT_KEY))
             .withColumn("outcome", outcome()))
 
@@ -279,11 +279,16 @@ def merge_findings(stored: DataFrame, matches: DataFrame, vulns: DataFrame,
 
 
 def append_scan_metadata(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Stored summaries plus one row per loaded report."""
+    """Stored summaries plus one row per loaded report that they lack.
+
+    Loading the same batch again adds nothing, and repeats already stored stay.
+    Only the stored rows of the batch's images are compared.
+    """
     new = severity_counts(staged).select(
         "image_id", F.col("attempted_at").alias("timestamp"), "total_vulnerabilities",
-        *C.BUCKET_COLUMNS)
-    return stored.unionByName(new.select(*stored.columns))
+        *C.BUCKET_COLUMNS).select(*stored.columns)
+    held = stored.join(new.select("image_id").distinct(), "image_id", "left_semi").select(*stored.columns)
+    return stored.unionByName(new.exceptAll(held))
 
 
 def findings_by_name(findings: DataFrame, vulns: DataFrame, packages: DataFrame) -> DataFrame:

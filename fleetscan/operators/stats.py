@@ -52,7 +52,7 @@ def histogram(values: DataFrame, group_cols: list[str], value_col: str, bins: in
     """Equal-width bins from each group's min to max; the max falls in the last bin.
 
     When min equals max the range is widened by ``degenerate_half_width`` on
-    each side (so every value lands in the middle bin). Empty bins are emitted.
+    each side and every value is in the bin after the middle. Empty bins are emitted.
     Output: group columns, ``bin`` (1..bins), ``lo``/``hi`` edges, ``count``,
     ``n`` and ``width`` of the group.
     """
@@ -61,13 +61,15 @@ def histogram(values: DataFrame, group_cols: list[str], value_col: str, bins: in
              .agg(F.min(v).alias("_min"), F.max(v).alias("_max"), F.count(v).alias("n")))
     flat = F.col("_max") == F.col("_min")
     stats = stats.select(
-        *group_cols, "n",
+        *group_cols, "n", flat.alias("_flat"),
         F.when(flat, F.col("_min") - degenerate_half_width).otherwise(F.col("_min")).alias("_lo"),
         F.when(flat, F.col("_max") + degenerate_half_width).otherwise(F.col("_max")).alias("_hi"))
     stats = stats.withColumn("width", (F.col("_hi") - F.col("_lo")) / bins)
-    idx = F.floor((v - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))) + 1
+    # Rounding could put a single value on either side of the middle.
+    idx = F.when(F.col("_flat"), F.lit(bins // 2 + 1)).otherwise(
+        F.floor((v - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))) + 1)
     counted = (values.where(v.isNotNull())
-               .join(F.broadcast(stats.select(*group_cols, "_lo", "_hi")), group_cols)
+               .join(F.broadcast(stats.select(*group_cols, "_lo", "_hi", "_flat")), group_cols)
                .groupBy(*group_cols, F.least(idx, F.lit(bins)).cast("int").alias("bin"))
                .agg(F.count(F.lit(1)).alias("count")))
     spine = stats.select(*group_cols, "n", "width", "_lo",
@@ -94,7 +96,7 @@ def gaussian_kde(values: DataFrame, group_cols: list[str], value_col: str,
     stats = (values.where(F.col(value_col).isNotNull()).groupBy(*group_cols)
              .agg(F.count(v).alias("n"), F.stddev_samp(v).alias("_s"),
                   F.min(v).alias("_a"), F.max(v).alias("_b"))
-             .where((F.col("n") >= 2) & (F.col("_s") > 0))
+             .where((F.col("_a") < F.col("_b")) & (F.col("_s") > 0))
              .withColumn("_h", F.col("_s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
              .withColumn("_step", (F.col("_b") - F.col("_a")) / (points - 1)))
     grid_index = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")

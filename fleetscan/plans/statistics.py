@@ -26,16 +26,28 @@ def _creation_values(images: DataFrame) -> DataFrame:
             .select(F.lit(0).alias("_g"), epoch_micros("created_at").cast("double").alias("x")))
 
 
-def _to_ts(micros):
-    return from_epoch_micros(F.floor(micros).cast("bigint"))
+def _step_time(start: str, end: str, step, steps: int):
+    """Time at ``step`` of ``steps`` even steps, in whole microseconds: doubles can be off by one."""
+    return from_epoch_micros(F.col(start) + F.call_function(
+        "div", (F.col(end) - F.col(start)) * step, F.lit(steps)))
 
 
 def creation_histogram(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Scanned images' creation times in 50 equal-width bins."""
+    """Scanned images' creation times in 50 equal-width bins.
+
+    If all times are equal, the bins span a day around them.
+    """
     (images,) = load(spark, warehouse_dir, "images")
-    hist = stats.histogram(_creation_values(images), ["_g"], "x", BINS, HALF_DAY_MICROS)
-    return hist.select("bin", _to_ts(F.col("lo")).alias("lower"), _to_ts(F.col("hi")).alias("upper"),
-                       "count")
+    times = _creation_values(images).select(F.col("x").cast("bigint").alias("x"))
+    half = F.when(F.min("x") == F.max("x"), F.lit(HALF_DAY_MICROS)).otherwise(F.lit(0))
+    span = times.agg((F.min("x") - half).alias("lo"), (F.max("x") + half).alias("hi")).where("lo IS NOT NULL")
+    number = F.expr(f"least((x - lo) * {BINS} div (hi - lo) + 1, {BINS})").cast("int")
+    counted = times.crossJoin(F.broadcast(span)).groupBy(number.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    spine = span.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(BINS))).alias("bin"))
+    return spine.join(counted, "bin", "left").select(
+        "bin", _step_time("lo", "hi", F.col("bin") - 1, BINS).alias("lower"),
+        _step_time("lo", "hi", F.col("bin"), BINS).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
 def creation_kde(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -43,10 +55,10 @@ def creation_kde(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     (images,) = load(spark, warehouse_dir, "images")
     values = _creation_values(images)
     kde = stats.gaussian_kde(values, ["_g"], "x", GRID_POINTS)
-    width = values.groupBy("_g").agg(((F.max("x") - F.min("x")) / BINS).alias("_w"))
-    return (kde.join(F.broadcast(width), "_g")
-            .select("grid_index", _to_ts(F.col("g")).alias("x"),
-                    (F.col("density") * F.col("n") * F.col("_w")).alias("value")))
+    span = values.groupBy("_g").agg(F.min("x").cast("bigint").alias("lo"), F.max("x").cast("bigint").alias("hi"))
+    return (kde.join(F.broadcast(span), "_g")
+            .select("grid_index", _step_time("lo", "hi", F.col("grid_index"), GRID_POINTS - 1).alias("x"),
+                    (F.col("density") * F.col("n") * (F.col("hi") - F.col("lo")) / BINS).alias("value")))
 
 
 def _cohorts(images: DataFrame, positive_only: bool) -> DataFrame:
@@ -144,19 +156,19 @@ b AS (SELECT CASE WHEN mx = mn THEN mn - 43200000000 ELSE mn END AS lo,
 CREATION_HISTOGRAM_SQL = _CREATION + """
 , c AS (SELECT least(floor((x - lo) * 50 / (hi - lo)) + 1, 50)::INTEGER AS bin, count(*) AS cnt
         FROM v, b GROUP BY 1)
-SELECT g.bin::INTEGER AS bin, make_timestamp(floor(lo + (g.bin - 1) * ((hi - lo) / 50))::BIGINT) AS lower,
-       make_timestamp(floor(lo + g.bin * ((hi - lo) / 50))::BIGINT) AS upper,
+SELECT g.bin::INTEGER AS bin, make_timestamp(lo::BIGINT + (hi - lo)::BIGINT * (g.bin - 1) // 50) AS lower,
+       make_timestamp(lo::BIGINT + (hi - lo)::BIGINT * g.bin // 50) AS upper,
        coalesce(c.cnt, 0)::BIGINT AS count
 FROM b CROSS JOIN range(1, 51) g(bin) LEFT JOIN c ON c.bin = g.bin
 """
 
 CREATION_KDE_SQL = _CREATION + """
-, p AS (SELECT n, mn, (mx - mn) / 199 AS step, sd * pow(n::DOUBLE, -0.2) AS h, (mx - mn) / 50 AS w
+, p AS (SELECT n, mn, mx, (mx - mn) / 199 AS step, sd * pow(n::DOUBLE, -0.2) AS h, (mx - mn) / 50 AS w
         FROM b WHERE n >= 2 AND sd > 0),
-g AS (SELECT j.grid_index, mn + j.grid_index * step AS gx, n, h, w FROM p CROSS JOIN range(0, 200) j(grid_index)),
-k AS (SELECT g.grid_index, g.gx, g.n, g.h, g.w, sum(exp(-0.5 * ((g.gx - v.x) / g.h) * ((g.gx - v.x) / g.h))) AS s
+g AS (SELECT j.grid_index, mn + j.grid_index * step AS gx, mn::BIGINT + (mx - mn)::BIGINT * j.grid_index // 199 AS micros, n, h, w FROM p CROSS JOIN range(0, 200) j(grid_index)),
+k AS (SELECT g.grid_index, g.gx, g.micros, g.n, g.h, g.w, sum(exp(-0.5 * ((g.gx - v.x) / g.h) * ((g.gx - v.x) / g.h))) AS s
       FROM g CROSS JOIN v GROUP BY ALL)
-SELECT grid_index::INTEGER AS grid_index, make_timestamp(floor(gx)::BIGINT) AS x,
+SELECT grid_index::INTEGER AS grid_index, make_timestamp(micros) AS x,
        s / (n * h * sqrt(2 * pi())) * n * w AS value
 FROM k
 """

@@ -78,22 +78,6 @@ def _match_struct(m: Column) -> Column:
     )
 
 
-def spread_for_decoding(attempts: DataFrame) -> DataFrame:
-    """Spread attempts over all cores when they arrive in fewer splits.
-
-    Decoding is CPU-bound; a small batch that comes as one file would
-    otherwise be decoded by one task. A large input already has more splits
-    than cores and is left as it is, so its report text is never shuffled.
-    Hashing on (image_name, attempted_at), a subset of the attempt key, also
-    satisfies the later de-duplication's clustering, so that step then needs
-    no exchange of its own.
-    """
-    cores = attempts.sparkSession.sparkContext.defaultParallelism
-    if attempts.rdd.getNumPartitions() >= cores:
-        return attempts
-    return attempts.repartition(cores, "image_name", "attempted_at")
-
-
 def decode_reports(attempts: DataFrame) -> DataFrame:
     """Add the decoded report fields to each attempt row; drop the raw text.
 
@@ -112,14 +96,19 @@ def decode_reports(attempts: DataFrame) -> DataFrame:
       is a list; fields that are missing, null or not strings are NULL.
     * ``report_digest`` -- SHA-256 of the text, the report's part of the attempt key.
     """
+    # Of a repeated key, the last value counts, as in most JSON readers.
+    attempts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parsed value is its own column so that it is computed once per row
     # and not inlined into each expression that reads it.
     parsed = attempts.withColumn("_v", F.try_parse_json("report_json"))
     text = F.col("report_json")
     v = F.col("_v")
-    valid = (text.isNotNull()
-             & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-             & v.isNotNull())
+    # Parsers stop after the first value. Between two marks that the text can't
+    # hold, anything that follows it moves or hides the second mark.
+    mark = F.sha2(text, 256)
+    framed = F.concat(F.lit('["'), mark, F.lit('",'), text, F.lit(',"'), mark, F.lit('"]'))
+    valid = F.coalesce(v.isNotNull() & (F.json_array_length(framed) == 3)
+                       & (F.get_json_object(framed, "$[2]") == mark), F.lit(False))
     matches_v = _vget(v, "$.matches")
     matches_arr = F.try_variant_get(v, "$.matches", "array<variant>")
     source = _vget(v, "$.source")

@@ -11,6 +11,7 @@ import json
 from fleetscan.operators import ingest as I
 from fleetscan.operators import reports
 from fleetscan.sources import schemas
+from fleetscan.sources.reports import decode_reports
 
 T0 = dt.datetime(2025, 1, 2)
 
@@ -108,3 +109,22 @@ def test_ratios_without_scanned_images(spark):
     meta = spark.createDataFrame([], schemas.SCAN_METADATA)
     per = reports.vulnerabilities_per_image(meta, images).first()
     assert (per["total_vulnerabilities"], per["per_scanned_image"]) == (0, None)
+
+
+def test_loading_a_batch_again_adds_no_summaries(spark):
+    row = (1, T0, 2, 0, 2, 0, 0, 0, 0)
+    stored = spark.createDataFrame([row, row, (9, *row[1:])], schemas.SCAN_METADATA)
+    images = spark.createDataFrame(
+        [(i, n, None, None, None, None, None, None, False, "in_progress", None) for i, n in ((1, "a"), (2, "b"))], schemas.IMAGES)
+    staged = I.stage_attempts(_attempts(spark), images)
+    once = I.append_scan_metadata(stored, staged).checkpoint()
+    assert once.count() == 5
+    assert sorted(I.append_scan_metadata(once, staged).collect()) == sorted(once.collect())
+
+
+def test_only_one_whole_json_value_is_valid(spark):
+    texts = {'{"matches": []}': True, '{"matches": []}]': False, '{"matches": []}}': False, '{"matches": []} {}': False,
+             '{"matches": []} x': False, '{"matches": []}, 1': False, '{"a": 1, "a": 2}': True, "": False, " null ": True}
+    rows = [(str(i), T0, 0, None, 0, t) for i, t in enumerate(texts)]
+    found = decode_reports(spark.createDataFrame(rows, schemas.ATTEMPTS)).collect()
+    assert {list(texts)[int(r["image_name"])]: r["valid"] for r in found} == texts

@@ -68,3 +68,14 @@ def test_exact_median_and_kde(spark):
             for g in grid]
     assert np.allclose([r["density"] for r in kde.collect()], want)
     assert stats.gaussian_kde(vals.where("c = 'b'"), ["c"], "v").count() == 0
+
+
+def test_one_repeated_value_over_several_partitions(spark):
+    """Rounding in the spread or the bin number must not show."""
+    from fleetscan.operators import stats
+    from pyspark.sql import functions as F
+    for pulls in (26, 32):
+        values = spark.range(1001).repartition(7).select(F.lit("all").alias("c"), F.log10(F.lit(float(pulls))).alias("y"))
+        assert stats.gaussian_kde(values, ["c"], "y").count() == 0
+        full = stats.histogram(values, ["c"], "y").where("count > 0").collect()
+        assert [(r["bin"], r["count"]) for r in full] == [(26, 1001)]
