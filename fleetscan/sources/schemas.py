@@ -38,6 +38,12 @@ SCAN_METADATA = _struct(
     ("critical_count", _L), ("high_count", _L), ("medium_count", _L),
     ("low_count", _L), ("negligible_count", _L), ("unknown_count", _L))
 
+# One summary per scan, repeated scans included, and the findings of each scan.
+SCAN_HISTORY = SCAN_METADATA
+SCAN_FINDINGS = _struct(
+    ("image_id", _L), ("timestamp", _TS), ("vulnerability_id", _L), ("package_id", _L),
+    ("fix_state", _S))
+
 ATTEMPTS = _struct(
     ("image_name", _S), ("attempted_at", _TS), ("pull_exit_code", _I),
     ("pull_stderr", _S), ("scan_exit_code", _I), ("report_json", _S))
@@ -54,6 +60,8 @@ TABLES: dict[str, T.StructType] = {
     "image_vulnerabilities": FINDINGS,
     "scan_metadata": SCAN_METADATA,
     "attempts": ATTEMPTS,
+    "scan_history": SCAN_HISTORY,
+    "scan_findings": SCAN_FINDINGS,
 }
 
 # The five tables a report load changes.

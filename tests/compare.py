@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("image_catalog", "images", "vulnerabilities", "packages",
-          "image_vulnerabilities", "scan_metadata", "attempts")
+          "image_vulnerabilities", "scan_metadata", "attempts", "scan_history", "scan_findings")
 
 
 def duck(warehouse_dir: str) -> duckdb.DuckDBPyConnection:
