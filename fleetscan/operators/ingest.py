@@ -166,6 +166,26 @@ def loaded_matches(staged: DataFrame) -> DataFrame:
                     "m.package_version", "m.fix_state"))
 
 
+def severity_conflicts(matches: DataFrame, vulns: DataFrame) -> DataFrame:
+    """Stored vulnerabilities whose severity some match contradicts; a stored NULL differs from all.
+
+    Matches are first counted per name and severity, so that a name that most
+    reports share meets its stored row as a few rows. ``latest_severity`` is that
+    of the last match by time, image name and position.
+    """
+    last = F.max(F.struct("attempted_at", "image_name", "match_pos")).alias("_last")
+    stated = (matches.where(F.col("vulnerability_name").isNotNull() & F.col("severity").isNotNull())
+              .groupBy("vulnerability_name", "severity").agg(F.count(F.lit(1)).alias("_n"), last))
+    stored = vulns.withColumnRenamed("severity", "stored_severity")
+    differs = C.null_safe_differs(F.col("severity"), F.col("stored_severity"))
+    return (stored.join(stated, "vulnerability_name")
+            .groupBy("vulnerability_id", "vulnerability_name", "stored_severity")
+            .agg(F.sum("_n").alias("matches"),
+                 F.sum(F.when(differs, F.col("_n")).otherwise(0)).alias("conflicting_matches"),
+                 F.max_by("severity", "_last").alias("latest_severity"))
+            .where(F.col("conflicting_matches") > 0))
+
+
 def severity_counts(staged: DataFrame) -> DataFrame:
     """Per loaded report: all matches, and matches per exact severity spelling.
 

@@ -1,98 +1,50 @@
 """Global positions and running sums without a single-partition window.
 
 ``row_number()`` over a window with no ``partitionBy`` moves every row into
-one task. Instead the frame is range-partitioned and sorted by Spark, each
-partition numbers its own rows and keeps running sums in one pass (an
-Arrow-batched ``mapInPandas``), and a tiny table of per-partition totals turns
-local numbers into global ones. That table has one row per (partition, group)
-pair, so it stays small and joins back by broadcast.
+one task. Instead Spark sorts the frame into ranges and numbers the rows of each
+partition in order. A tiny table of per-partition totals turns these numbers into
+global ones. It has one row per (partition, group) pair, so it joins back by
+broadcast. Rows stay in Spark's own format, so every value returns unchanged.
 
-The locally numbered frame is checkpointed before the totals are taken, so
-both sides see the same partition assignment even if a stage is recomputed
-after an executor loss.
+The numbered frame is checkpointed before the totals are taken, so both sides see
+the same partition assignment even if a stage is recomputed after an executor loss.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetscan.session import checkpoint_root
 
-_PID, _LOCAL_POS, _LOCAL_CUM = "_pid", "_local_pos", "_local_cum"
-
-
-def _number_partition(group_cols: list[str], weight_col: str | None, exact: bool):
-    dtype = "int64" if exact else "float64"
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        last_key = None
-        pos, cum = 0, 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            weights = pd.Series(pdf[weight_col].fillna(0).to_numpy(dtype=dtype)
-                                if weight_col else np.ones(n, dtype=dtype))
-            if group_cols:
-                key = pd.util.hash_pandas_object(pdf[group_cols], index=False).to_numpy()
-                starts = np.empty(n, dtype=bool)
-                starts[0] = key[0] != last_key
-                starts[1:] = key[1:] != key[:-1]
-                segment = pd.Series(np.cumsum(starts))
-                local_pos = segment.groupby(segment).cumcount().to_numpy(dtype="int64") + 1
-                local_cum = weights.groupby(segment).cumsum().to_numpy(dtype=dtype)
-                if not starts[0]:
-                    # The batch opens inside the group the previous batch ended with.
-                    head = (segment == 0).to_numpy()
-                    local_pos[head] += pos
-                    local_cum[head] += cum
-                last_key = key[-1]
-            else:
-                local_pos = pos + np.arange(1, n + 1, dtype="int64")
-                local_cum = cum + np.cumsum(weights.to_numpy())
-            pos, cum = local_pos[-1], local_cum[-1]
-            yield pdf.assign(**{_PID: np.full(n, pid, dtype="int32"),
-                                _LOCAL_POS: local_pos, _LOCAL_CUM: local_cum})
-    return number
+_AT, _PART = "_at", "_part"
 
 
 def positions(df: DataFrame, order_cols: list[Column], group_cols: list[str] | None = None,
-              weight_col: str | None = None, exact_weights: bool = True) -> DataFrame:
-    """Add ``position`` (1-based within each group, in ``order_cols`` order) and
-    ``cumulative`` (running sum of ``weight_col``, NULL as 0, this row included).
+              weight_col: str | None = None) -> DataFrame:
+    """Add ``position`` (1-based within each group, in ``order_cols`` order) and, with
+    ``weight_col``, ``cumulative``: its exact running sum, NULL as 0, this row included.
 
     ``order_cols`` must give a total order within each group for positions to
-    be deterministic; group columns must not be NULL. With ``exact_weights`` the weights are integers and the
-    sums are exact longs; otherwise doubles.
+    be deterministic; group columns must not be NULL.
     """
-    group_cols = list(group_cols or [])
-    sort_cols = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
-    ordered = df.orderBy(*sort_cols)
-    out_schema = T.StructType(list(df.schema.fields) + [
-        T.StructField(_PID, T.IntegerType()),
-        T.StructField(_LOCAL_POS, T.LongType()),
-        T.StructField(_LOCAL_CUM, T.LongType() if exact_weights else T.DoubleType()),
-    ])
+    groups = list(group_cols or [])
     checkpoint_root(df.sparkSession)
-    number = _number_partition(group_cols, weight_col, exact_weights)
-    numbered = ordered.mapInPandas(number, out_schema).checkpoint(eager=True)
-    totals = numbered.groupBy(_PID, *group_cols).agg(
-        F.max(_LOCAL_POS).alias("_n"), F.max_by(_LOCAL_CUM, _LOCAL_POS).alias("_w"))
-    w = Window.partitionBy(*group_cols).orderBy(_PID) if group_cols else Window.orderBy(_PID)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, *group_cols,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off"),
-                            F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_cum_off"))
-    cum = F.col("_cum_off") + F.col(_LOCAL_CUM)
-    joined = numbered.join(F.broadcast(offsets), [_PID, *group_cols])
-    return joined.select(*df.columns,
-                         (F.col("_pos_off") + F.col(_LOCAL_POS)).alias("position"),
-                         cum.alias("cumulative"))
+    # The id holds the partition above bit 33 and the row's place in the partition below.
+    numbered = (df.orderBy(*[F.col(c).asc() for c in groups], *order_cols)
+                .withColumn(_AT, F.monotonically_increasing_id()).checkpoint()
+                .withColumn(_PART, F.shiftright(_AT, 33)))
+    weight = F.coalesce(F.col(weight_col), F.lit(0)) if weight_col else F.lit(0)
+    totals = numbered.groupBy(_PART, *groups).agg(
+        F.min(_AT).alias("_first"), F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_w"))
+    before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, *groups, "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+                            F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_sum_before"))
+    added = {"position": F.col("_rows_before") + F.col(_AT) - F.col("_first") + 1}
+    if weight_col:
+        here = Window.partitionBy(_PART, *groups).orderBy(_AT).rowsBetween(Window.unboundedPreceding, 0)
+        numbered = numbered.withColumn("_sum_here", F.sum(weight).over(here))
+        added["cumulative"] = F.col("_sum_before") + F.col("_sum_here")
+    return (numbered.join(F.broadcast(offsets), [_PART, *groups])
+            .select(*df.columns, *[value.alias(name) for name, value in added.items()]))

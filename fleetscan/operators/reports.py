@@ -183,8 +183,11 @@ def top_vulnerabilities_by_prevalence(findings: DataFrame, vulns: DataFrame,
 
 
 def top_vulnerabilities_by_images(findings: DataFrame, vulns: DataFrame, k: int = 5) -> DataFrame:
-    """Vulnerability names found in the most distinct images."""
-    named = findings.select("image_id", "vulnerability_id").join(
+    """Vulnerability names found in the most distinct images.
+
+    Only distinct pairs of ids meet the names, which several ids may share.
+    """
+    named = findings.select("image_id", "vulnerability_id").distinct().join(
         vulns.select("vulnerability_id", "vulnerability_name"), "vulnerability_id")
     per = named.groupBy("vulnerability_name").agg(F.count_distinct("image_id").alias("image_count"))
     order = [F.col("image_count").desc(), F.col("vulnerability_name").asc_nulls_last()]
@@ -210,6 +213,52 @@ def publisher_exposure(images: DataFrame, findings: DataFrame, k: int = 50) -> D
                                              "total_vulnerabilities")
 
 
+def severities_per_image(findings: DataFrame, vulns: DataFrame) -> DataFrame:
+    """Per image with findings: how many there are, and how many of each known severity in any case.
+
+    Findings meet the severities after a count per image and vulnerability, so
+    those of many packages travel as one row.
+    """
+    per = findings.groupBy("image_id", "vulnerability_id").agg(F.count(F.lit(1)).alias("_n"))
+    known = per.join(vulns.select("vulnerability_id", F.upper("severity").alias("_severity")), "vulnerability_id", "left")
+    return known.groupBy("image_id").agg(
+        F.sum("_n").alias("findings"),
+        *[F.sum(F.when(F.col("_severity") == b.upper(), F.col("_n")).otherwise(0)).alias(b.lower()) for b in C.SEVERITY_BUCKETS])
+
+
+def publisher_severity_mix(images: DataFrame, findings: DataFrame, vulns: DataFrame, k: int = 50) -> DataFrame:
+    """The publishers of :func:`publisher_exposure` with their findings split by severity.
+
+    ``other`` holds other spellings, NULL and unknown vulnerabilities.
+    """
+    buckets = [b.lower() for b in C.SEVERITY_BUCKETS]
+    per_pub = (images.select("image_id", "publisher").join(severities_per_image(findings, vulns), "image_id", "left")
+               .groupBy("publisher")
+               .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("findings", *buckets)])
+               .withColumnRenamed("findings", "total_vulnerabilities"))
+    order = [F.col("total_vulnerabilities").desc(), F.col("publisher").asc_nulls_last()]
+    other = F.col("total_vulnerabilities") - sum((F.col(b) for b in buckets), F.lit(0))
+    return _ranked(per_pub, order, k).select("rank", "publisher", "total_vulnerabilities", *buckets, other.alias("other"))
+
+
+def popularity_exposure(images: DataFrame, findings: DataFrame, vulns: DataFrame) -> DataFrame:
+    """Findings per successfully scanned image by power of ten of its pull count.
+
+    The median keeps one counter per distinct number of findings, which are few.
+    """
+    pulls = F.col("pull_count")
+    power = F.when(pulls == 0, 0).otherwise(F.rpad(F.lit("1"), F.length(pulls.cast("string")), F.lit("0")).cast("bigint"))
+    counted = (images.where((F.col("download_status") == C.SUCCESS) & (pulls >= 0))
+               .select("image_id", power.alias("pulls_from"))
+               .join(severities_per_image(findings, vulns), "image_id", "left")
+               .select("pulls_from", F.coalesce("findings", F.lit(0)).alias("_n"), F.coalesce("critical", F.lit(0)).alias("_c")))
+    images_here = F.count(F.lit(1))
+    return counted.groupBy("pulls_from").agg(
+        images_here.alias("images"), F.avg("_n").alias("mean_findings"), F.median("_n").alias("median_findings"),
+        (F.count_if(F.col("_n") == 0) * 100.0 / images_here).alias("percent_clean"),
+        (F.count_if(F.col("_c") > 0) * 100.0 / images_here).alias("percent_critical"))
+
+
 def top_publishers(images: DataFrame, k: int = 10) -> DataFrame:
     per = images.groupBy("publisher").agg(F.count(F.lit(1)).alias("image_count"))
     order = [F.col("image_count").desc(), F.col("publisher").asc_nulls_last()]

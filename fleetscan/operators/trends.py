@@ -36,7 +36,7 @@ def top_vulnerability_findings(findings: DataFrame, vulns: DataFrame,
     """
     ids = (vulns.select("vulnerability_id", "vulnerability_name")
            .join(F.broadcast(top.select("vulnerability_name")), "vulnerability_name", "left_semi"))
-    kept = findings.join(ids, "vulnerability_id")
+    kept = findings.join(F.broadcast(ids), "vulnerability_id")
     return kept.select("image_id", "vulnerability_id", "package_id", "fix_state",
                        "vulnerability_name")
 

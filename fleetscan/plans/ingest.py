@@ -63,6 +63,12 @@ def match_flatten(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return I.flatten_matches(I.distinct_decoded(attempts))
 
 
+def severity_conflicts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Stored vulnerabilities whose severity newer reports contradict."""
+    (vulns,) = load(spark, warehouse_dir, "vulnerabilities")
+    return I.severity_conflicts(match_flatten(spark, warehouse_dir), vulns)
+
+
 def report_rejects(spark: SparkSession, warehouse_dir: str,
                    out_dir: str | None = None) -> DataFrame:
     """Write and return the attempts that must not change the warehouse."""

@@ -349,3 +349,41 @@ SELECT v.severity, f.fix_state, count(*) AS findings, count(DISTINCT f.image_id)
 FROM image_vulnerabilities f JOIN vulnerabilities v ON v.vulnerability_id = f.vulnerability_id
 GROUP BY v.severity, f.fix_state
 """
+
+
+def publisher_severity_mix(spark: SparkSession, warehouse_dir: str, k: int = 50) -> DataFrame:
+    """Findings by severity for each of the k most exposed publishers."""
+    return reports.publisher_severity_mix(*load(spark, warehouse_dir, "images", "image_vulnerabilities", "vulnerabilities"), k)
+
+
+PUBLISHER_SEVERITY_MIX_SQL = """
+WITH f AS (SELECT i.publisher, v.image_id, upper(d.severity) AS s FROM images i
+           LEFT JOIN image_vulnerabilities v USING (image_id) LEFT JOIN vulnerabilities d USING (vulnerability_id)),
+     p AS (SELECT publisher, count(image_id) AS total_vulnerabilities,
+                  count(*) FILTER (WHERE s = 'CRITICAL') AS critical, count(*) FILTER (WHERE s = 'HIGH') AS high,
+                  count(*) FILTER (WHERE s = 'MEDIUM') AS medium, count(*) FILTER (WHERE s = 'LOW') AS low,
+                  count(*) FILTER (WHERE s = 'NEGLIGIBLE') AS negligible, count(*) FILTER (WHERE s = 'UNKNOWN') AS unknown,
+                  count(image_id) FILTER (WHERE s IS NULL OR s NOT IN
+                    ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW', 'NEGLIGIBLE', 'UNKNOWN')) AS other
+           FROM f GROUP BY publisher)
+SELECT (row_number() OVER (ORDER BY total_vulnerabilities DESC, publisher NULLS LAST))::INTEGER AS rank, * FROM p
+QUALIFY rank <= 50
+"""
+
+
+def popularity_exposure(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Findings per image and share with a critical one, by power of ten of the pull count."""
+    return reports.popularity_exposure(*load(spark, warehouse_dir, "images", "image_vulnerabilities", "vulnerabilities"))
+
+
+POPULARITY_EXPOSURE_SQL = """
+WITH p AS (SELECT i.image_id, any_value(CASE WHEN pull_count = 0 THEN 0 ELSE
+                    rpad('1', length(pull_count::VARCHAR)::INTEGER, '0')::BIGINT END) AS pulls_from,
+                  count(f.image_id) AS n, count(*) FILTER (WHERE upper(severity) = 'CRITICAL') AS c
+           FROM images i LEFT JOIN image_vulnerabilities f USING (image_id) LEFT JOIN vulnerabilities USING (vulnerability_id)
+           WHERE download_status = 'success' AND pull_count >= 0 GROUP BY i.image_id)
+SELECT pulls_from, count(*) AS images, avg(n) AS mean_findings, median(n) AS median_findings,
+       100.0::DOUBLE * count(*) FILTER (WHERE n = 0) / count(*) AS percent_clean,
+       100.0::DOUBLE * count(*) FILTER (WHERE c > 0) / count(*) AS percent_critical
+FROM p GROUP BY pulls_from
+"""

@@ -11,6 +11,7 @@ so a reader that requires the marker never sees a partial table.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,17 @@ def check_schema(found: T.StructType, declared: T.StructType, where: str) -> Non
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the footer types.
 
-    Only the file footers are read for the check; the scan itself applies the
-    declared schema, so column pruning and filter pushdown work as usual.
+    The footers of all files are read for the check, by Spark tasks, so one
+    drifted file among many is found; the scan itself applies the declared schema,
+    so column pruning and filter pushdown work as usual.
     """
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatchError(f"{path}: its files store a column with different types") from error
+    check_schema(found, schema, path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

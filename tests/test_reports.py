@@ -29,6 +29,8 @@ CASES = [
     ("scanned_cohort", R.scanned_cohort, R.SCANNED_COHORT_SQL),
     ("warehouse_integrity", R.warehouse_integrity, R.WAREHOUSE_INTEGRITY_SQL),
     ("package_exposure", R.package_exposure, R.PACKAGE_EXPOSURE_SQL),
+    ("publisher_severity_mix", R.publisher_severity_mix, R.PUBLISHER_SEVERITY_MIX_SQL),
+    ("popularity_exposure", R.popularity_exposure, R.POPULARITY_EXPOSURE_SQL),
     ("fix_availability", R.fix_availability, R.FIX_AVAILABILITY_SQL),
 ]
 
