@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscan.functions import columns as C
+from fleetscan.session import checkpoint_root
 
 
 def _ranked(df: DataFrame, order: list, k: int, rank_col: str = "rank") -> DataFrame:
@@ -266,14 +267,15 @@ def top_publishers(images: DataFrame, k: int = 10) -> DataFrame:
 
 
 def vulnerability_reach_approx(findings: DataFrame, vulns: DataFrame,
-                               rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct images per vulnerability.
+                               log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct images per vulnerability.
 
-    Sketches merge map-side and never shuffle (vulnerability, image) pairs;
-    ``rsd`` 0.01 keeps the error far inside five percent.
+    Sketches merge map-side and never shuffle (vulnerability, image) pairs. Those
+    of vulnerabilities with few images stay small; 2^14 buckets keep the standard
+    error below one percent.
     """
     per = findings.groupBy("vulnerability_id").agg(
-        F.approx_count_distinct("image_id", rsd).alias("approx_images"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("image_id", log_buckets)).alias("approx_images"))
     v = vulns.select("vulnerability_id", "vulnerability_name").dropDuplicates(["vulnerability_id"])
     return (per.join(v, "vulnerability_id", "left")
             .select("vulnerability_id", "vulnerability_name",
@@ -283,20 +285,25 @@ def vulnerability_reach_approx(findings: DataFrame, vulns: DataFrame,
 def package_exposure(findings: DataFrame, packages: DataFrame, k: int = 20) -> DataFrame:
     """Packages whose findings reach the most distinct images.
 
-    Counts run on package ids over the fact; only the k winners meet the
-    package names. Findings whose package id resolves to no row are left out.
+    Images are counted per package id before names are attached; distinct
+    vulnerabilities are counted for the k winners alone. Findings whose package id
+    resolves to no row are left out.
     """
     per = findings.groupBy("package_id").agg(
         F.count_distinct("image_id").alias("affected_images"),
-        F.count(F.lit(1)).alias("findings"),
-        F.count_distinct("vulnerability_id").alias("vulnerabilities"))
+        F.count(F.lit(1)).alias("findings"))
     p = packages.select("package_id", F.col("name").alias("package_name"),
                         F.col("version").alias("package_version"))
     named = per.join(p, "package_id")
     order = [F.col("affected_images").desc(), F.col("package_name").asc_nulls_last(),
              F.col("package_version").asc_nulls_last(), F.col("package_id").asc()]
-    return _ranked(named, order, k).select("rank", "package_name", "package_version",
-                                           "affected_images", "findings", "vulnerabilities")
+    checkpoint_root(findings.sparkSession)
+    top = _ranked(named, order, k).checkpoint()
+    ids = F.broadcast(top.select("package_id"))
+    vulnerabilities = (findings.join(ids, "package_id", "left_semi").groupBy("package_id")
+                       .agg(F.count_distinct("vulnerability_id").alias("vulnerabilities")))
+    return top.join(vulnerabilities, "package_id").select(
+        "rank", "package_name", "package_version", "affected_images", "findings", "vulnerabilities")
 
 
 def fix_availability(findings: DataFrame, vulns: DataFrame) -> DataFrame:
