@@ -11,6 +11,11 @@ to every executor and documents are scored where they lie.
 Half of the trusted documents train the model. The other half sets, for each
 language, the perplexity above which a document is rejected: a high quantile,
 so that text like the trusted text is kept.
+
+A few insults hardly move the perplexity of a long text. A second model, of text
+labelled toxic, is therefore set against the trusted one passage by passage: a
+document is also rejected if one of its passages fits the toxic text better than
+passages of nearly all trusted documents in its language do.
 """
 
 from __future__ import annotations
@@ -31,6 +36,10 @@ CLASSES = 32
 CAPITAL, SPACE, DIGIT, MARK, SIGN, OTHER = range(26, CLASSES)
 #: The model of all trusted text, for languages with little of their own.
 ANY = ""
+#: Stands for the language of toxic text while both models are fitted together.
+TOXIC = "\0toxic"
+#: Characters in a passage that is compared with toxic text.
+PASSAGE = 30
 
 
 def _character_class(code: int) -> int:
@@ -73,40 +82,55 @@ def text_grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(found, across), starts
 
 
+def worst_passage(gains: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The highest sum of up to ``PASSAGE`` consecutive gains within each text."""
+    upto, at = np.append(0, np.cumsum(gains, dtype=np.float64)), np.arange(len(gains))
+    first = np.repeat(starts, np.diff(np.append(starts, len(gains))))
+    return np.maximum.reduceat(upto[1:] - upto[np.maximum(at - PASSAGE + 1, first)], starts)
+
+
 @dataclass
 class QualityModel:
-    """Bits per n-gram, usual bits and highest accepted bits per character, each by language."""
+    """Bits per n-gram, usual bits and highest accepted bits per character, each by language.
+
+    ``toxic_gain`` holds the bits that the model of toxic text saves on each
+    n-gram, ``toxic_limit`` the most it may save on a passage, by language.
+    """
 
     order: int
     prior_chars: int
     bits: dict[str, np.ndarray]
+    toxic_gain: np.ndarray
     usual: dict[str, float] = field(default_factory=dict)
     limit: dict[str, float] = field(default_factory=dict)
+    toxic_limit: dict[str, float] = field(default_factory=dict)
 
-    def measure(self, texts: list[str], lang: str) -> tuple[np.ndarray, np.ndarray]:
-        """Total bits and number of characters of each text."""
-        bits, sizes = np.zeros(len(texts)), np.array([len(t) + 1 for t in texts])
+    def measure(self, texts: list[str], lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Total bits, number of characters and toxic gain of the worst passage of each text."""
+        bits, toxic, sizes = np.zeros(len(texts)), np.zeros(len(texts)), np.array([len(t) + 1 for t in texts])
         for part in chunks(sizes.tolist()):
             grams, starts = text_grams(texts[part], self.order)
             bits[part] = np.add.reduceat(self.bits[lang][grams].astype(np.float64), starts)
-        return bits, sizes
+            toxic[part] = worst_passage(self.toxic_gain[grams], starts)
+        return bits, sizes, toxic
 
-    def judge(self, texts: list[str], langs: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Perplexity per character of each text, and whether the text is accepted.
+    def judge(self, texts: list[str], langs: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Perplexity per character of each text, toxic gain of its worst passage, and whether the text is accepted.
 
         ``prior_chars`` usual characters are added to each text, which steadies short ones.
         """
         score, keep = np.full(len(texts), np.nan), np.zeros(len(texts), bool)
+        toxic = score.copy()
         names = np.array([x if x in self.limit else ANY for x in langs], object)
         filled = np.array([bool(t.strip()) for t in texts], bool)
         for lang in set(names):
             rows = np.flatnonzero((names == lang) & filled)
             if len(rows):
-                bits, sizes = self.measure([texts[i] for i in rows], lang)
+                bits, sizes, toxic[rows] = self.measure([texts[i] for i in rows], lang)
                 score[rows] = (bits + self.prior_chars * self.usual[lang]) / (sizes + self.prior_chars)
-                # The limit is some document's score, which rounding may miss.
-                keep[rows] = score[rows] <= self.limit[lang] + 1e-9
-        return 2.0 ** score, keep
+                # The limits are some documents' scores, which rounding may miss.
+                keep[rows] = (score[rows] <= self.limit[lang] + 1e-9) & (toxic[rows] <= self.toxic_limit[lang] + 1e-6)
+        return 2.0 ** score, toxic, keep
 
 
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
@@ -171,22 +195,34 @@ def kneser_ney(counts: DataFrame, order: int) -> dict[str, np.ndarray]:
     return bits
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile: float = 0.99, prior_chars: int = 60,
-                  max_trusted: int = 100_000, min_trusted: int = 30) -> QualityModel:
-    """Fit the model and its limits on the documents that labels call good (quality 1, not toxic).
+def labelled_documents(docs: DataFrame, labels: DataFrame, which: str, most: int) -> DataFrame:
+    """Documents whose label meets ``which``: ``most`` of them if there are more, picked by a hash of doc_id."""
+    ids = labels.filter(which).filter("doc_id IS NOT NULL").select("doc_id").distinct()
+    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", "lang", "text").join(F.broadcast(ids), "doc_id")
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile: float = 0.99, toxic_quantile: float = 0.995,
+                  toxic_slack: float = 5.0, prior_chars: int = 60, max_labels: int = 100_000, min_trusted: int = 30) -> QualityModel:
+    """Fit the model and its limits on the documents that labels call good (quality 1, not toxic) and those called toxic.
 
-    Up to ``max_trusted`` labels are used, picked by a hash of doc_id; their ids
-    are broadcast. A language with fewer than ``min_trusted`` documents to set
-    its limit with uses the model of all languages. Without trusted documents
-    there is nothing to compare with, and every document that holds text is kept.
+    ``toxic_slack`` bits are added to the limits for passages, so that a new
+    document is rejected only if it fits the toxic text clearly better.
+    Up to ``max_labels`` labels of either kind are used; their ids are
+    broadcast. A language with fewer than ``min_trusted`` documents to set its
+    limits with uses the model of all languages. Without trusted documents
+    there is nothing to compare with, and every document that holds text is
+    kept; without toxic ones only the perplexity decides.
     """
-    trusted = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    trusted = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    good = docs.select("doc_id", "lang", "text").join(F.broadcast(trusted), "doc_id")
+    good = labelled_documents(docs, labels, "quality = 1 AND coalesce(toxic, 0) = 0", max_labels)
+    toxic = labelled_documents(docs, labels, "toxic = 1", max_labels)
     trains = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
-    bits = kneser_ney(count_grams(good.filter(trains), order), order)
-    model = QualityModel(order, prior_chars, bits or {ANY: np.zeros(CLASSES ** order, np.float32)},
-                         {ANY: 0.0}, {ANY: float("inf")})
+    toxic_grams = count_grams(toxic, order).filter(F.col("lang") == ANY).withColumn("lang", F.lit(TOXIC))
+    bits = kneser_ney(count_grams(good.filter(trains), order).union(toxic_grams), order)
+    flat = np.zeros(CLASSES ** order, np.float32)
+    toxic_bits = bits.pop(TOXIC, None)
+    gain = flat if toxic_bits is None or ANY not in bits else bits[ANY] - toxic_bits
+    model = QualityModel(order, prior_chars, bits or {ANY: flat}, gain, {ANY: 0.0}, {ANY: float("inf")}, {ANY: float("inf")})
 
     def measured(batch: pa.RecordBatch) -> dict[str, object]:
         langs, texts, found = batch.column("lang").to_pylist(), strings(batch.column("text")), []
@@ -194,45 +230,51 @@ def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile:
             own = [t for t, x in zip(texts, langs) if t.strip() and lang in (ANY, x)]
             found += [(lang, *x) for x in zip(*(v.tolist() for v in model.measure(own, lang)))]
         return {"lang": pa.array([x[0] for x in found], pa.string()), "bits": pa.array([x[1] for x in found], pa.float64()),
-                "chars": pa.array([x[2] for x in found], pa.int64())}
+                "chars": pa.array([x[2] for x in found], pa.int64()), "toxic": pa.array([x[3] for x in found], pa.float64())}
 
-    held = arrow_map(good.filter(~trains), ["lang", "text"], "lang string, bits double, chars long", measured).checkpoint()
+    schema = "lang string, bits double, chars long, toxic double"
+    held = arrow_map(good.filter(~trains), ["lang", "text"], schema, measured).checkpoint()
     usual = held.groupBy("lang").agg((F.sum("bits") / F.sum("chars")).alias("usual"), F.count("*").alias("n"))
     score = (F.col("bits") + prior_chars * F.col("usual")) / (F.col("chars") + prior_chars)
-    limits = held.join(usual, "lang").groupBy("lang", "usual", "n").agg(F.percentile_approx(score, quantile, 10_000).alias("limit"))
-    for lang, mean, n, limit in limits.collect():
+    limits = held.join(usual, "lang").groupBy("lang", "usual", "n").agg(
+        F.percentile_approx(score, quantile, 10_000), F.percentile_approx("toxic", toxic_quantile, 10_000))
+    for lang, mean, n, limit, toxic_limit in limits.collect():
         if n >= min_trusted or lang == ANY:
-            model.usual[lang], model.limit[lang] = mean, limit
+            model.usual[lang], model.limit[lang], model.toxic_limit[lang] = mean, limit, toxic_limit + toxic_slack
     model.bits = {lang: table for lang, table in model.bits.items() if lang in model.limit}
     return model
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` (per character) and ``keep`` of each document.
+    """``doc_id``, ``lang``, ``perplexity`` (per character), ``keep`` and ``toxic_gain`` of each document.
 
-    A null, empty or blank text has no perplexity and is not kept. A null or
+    ``toxic_gain`` says how many bits the model of toxic text saves on the
+    document's worst passage. A null, empty or blank text has neither figure
+    and is not kept. A null or
     unknown language is judged by the model of all languages. Rows keep null
     and repeated ids; other columns are ignored.
     """
     def rows(batch: pa.RecordBatch) -> dict[str, object]:
-        score, keep = model.judge(strings(batch.column("text")), batch.column("lang").to_pylist())
+        score, toxic, keep = model.judge(strings(batch.column("text")), batch.column("lang").to_pylist())
         return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang"),
-                "perplexity": pa.array(score, pa.float64(), from_pandas=True), "keep": keep}
+                "perplexity": pa.array(score, pa.float64(), from_pandas=True), "keep": keep,
+                "toxic_gain": pa.array(toxic, pa.float64(), from_pandas=True)}
 
-    return arrow_map(docs, ["doc_id", "lang", "text"], "doc_id long, lang string, perplexity double, keep boolean", rows)
+    schema = "doc_id long, lang string, perplexity double, keep boolean, toxic_gain double"
+    return arrow_map(docs, ["doc_id", "lang", "text"], schema, rows)
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The documents that the model accepts, with all their columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, keep = model.judge(strings(batch.column("text")), batch.column("lang").to_pylist())
+            *_, keep = model.judge(strings(batch.column("text")), batch.column("lang").to_pylist())
             yield batch.filter(pa.array(keep))
 
     return docs.mapInArrow(run, docs.schema)
 
 
 def judge_quality_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of every document, and whether it is as usual as 99% of the trusted ones in its language."""
+    """Perplexity and worst passage of every document, and whether both are as usual for trusted text in its language."""
     docs = read_table(spark, folder, "documents")
     return judge_quality(docs, train_quality(docs, read_table(spark, folder, "labels")))

@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fleetscan.llm.quality import ANY, CLASSES, _character_class, count_grams, judge_quality, keep_good, kneser_ney, train_quality
+from fleetscan.llm.quality import (ANY, CLASSES, PASSAGE, _character_class, count_grams, judge_quality, keep_good, kneser_ney,
+                                   train_quality, worst_passage)
 from fleetscan.llm.text import read_table
 
 
@@ -59,6 +60,28 @@ def test_held_out_accuracy(spark, sf001):
     found = judge_quality(docs, train_quality(docs, labels.filter("doc_id % 3 != 0"))).join(unseen, "doc_id").toPandas()
     assert found.keep[(found.quality == 1) & (found.toxic == 0)].mean() > 0.95
     assert found.keep[found.quality == 0].mean() < 0.35
+    assert found.keep[(found.toxic == 1) & (found.lang == "en")].mean() < 0.2
+
+
+def test_worst_passage_equals_all_windows():
+    gains = np.random.default_rng(3).normal(size=400)
+    starts = np.array([0, 1, 12, 200])
+    texts = np.split(gains, starts[1:])
+    plain = [max(t[max(0, i - PASSAGE + 1):i + 1].sum() for i in range(len(t))) for t in texts]
+    assert np.allclose(worst_passage(gains, starts), plain)
+
+
+def test_a_single_toxic_passage_is_enough(spark):
+    # Made-up text: random words, some of them with an insult among them.
+    rng = random.Random(5)
+    words = ["stone", "river", "green", "house", "light", "under", "paper", "wind"]
+    texts = [" ".join(rng.choices(words, k=150)) for _ in range(400)]
+    toxic = [t[:300] + " you idiot " + t[300:] for t in texts[300:]]
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts[:300] + toxic)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1, int(i >= 300)) for i in range(350)], "doc_id long, quality int, toxic int")
+    found = judge_quality(docs, train_quality(docs, labels)).toPandas().set_index("doc_id")
+    assert not found.keep[found.index >= 350].any()
+    assert found.keep[found.index < 300].mean() > 0.95
 
 
 def test_odd_rows(spark):
