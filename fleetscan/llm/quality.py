@@ -217,7 +217,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile:
     good = labelled_documents(docs, labels, "quality = 1 AND coalesce(toxic, 0) = 0", max_labels)
     toxic = labelled_documents(docs, labels, "toxic = 1", max_labels)
     trains = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
-    toxic_grams = count_grams(toxic, order).filter(F.col("lang") == ANY).withColumn("lang", F.lit(TOXIC))
+    toxic_grams = count_grams(toxic.withColumn("lang", F.lit(TOXIC)), order).filter(F.col("lang") == TOXIC)
     bits = kneser_ney(count_grams(good.filter(trains), order).union(toxic_grams), order)
     flat = np.zeros(CLASSES ** order, np.float32)
     toxic_bits = bits.pop(TOXIC, None)
