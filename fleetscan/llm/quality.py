@@ -195,27 +195,24 @@ def kneser_ney(counts: DataFrame, order: int) -> dict[str, np.ndarray]:
     return bits
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, which: str, most: int) -> DataFrame:
-    """Documents whose label meets ``which``: ``most`` of them if there are more, picked by a hash of doc_id."""
-    ids = labels.filter(which).filter("doc_id IS NOT NULL").select("doc_id").distinct()
-    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.select("doc_id", "lang", "text").join(F.broadcast(ids), "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, which: str) -> DataFrame:
+    """All documents with a label that meets ``which``."""
+    return docs.select("doc_id", "lang", "text").join(labels.filter(which).select("doc_id").distinct(), "doc_id")
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile: float = 0.99, toxic_quantile: float = 0.995,
-                  toxic_slack: float = 5.0, prior_chars: int = 60, max_labels: int = 100_000, min_trusted: int = 30) -> QualityModel:
+                  toxic_slack: float = 5.0, prior_chars: int = 60, min_trusted: int = 30) -> QualityModel:
     """Fit the model and its limits on the documents that labels call good (quality 1, not toxic) and those called toxic.
 
     ``toxic_slack`` bits are added to the limits for passages, so that a new
     document is rejected only if it fits the toxic text clearly better.
-    Up to ``max_labels`` labels of either kind are used; their ids are
-    broadcast. A language with fewer than ``min_trusted`` documents to set its
+    A language with fewer than ``min_trusted`` documents to set its
     limits with uses the model of all languages. Without trusted documents
     there is nothing to compare with, and every document that holds text is
     kept; without toxic ones only the perplexity decides.
     """
-    good = labelled_documents(docs, labels, "quality = 1 AND coalesce(toxic, 0) = 0", max_labels)
-    toxic = labelled_documents(docs, labels, "toxic = 1", max_labels)
+    good = labelled_documents(docs, labels, "quality = 1 AND coalesce(toxic, 0) = 0")
+    toxic = labelled_documents(docs, labels, "toxic = 1")
     trains = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
     toxic_grams = count_grams(toxic.withColumn("lang", F.lit(TOXIC)), order).filter(F.col("lang") == TOXIC)
     bits = kneser_ney(count_grams(good.filter(trains), order).union(toxic_grams), order)

@@ -84,6 +84,13 @@ def test_a_single_toxic_passage_is_enough(spark):
     assert found.keep[found.index < 300].mean() > 0.95
 
 
+def test_every_label_counts(spark):
+    # One text in 3000 is German: enough for limits of its own only if all labelled ones are used.
+    docs = spark.range(400_000).selectExpr("id AS doc_id", "if(id % 3000 = 0, 'de', 'en') AS lang", "concat('text ', id % 10) AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    assert set(train_quality(docs, labels).limit) == {"de", "en", ANY}
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, lang string, text string, bits int"
     rows = [(i, "en", f"Some plain words here, number {i}.", 1) for i in range(200)]
