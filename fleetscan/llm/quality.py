@@ -1,45 +1,56 @@
-"""Text quality by perplexity under a character n-gram model of trusted text.
-
-The model is an interpolated modified Kneser-Ney model over 32 character
-classes (base letters a-z, capitals, digits, white space, sentence marks, other
-signs, other letters), one per language. Spark counts the n-grams of trusted
-documents, sums the counts in shards, and joins them with their context totals
-and discounts. With 32 classes and order 4 a language has about a million
-n-grams at most whatever the corpus, so its finished table of 4 MB can be sent
-to every executor and documents are scored where they lie.
-
-Half of the trusted documents train the model. The other half sets, for each
-language, the perplexity above which a document is rejected: a high quantile,
-so that text like the trusted text is kept.
-
-A few insults hardly move the perplexity of a long text. A second model, of text
-labelled toxic, is therefore set against the trusted one passage by passage: a
-document is also rejected if one of its passages fits the toxic text better than
-passages of nearly all trusted documents in its language do.
+"""Text quality by perplexity under an n-gram model of trusted text.
+
+Words and pairs of words are counted in all trusted documents. A word's chance
+is drawn from its count after the word before it, then from its count anywhere,
+and for new words from their spelling: an interpolated modified Kneser-Ney model
+over 32 character classes, one per language.
+
+The counts grow with the text, so no task holds them all. They are dealt into
+shards by a hash. Texts are dealt into bundles; a bundle asks each shard once for
+the counts of its distinct words and pairs, so a frequent word costs no more than
+a rare one, and its texts are judged where the answers come together.
+
+Trusted documents also set, for each language, the perplexity above which a
+document is rejected: a high quantile, so that text like the trusted text is
+kept. Each of them is judged without its own counts, as if it were new.
+
+A few insults hardly move the perplexity of a long text. So each word also has
+the odds of standing in a document labelled toxic, and a document is rejected too
+if its ``TELLING`` most toxic words together are worse than those of nearly all
+trusted documents in its language.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetscan.llm.text import arrow_map, chunks, read_table, strings
+from fleetscan.llm.text import chunks, mix64, read_table, strings
 from fleetscan.session import checkpoint_root
 
 CLASSES = 32
 CAPITAL, SPACE, DIGIT, MARK, SIGN, OTHER = range(26, CLASSES)
 #: The model of all trusted text, for languages with little of their own.
 ANY = ""
-#: Stands for the language of toxic text while both models are fitted together.
-TOXIC = "\0toxic"
-#: Characters in a passage that is compared with toxic text.
-PASSAGE = 30
+#: Stands between the number of a half of the trusted documents and a language.
+HALF = "\0"
+#: Words of a text that decide whether it is toxic.
+TELLING = 3
+#: Documents at the usual rate that are added to a word's toxic and trusted ones, so that rare words say little.
+PRIOR_DOCS = 3
+#: Occurrences at the word's usual rate that are added to those after the word before it.
+PRIOR_PAIRS = 20
+#: Bytes of text in a bundle and behind a shard of counts, and the fewest of either.
+BUNDLE_BYTES, SHARD_BYTES, LEAST_PARTS = 4_000_000, 32_000_000, 64
+#: The column that deals texts into bundles.
+BUNDLE = "__bundle"
 
 
 def _character_class(code: int) -> int:
@@ -59,78 +70,228 @@ def _character_class(code: int) -> int:
     return ord(base) - ord("a") if "a" <= base <= "z" else OTHER
 
 
-_class_table: list[np.ndarray] = []
+_tables: list[np.ndarray] = []
 
 
-def text_grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the n-grams that end at each character of the texts and at a space after each; where each text starts.
+def _read(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case codes and classes of all characters, and where each text starts.
 
-    Spaces stand before a text, so that a text's n-grams are the same whatever its neighbours.
+    Spaces stand before and after a text, so that its n-grams are the same whatever its neighbours.
     """
-    if not _class_table:
-        _class_table.append(np.array([_character_class(c) for c in range(1 << 16)], np.uint8))
+    if not _tables:
+        lower = [chr(c).lower() for c in range(1 << 16)]
+        _tables.append(np.array([_character_class(c) for c in range(1 << 16)], np.uint8))
+        _tables.append(np.array([ord(x) if len(x) == 1 else c for c, x in enumerate(lower)], np.uint32))
     before = " " * (order - 1)
     codes = np.frombuffer("".join(f"{before}{t} " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    classes = _class_table[0][np.minimum(codes, (1 << 16) - 1)].astype(np.int32)
+    low = np.minimum(codes, (1 << 16) - 1)
+    sizes = np.array([len(t) + order for t in texts])
+    return np.where(codes == low, _tables[1][low], codes), _tables[0][low].astype(np.int32), np.cumsum(sizes) - sizes
+
+
+def _grams(classes: np.ndarray, order: int) -> np.ndarray:
+    """Numbers of all runs of ``order`` classes."""
     found = np.zeros(len(classes) - order + 1, np.int32)
     for i in range(order):
         found = found * CLASSES + classes[i:i + len(found)]
-    sizes = np.array([len(t) + 1 for t in texts])
-    starts = np.cumsum(sizes) - sizes
+    return found
+
+
+def text_grams(texts: list[str], order: int) -> np.ndarray:
+    """Numbers of the n-grams that end at each character of the texts and at a space after each."""
+    _, classes, starts = _read(texts, order)
     # Leave out what begins in one text and ends in the next.
-    across = (np.cumsum(sizes + order - 1)[:-1, None] - 1 - np.arange(order - 1)).ravel()
-    return np.delete(found, across), starts
+    return np.delete(_grams(classes, order), (starts[1:, None] - 1 - np.arange(order - 1)).ravel())
 
 
-def worst_passage(gains: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The highest sum of up to ``PASSAGE`` consecutive gains within each text."""
-    upto, at = np.append(0, np.cumsum(gains, dtype=np.float64)), np.arange(len(gains))
-    first = np.repeat(starts, np.diff(np.append(starts, len(gains))))
-    return np.maximum.reduceat(upto[1:] - upto[np.maximum(at - PASSAGE + 1, first)], starts)
+@dataclass
+class Words:
+    """Words of texts, in order: text number, name, name of the pair with the word before (0 for a first word), place and end."""
+
+    text: np.ndarray
+    name: np.ndarray
+    pair: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+def split_words(codes: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> Words:
+    """Runs of letters and digits, and runs of signs, named by their lower-case characters."""
+    kind = np.where(classes == SPACE, 0, np.where((classes == MARK) | (classes == SIGN), 1, 2))
+    edge = np.flatnonzero(np.diff(kind, prepend=0))
+    filled = kind[edge] > 0
+    start, end = edge[filled], np.append(edge[1:], len(kind))[filled]
+    # Sums of characters times powers of an odd number; dividing by the first power makes them the same at any place.
+    factor = 0x9E3779B97F4A7C15
+    powers, inverse = (np.cumprod(np.full(len(codes), x, np.uint64)) for x in (factor, pow(factor, -1, 1 << 64)))
+    upto = np.append(np.uint64(0), np.cumsum(mix64(codes.astype(np.uint64), np.uint64(1)) * powers))
+    name = mix64((upto[end] - upto[start]) * inverse[start], (end - start).astype(np.uint64))
+    text = np.searchsorted(starts, start, "right") - 1
+    pair = np.zeros(len(name), np.uint64)
+    pair[1:] = np.where(text[1:] == text[:-1], mix64(name[:-1], name[1:]), np.uint64(0))
+    return Words(text, name, pair, start, end)
+
+
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts distinct ``keys`` by shard, the shards that have any, and where each begins."""
+    shard = (keys % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return order, *np.unique(shard[order], return_index=True)
+
+
+def _parts(docs: DataFrame, size: int) -> int:
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(LEAST_PARTS, -(-total // size))
+
+
+def count_words(labelled: DataFrame, shards: int) -> DataFrame:
+    """(shard, keys, counts): names of words and pairs, each with its occurrences in trusted text, trusted and toxic documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, toxic = strings(batch.column("text")), batch.column("toxic").to_numpy(zero_copy_only=False)
+            for part in chunks([len(t) for t in texts]):
+                words, bad = split_words(*_read(texts[part], 2)), toxic[part]
+                keys, at = np.unique(np.append(words.name, words.pair), return_inverse=True)
+                counts = np.zeros((len(keys), 3), np.int64)
+                counts[:, 0] = np.bincount(at, np.tile(~bad[words.text], 2), len(keys))
+                # Each word once for every document.
+                once = np.unique(at[:len(words.name)] * len(bad) + words.text)
+                for column, chosen in ((1, ~bad), (2, bad)):
+                    counts[:, column] = np.bincount(once[chosen[once % len(bad)]] // len(bad), minlength=len(keys))
+                order, found, begins = by_shard(keys, shards)
+                ends = np.append(begins[1:], len(keys))
+                yield pa.RecordBatch.from_pydict({
+                    "shard": found, "keys": [keys[order[a:b]].tobytes() for a, b in zip(begins, ends)],
+                    "counts": [counts[order[a:b]].tobytes() for a, b in zip(begins, ends)]})
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, at = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64), return_inverse=True)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64).reshape(-1, 3)
+        total = np.stack([np.bincount(at, c, len(keys)) for c in counts.T], 1).astype(np.int64)
+        seen = keys != 0
+        words = seen & (total[:, 1] > 0)
+        return pa.table({"shard": table["shard"][:1], "keys": [keys[seen].tobytes()], "counts": [total[seen].tobytes()],
+                         "words": [int(words.sum())], "n": [int(total[words, 0].sum())]})
+
+    found = labelled.select("text", "toxic").mapInArrow(count, "shard long, keys binary, counts binary")
+    return found.groupBy("shard").applyInArrow(add, "shard long, keys binary, counts binary, words long, n long")
 
 
 @dataclass
 class QualityModel:
-    """Bits per n-gram, usual bits and highest accepted bits per character, each by language.
+    """Counts of words by shard with their totals, bits per character n-gram by language, and limits by language.
 
-    ``toxic_gain`` holds the bits that the model of toxic text saves on each
-    n-gram, ``toxic_limit`` the most it may save on a passage, by language.
+    ``usual`` holds the usual bits per character, ``limit`` the highest accepted
+    ones, ``toxic_limit`` the highest accepted log odds of a text's most toxic words.
     """
 
     order: int
     prior_chars: int
     bits: dict[str, np.ndarray]
-    toxic_gain: np.ndarray
+    counts: DataFrame
+    shards: int
+    n_words: int
+    n_distinct: int
+    n_trusted: int
+    n_toxic: int
     usual: dict[str, float] = field(default_factory=dict)
     limit: dict[str, float] = field(default_factory=dict)
     toxic_limit: dict[str, float] = field(default_factory=dict)
 
-    def measure(self, texts: list[str], lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Total bits, number of characters and toxic gain of the worst passage of each text."""
-        bits, toxic, sizes = np.zeros(len(texts)), np.zeros(len(texts)), np.array([len(t) + 1 for t in texts])
-        for part in chunks(sizes.tolist()):
-            grams, starts = text_grams(texts[part], self.order)
-            bits[part] = np.add.reduceat(self.bits[lang][grams].astype(np.float64), starts)
-            toxic[part] = worst_passage(self.toxic_gain[grams], starts)
-        return bits, sizes, toxic
-
-    def judge(self, texts: list[str], langs: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Perplexity per character of each text, toxic gain of its worst passage, and whether the text is accepted.
-
-        ``prior_chars`` usual characters are added to each text, which steadies short ones.
-        """
-        score, keep = np.full(len(texts), np.nan), np.zeros(len(texts), bool)
-        toxic = score.copy()
-        names = np.array([x if x in self.limit else ANY for x in langs], object)
-        filled = np.array([bool(t.strip()) for t in texts], bool)
-        for lang in set(names):
-            rows = np.flatnonzero((names == lang) & filled)
-            if len(rows):
-                bits, sizes, toxic[rows] = self.measure([texts[i] for i in rows], lang)
-                score[rows] = (bits + self.prior_chars * self.usual[lang]) / (sizes + self.prior_chars)
-                # The limits are some documents' scores, which rounding may miss.
-                keep[rows] = (score[rows] <= self.limit[lang] + 1e-9) & (toxic[rows] <= self.toxic_limit[lang] + 1e-6)
-        return 2.0 ** score, toxic, keep
+
+#: Per text: total bits, characters that count, and log odds of its most toxic words.
+Measures = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def measured(docs: DataFrame, model: QualityModel, schema: str | StructType, finish: Callable[[pa.Table, Measures], pa.Table],
+             own: bool = False) -> DataFrame:
+    """Apply ``finish`` to bundles of documents and their measures.
+
+    With ``own`` the documents are trusted ones that the model has counted, and
+    each is measured without its own counts.
+    """
+    order, bits, shards, n_words, n_distinct = model.order, model.bits, model.shards, model.n_words, model.n_distinct
+    n_toxic, n_trusted = model.n_toxic, model.n_trusted
+    bundled = docs.withColumn(BUNDLE, F.pmod(F.xxhash64("doc_id", "text"), F.lit(_parts(docs, BUNDLE_BYTES))))
+
+    def keys_of(texts: list[str]) -> np.ndarray:
+        found = [np.empty(0, np.uint64)]
+        for part in chunks([len(t) for t in texts]):
+            words = split_words(*_read(texts[part], order))
+            found.append(np.unique(np.append(words.name, words.pair)))
+        return np.unique(np.concatenate(found))
+
+    def ask(table: pa.Table) -> pa.Table:
+        keys = keys_of(strings(table["text"]))
+        at, found, begins = by_shard(keys, shards)
+        return pa.table({"shard": found, "bundle": np.full(len(found), table[BUNDLE][0].as_py(), np.int64),
+                         "keys": pa.array([keys[at[a:b]].tobytes() for a, b in zip(begins, np.append(begins[1:], len(keys)))], pa.binary())})
+
+    def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
+        known = np.frombuffer(b"".join(counted["keys"].to_pylist()), np.uint64)
+        counts = np.frombuffer(b"".join(counted["counts"].to_pylist()), np.int64).reshape(-1, 3)
+        found = []
+        for data in asked["keys"].to_pylist():
+            keys = np.frombuffer(data, np.uint64)
+            out = np.zeros((len(keys), 3), np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                hit = known[at] == keys
+                out[hit] = counts[at[hit]]
+            found.append(out.tobytes())
+        return pa.table({"shard": asked["shard"], "bundle": asked["bundle"], "found": pa.array(found, pa.binary())})
+
+    def measure(texts: list[str], langs: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Measures:
+        codes, classes, starts = _read(texts, order)
+        words, grams = split_words(codes, classes, starts), _grams(classes, order)
+        size, spelling = np.diff(np.append(starts, len(codes))), np.zeros(len(codes))
+        lang_of = np.repeat(langs, size)[order - 1:]
+        for number, lang in enumerate(bits):
+            rows = np.flatnonzero(lang_of == number)
+            spelling[rows + order - 1] = bits[lang][grams[rows]]
+        upto = np.append(0, np.cumsum(spelling))
+        # With the character after a word, which ends it.
+        spelled = upto[words.end + 1] - upto[words.start]
+        word, pair = (counts[np.searchsorted(keys, x)].astype(float) for x in (words.name, words.pair))
+        if own:
+            for found, names in ((word, words.name), (pair, words.pair)):
+                _, at, n = np.unique(mix64(names, words.text.astype(np.uint64)), return_inverse=True, return_counts=True)
+                found[:, 0] -= n[at]
+            word[:, 1] -= 1
+        pair[words.pair == 0] = 0
+        before = np.where(words.pair == 0, 0, np.append(0, word[:-1, 0]))
+        # In logarithms, since the chance of a long word's spelling is below the smallest number.
+        new = np.log2(max(n_distinct, 1)) - spelled
+        with np.errstate(divide="ignore"):
+            word_log, pair_log = np.log2(word[:, 0]), np.log2(pair[:, 0])
+        alone = np.logaddexp2(word_log, new) - np.log2(n_words + max(n_distinct, 1))
+        after = np.logaddexp2(pair_log, np.log2(PRIOR_PAIRS) + alone) - np.log2(before + PRIOR_PAIRS)
+        total = np.bincount(words.text, -after, len(texts))
+        chars = np.bincount(words.text, words.end - words.start + 1, len(texts))
+        toxic = np.zeros(len(texts))
+        if n_toxic and n_trusted:
+            rate = n_toxic / (n_toxic + n_trusted)
+            odds = np.log2((word[:, 2] + PRIOR_DOCS * rate) / (word[:, 1] + PRIOR_DOCS * (1 - rate)) * (1 - rate) / rate)
+            ranked = np.lexsort((-odds, words.text))
+            place = np.arange(len(odds)) - np.searchsorted(words.text, words.text)
+            telling = ranked[place < TELLING]
+            toxic = np.bincount(words.text[telling], odds[telling], len(texts))
+        return total, chars, toxic
+
+    def judge(table: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, numbers = strings(table["text"]), {lang: i for i, lang in enumerate(bits)}
+        langs = np.array([numbers.get(x, numbers[ANY]) for x in table["lang"].to_pylist()], np.int64)
+        keys = keys_of(texts)
+        counts = np.zeros((len(keys), 3), np.int64)
+        found = answers.sort_by("shard")["found"].to_pylist()
+        counts[by_shard(keys, shards)[0]] = np.frombuffer(b"".join(found), np.int64).reshape(-1, 3)
+        parts = [measure(texts[part], langs[part], keys, counts) for part in chunks([len(t) for t in texts])]
+        return finish(table.drop_columns([BUNDLE]), tuple(np.concatenate(x) for x in zip(*parts)))
+
+    asked = bundled.groupBy(BUNDLE).applyInArrow(ask, "shard long, bundle long, keys binary")
+    answers = model.counts.select("shard", "keys", "counts").groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(
+        answer, "shard long, bundle long, found binary")
+    return bundled.groupBy(BUNDLE).cogroup(answers.groupBy("bundle")).applyInArrow(judge, schema)
 
 
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
@@ -141,7 +302,7 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
             for lang in set(langs):
                 own = [t for t, x in zip(texts, langs) if x == lang]
                 for part in chunks([len(t) for t in own]):
-                    counts = np.bincount(text_grams(own[part], order)[0])
+                    counts = np.bincount(text_grams(own[part], order))
                     seen = np.flatnonzero(counts)
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([lang or ANY] * len(seen), pa.string()),
                                                       "gram": seen, "n": counts[seen]})
@@ -195,80 +356,104 @@ def kneser_ney(counts: DataFrame, order: int) -> dict[str, np.ndarray]:
     return bits
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, which: str) -> DataFrame:
-    """All documents with a label that meets ``which``."""
-    return docs.select("doc_id", "lang", "text").join(labels.filter(which).select("doc_id").distinct(), "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents that labels call toxic, or good (quality 1) and not toxic."""
+    marks = labels.groupBy("doc_id").agg(F.max(F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"), F.max(F.col("quality") == 1).alias("good"))
+    return docs.select("doc_id", "lang", "text").join(marks.filter("toxic OR good").select("doc_id", "toxic"), "doc_id")
+
+
+def _half_name(other: int) -> Column:
+    """The name of a document's language in its half of the trusted documents, or in the other half."""
+    half = F.pmod(F.xxhash64("doc_id", F.lit(1)) + other, F.lit(2))
+    return F.concat(half.cast("string"), F.lit(HALF), F.coalesce("lang", F.lit(ANY)))
+
+
+def spelling_models(good: DataFrame, order: int) -> dict[str, np.ndarray]:
+    """Models of all trusted text by language, and of each half, to measure the documents of the other half with."""
+    counts = count_grams(good.withColumn("lang", _half_name(0)), order)
+    half, lang = (F.split("lang", HALF)[i] for i in (0, 1))
+    names = F.array_distinct(F.array(lang, "lang", F.concat(half, F.lit(HALF))))
+    parts = counts.filter(F.col("lang") != ANY).select(F.explode(names).alias("lang"), "gram", "n").filter(F.col("lang") != ANY)
+    return kneser_ney(parts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).union(counts.filter(F.col("lang") == ANY)), order)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile: float = 0.99, toxic_quantile: float = 0.995,
-                  toxic_slack: float = 5.0, prior_chars: int = 60, min_trusted: int = 30) -> QualityModel:
+                  prior_chars: int = 60, min_trusted: int = 30) -> QualityModel:
     """Fit the model and its limits on the documents that labels call good (quality 1, not toxic) and those called toxic.
 
-    ``toxic_slack`` bits are added to the limits for passages, so that a new
-    document is rejected only if it fits the toxic text clearly better.
-    A language with fewer than ``min_trusted`` documents to set its
-    limits with uses the model of all languages. Without trusted documents
-    there is nothing to compare with, and every document that holds text is
-    kept; without toxic ones only the perplexity decides.
+    ``order`` is that of the spelling model. A language with fewer than ``min_trusted`` trusted
+    documents uses the limits and spelling of all languages. Without trusted
+    documents there is nothing to compare with, and every document that holds
+    text is kept; without toxic ones only the perplexity decides.
     """
-    good = labelled_documents(docs, labels, "quality = 1 AND coalesce(toxic, 0) = 0")
-    toxic = labelled_documents(docs, labels, "toxic = 1")
-    trains = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
-    toxic_grams = count_grams(toxic.withColumn("lang", F.lit(TOXIC)), order).filter(F.col("lang") == TOXIC)
-    bits = kneser_ney(count_grams(good.filter(trains), order).union(toxic_grams), order)
-    flat = np.zeros(CLASSES ** order, np.float32)
-    toxic_bits = bits.pop(TOXIC, None)
-    gain = flat if toxic_bits is None or ANY not in bits else bits[ANY] - toxic_bits
-    model = QualityModel(order, prior_chars, bits or {ANY: flat}, gain, {ANY: 0.0}, {ANY: float("inf")}, {ANY: float("inf")})
-
-    def measured(batch: pa.RecordBatch) -> dict[str, object]:
-        langs, texts, found = batch.column("lang").to_pylist(), strings(batch.column("text")), []
-        for lang in {ANY, *langs} & set(model.bits):
-            own = [t for t, x in zip(texts, langs) if t.strip() and lang in (ANY, x)]
-            found += [(lang, *x) for x in zip(*(v.tolist() for v in model.measure(own, lang)))]
-        return {"lang": pa.array([x[0] for x in found], pa.string()), "bits": pa.array([x[1] for x in found], pa.float64()),
-                "chars": pa.array([x[2] for x in found], pa.int64()), "toxic": pa.array([x[3] for x in found], pa.float64())}
-
-    schema = "lang string, bits double, chars long, toxic double"
-    held = arrow_map(good.filter(~trains), ["lang", "text"], schema, measured).checkpoint()
+    checkpoint_root(docs.sparkSession)
+    labelled = labelled_documents(docs, labels)
+    good = labelled.filter("NOT toxic")
+    numbers = {toxic: n for toxic, n in labelled.groupBy("toxic").count().collect()}
+    shards = _parts(docs, SHARD_BYTES)
+    counts = count_words(labelled, shards).checkpoint()
+    n_words, n_distinct = counts.agg(F.sum("n"), F.sum("words")).first()
+    bits = spelling_models(good, order) or {ANY: np.zeros(CLASSES ** order, np.float32)}
+    model = QualityModel(order, prior_chars, bits, counts, shards, n_words or 0, n_distinct or 0, numbers.get(False, 0),
+                         numbers.get(True, 0), {ANY: 0.0}, {ANY: float("inf")}, {ANY: float("inf")})
+
+    def finish(table: pa.Table, found: Measures) -> pa.Table:
+        return pa.table({"lang": [x.split(HALF)[1] for x in table["lang"].to_pylist()], "bits": found[0], "chars": found[1].astype(np.int64), "toxic": found[2]})
+
+    held = measured(good.withColumn("lang", _half_name(1)), model, "lang string, bits double, chars long, toxic double", finish, own=True).filter("chars > 0").checkpoint()
+    held = held.filter(F.col("lang") != ANY).union(held.withColumn("lang", F.lit(ANY)))
     usual = held.groupBy("lang").agg((F.sum("bits") / F.sum("chars")).alias("usual"), F.count("*").alias("n"))
     score = (F.col("bits") + prior_chars * F.col("usual")) / (F.col("chars") + prior_chars)
     limits = held.join(usual, "lang").groupBy("lang", "usual", "n").agg(
         F.percentile_approx(score, quantile, 10_000), F.percentile_approx("toxic", toxic_quantile, 10_000))
     for lang, mean, n, limit, toxic_limit in limits.collect():
         if n >= min_trusted or lang == ANY:
-            model.usual[lang], model.limit[lang], model.toxic_limit[lang] = mean, limit, toxic_limit + toxic_slack
-    model.bits = {lang: table for lang, table in model.bits.items() if lang in model.limit}
+            model.usual[lang], model.limit[lang], model.toxic_limit[lang] = mean, limit, toxic_limit
+    model.bits = {lang: table for lang, table in bits.items() if HALF not in lang}
     return model
 
 
+def _verdict(model: QualityModel) -> Callable[[pa.Table, Measures], Measures]:
+    """Perplexity per character of each text, log odds of its most toxic words, and whether it is accepted.
+
+    ``prior_chars`` usual characters are added to each text, which steadies short ones.
+    """
+    usual, limit, toxic_limit, prior = model.usual, model.limit, model.toxic_limit, model.prior_chars
+
+    def run(table: pa.Table, found: Measures) -> Measures:
+        bits, chars, toxic = found
+        names = [x if x in limit else ANY for x in table["lang"].to_pylist()]
+        mean, most, worst = (np.array([x[lang] for lang in names], float) for x in (usual, limit, toxic_limit))
+        score = np.where(chars > 0, (bits + prior * mean) / (chars + prior), np.nan)
+        # The limits are some documents' scores, which rounding may miss.
+        return 2.0 ** score, np.where(chars > 0, toxic, np.nan), (score <= most + 1e-9) & (toxic <= worst + 1e-6)
+
+    return run
+
+
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` (per character), ``keep`` and ``toxic_gain`` of each document.
+    """``doc_id``, ``lang``, ``perplexity`` (per character), ``keep`` and ``toxic_odds`` of each document.
 
-    ``toxic_gain`` says how many bits the model of toxic text saves on the
-    document's worst passage. A null, empty or blank text has neither figure
-    and is not kept. A null or
-    unknown language is judged by the model of all languages. Rows keep null
+    ``toxic_odds`` adds up the log odds of the document's most toxic words. A
+    null, empty or blank text has neither figure and is not kept. A null or
+    unknown language is judged by the limits of all languages. Rows keep null
     and repeated ids; other columns are ignored.
     """
-    def rows(batch: pa.RecordBatch) -> dict[str, object]:
-        score, toxic, keep = model.judge(strings(batch.column("text")), batch.column("lang").to_pylist())
-        return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang"),
-                "perplexity": pa.array(score, pa.float64(), from_pandas=True), "keep": keep,
-                "toxic_gain": pa.array(toxic, pa.float64(), from_pandas=True)}
+    verdict = _verdict(model)
+
+    def finish(table: pa.Table, found: Measures) -> pa.Table:
+        score, toxic, keep = verdict(table, found)
+        return pa.table({"doc_id": table["doc_id"], "lang": table["lang"], "perplexity": pa.array(score, pa.float64(), from_pandas=True),
+                         "keep": keep, "toxic_odds": pa.array(toxic, pa.float64(), from_pandas=True)})
 
-    schema = "doc_id long, lang string, perplexity double, keep boolean, toxic_gain double"
-    return arrow_map(docs, ["doc_id", "lang", "text"], schema, rows)
+    schema = "doc_id long, lang string, perplexity double, keep boolean, toxic_odds double"
+    return measured(docs.select("doc_id", "lang", "text"), model, schema, finish)
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The documents that the model accepts, with all their columns."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *_, keep = model.judge(strings(batch.column("text")), batch.column("lang").to_pylist())
-            yield batch.filter(pa.array(keep))
-
-    return docs.mapInArrow(run, docs.schema)
+    verdict = _verdict(model)
+    return measured(docs, model, docs.schema, lambda table, found: table.filter(pa.array(verdict(table, found)[2])))
 
 
 def judge_quality_query(spark: SparkSession, folder: str) -> DataFrame:

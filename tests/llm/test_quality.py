@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fleetscan.llm.quality import (ANY, CLASSES, PASSAGE, _character_class, count_grams, judge_quality, keep_good, kneser_ney,
-                                   train_quality, worst_passage)
+from fleetscan.llm.quality import (ANY, CLASSES, PRIOR_DOCS, PRIOR_PAIRS, _character_class, count_grams, judge_quality, keep_good,
+                                   kneser_ney, train_quality)
 from fleetscan.llm.text import read_table
 
 
@@ -63,12 +63,57 @@ def test_held_out_accuracy(spark, sf001):
     assert found.keep[(found.toxic == 1) & (found.lang == "en")].mean() < 0.2
 
 
-def test_worst_passage_equals_all_windows():
-    gains = np.random.default_rng(3).normal(size=400)
-    starts = np.array([0, 1, 12, 200])
-    texts = np.split(gains, starts[1:])
-    plain = [max(t[max(0, i - PASSAGE + 1):i + 1].sum() for i in range(len(t))) for t in texts]
-    assert np.allclose(worst_passage(gains, starts), plain)
+def test_insults_are_found_in_every_language(spark):
+    # Made-up text: random words of each language, with rare insults that are invented too.
+    rng, rows = random.Random(7), []
+    for lang, words, insults in (("en", "stone river green house light", "blorkhead snagwit mudbrain"),
+                                 ("de", "stein fluss grün haus licht", "blorkkopf schnagel matschhirn"),
+                                 ("fr", "pierre fleuve vert maison lumière", "blorquet snagoir bouecerveau"),
+                                 ("es", "piedra río verde casa luz", "blorcón esnagón sesolodo")):
+        for i in range(240):
+            text = rng.choices(words.split(), k=200)
+            if i % 6 == 0:
+                for insult in rng.sample(insults.split(), 2):
+                    text.insert(rng.randrange(200), insult)
+            rows.append((len(rows), lang, " ".join(text), 1, int(i % 6 == 0)))
+    found = spark.createDataFrame(rows, "doc_id long, lang string, text string, quality int, toxic int")
+    judged = judge_quality(found, train_quality(found, found.filter("doc_id % 5 != 0"))).join(found.drop("lang", "text"), "doc_id").toPandas()
+    unseen = judged[judged.doc_id % 5 == 0]
+    for lang, part in unseen.groupby("lang"):
+        assert not part.keep[part.toxic == 1].any(), lang
+        assert part.keep[part.toxic == 0].mean() > 0.9, lang
+
+
+def test_measures_equal_the_formula(spark):
+    # Made-up text; the last documents stand for toxic ones.
+    rng = random.Random(2)
+    words = ["one", "two", "three", "four", "five", "six", "Café", "...", "%"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 40))) for _ in range(60)]
+    texts = [t + " bad" * (i >= 50) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate([*texts, "two new three bad one"])], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1, int(i >= 50)) for i in range(60)], "doc_id long, quality int, toxic int")
+    model = train_quality(docs, labels)
+    got = judge_quality(docs, model).toPandas().set_index("doc_id")
+    split = [t.lower().split() for t in texts]
+    one, two = Counter(w for t in split[:50] for w in t), Counter(p for t in split[:50] for p in zip(t, t[1:]))
+    good, bad = (Counter(w for t in part for w in set(t)) for part in (split[:50], split[50:]))
+    spelling = plain_chance(texts[:50], model.order)
+    for i, text in enumerate([*texts, "two new three bad one"]):
+        bits, odds, last, stream = 0.0, [], None, [_character_class(ord(c)) for c in " " * (model.order - 1) + text + " "]
+        at = 0
+        for word in text.split():
+            at = text.index(word, at)
+            spelled = np.prod([spelling(tuple(stream[k:k + model.order])) for k in range(at, at + len(word) + 1)])
+            at += len(word)
+            word = word.lower()
+            chance = (one[word] + len(one) * spelled) / (sum(one.values()) + len(one))
+            bits -= np.log2((two[last, word] + PRIOR_PAIRS * chance) / (one[last] + PRIOR_PAIRS))
+            odds.append(np.log2((bad[word] + PRIOR_DOCS / 6) / (good[word] + PRIOR_DOCS * 5 / 6) * 5))
+            last = word
+        chars = sum(len(w) + 1 for w in text.split())
+        expected = (bits + model.prior_chars * model.usual["en"]) / (chars + model.prior_chars)
+        assert np.log2(got.perplexity[i]) == pytest.approx(expected, rel=1e-4)
+        assert got.toxic_odds[i] == pytest.approx(sum(sorted(odds)[-3:]), rel=1e-6)
 
 
 def test_a_single_toxic_passage_is_enough(spark):
