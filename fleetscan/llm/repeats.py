@@ -12,8 +12,8 @@ symbols except within two words of their ends, wherever they stand. No symbol is
 longer than four words, so each window has symbol borders well inside it. It is
 filed under the border whose surrounding words have the smallest name: windows
 over the same words always land under the same name, neighbouring windows mostly
-share one, and only these groups are shuffled. Within a group, the names of the
-whole windows decide.
+share one, and only these groups are shuffled. Within a group, two independent
+64-bit names of the whole windows decide; both must be equal.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from fleetscan.llm.text import arrow_map, chunks, mix64, read_table, utf8
 AROUND = 3
 #: Longest symbol after two rounds.
 LONGEST = 4
-#: Bytes of a window's name that are compared, besides the 8 of its group.
-NAME_BYTES = 5
+#: Bytes of a window's two names.
+NAME_BYTES = 16
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -69,16 +69,17 @@ def symbol_borders(names: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def group_windows(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
-    """Window groups of texts: text number, first window, number of windows, group name, and all window names."""
+    """Window groups of texts: text number, first window, number of windows, group name, and both names of all windows."""
     words = [t.split() for t in texts]
     sizes = np.array([len(w) for w in words])
     total = int(sizes.sum())
-    names = np.fromiter((xxhash.xxh3_64_intdigest(x) for w in words for x in w), np.uint64, total)
+    digests = b"".join([xxhash.xxh3_128_digest(x) for w in words for x in w])
+    names, others = np.ascontiguousarray(np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
     starts = np.cumsum(sizes) - sizes
     begins = np.zeros(total, bool)
     begins[starts[sizes > 0]] = True
     if total < width:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64), np.empty((0, 2), np.uint64))
     # around[p] names the words on both sides of the border before word p.
     around = np.full(total, _LAST)
     inner = run_names(names, 2 * AROUND)
@@ -91,25 +92,23 @@ def group_windows(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
     text = np.repeat(np.arange(len(texts)), sizes)
     whole = text[:count] == text[width - 1:]
     window = np.flatnonzero(whole)
-    group, own, text = group[window], run_names(names, width)[window], text[window]
+    own = np.stack([run_names(x, width)[window] for x in (names, others)], 1)
+    group, text = group[window], text[window]
     new = np.append(True, (group[1:] != group[:-1]) | (text[1:] != text[:-1]))[:len(window)]
     first = np.flatnonzero(new)
     return text[first], window[first] - starts[text[first]], np.diff(np.append(first, len(window))), group[first], own
 
 
 def _pack(names: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """The leading bytes of window names, one binary value for each group."""
-    data = np.ascontiguousarray(names.view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES])
+    """Both names of windows, one binary value for each group."""
     ends = np.append(0, np.cumsum(counts) * NAME_BYTES).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(names))])
 
 
 def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Window names and their numbers in each group."""
-    joined = b"".join(column.to_pylist())
-    wide = np.zeros((len(joined) // NAME_BYTES, 8), np.uint8)
-    wide[:, :NAME_BYTES] = np.frombuffer(joined, np.uint8).reshape(-1, NAME_BYTES)
-    return wide.view(np.uint64).ravel(), np.array([len(x) // NAME_BYTES for x in column.to_pylist()], np.int64)
+    """Both names of windows and the number of windows in each group."""
+    parts = column.to_pylist()
+    return np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2), np.array([len(x) // NAME_BYTES for x in parts], np.int64)
 
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -124,19 +123,20 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # What the last group of the batch before had: its name, its windows, and the first document of each.
-        held_name, held, held_docs = None, np.empty(0, np.uint64), np.empty(0, np.int64)
+        held_name, held, held_docs = None, np.empty((0, 2), np.uint64), np.empty(0, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             names, docs_, firsts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("name", "doc_id", "first"))
             windows, counts = _unpack(batch.column("windows"))
             row = np.repeat(np.arange(len(names)), counts)
-            keys, doc = mix64(names.view(np.uint64)[row], windows), docs_[row]
+            keys = np.stack([mix64(names.view(np.uint64)[row], windows[:, 0]), windows[:, 1]], 1)
+            doc = docs_[row]
             if names[0] != held_name:
                 held, held_docs = held[:0], held_docs[:0]
-            both, both_docs = np.append(held, keys), np.append(held_docs, doc)
-            order = np.argsort(both, kind="stable")  # rows come by doc_id, so the first of equal windows has the smallest
-            new = np.append(True, both[order][1:] != both[order][:-1])
+            both, both_docs = np.concatenate([held, keys]), np.append(held_docs, doc)
+            order = np.lexsort(both.T)  # rows come by doc_id, so the first of equal windows has the smallest
+            new = np.append(True, (both[order][1:] != both[order][:-1]).any(1))
             firsts_of = np.flatnonzero(new)
             smallest = np.empty(len(both), np.int64)
             smallest[order] = np.repeat(both_docs[order][firsts_of], np.diff(np.append(firsts_of, len(both))))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from fleetscan.llm.repeats import without_repeats
+from fleetscan.llm.repeats import _pack, _unpack, group_windows, without_repeats
 
 
 def plain(rows: list[tuple], width: int) -> dict[int, tuple[int, int, str]]:
@@ -39,6 +40,13 @@ def test_equal_to_all_windows(spark, letters, width):
     assert got == plain(rows, width)
 
 
+def test_windows_are_compared_by_whole_names():
+    *_, count, _, names = group_windows([" ".join(f"w{i}" for i in range(100)).encode()], 13)
+    assert names.shape == (88, 2) and len(np.unique(names)) == 2 * 88
+    got, counts = _unpack(_pack(names, count))
+    assert np.array_equal(got, names) and np.array_equal(counts, count)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     line = " ".join(f"w{i}" for i in range(20))
