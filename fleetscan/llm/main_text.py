@@ -6,8 +6,9 @@ host decide: the words of their blocks form one stream, a suffix array sorts all
 its suffixes, and runs of words that stand on several pages are boilerplate.
 Blocks covered by such runs go; the rest stays.
 
-The pages of a host are compared in groups of bounded size, each in a task of
-its own. Boilerplate stands on many pages of its host and so shows in any group.
+The pages of a large host are compared in groups of bounded size. Runs of words
+that several of its groups hold are found by their hashes and sent back to these
+groups, so that a host's size does not change what counts as repeated.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscan.llm.repeats import run_names
 from fleetscan.llm.text import arrow_map, read_table, strings
 from fleetscan.session import checkpoint_root
 
@@ -120,8 +123,17 @@ def repeated_words(pages: np.ndarray, words: np.ndarray, run: int) -> np.ndarray
     return np.cumsum(change[:-1]) > 0
 
 
-def _choose(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Main text of the pages of one group."""
+def _runs(pages: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``RUN`` words within one page begin, and their hashes."""
+    names = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words))
+    if len(words) < RUN:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    start = np.flatnonzero(pages[:len(pages) - RUN + 1] == pages[RUN - 1:])
+    return start, run_names(names, RUN)[start].view(np.int64)
+
+
+def _choose(pdf: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+    """Main text of the pages of one group; ``shared`` has its runs that other groups of the host hold too."""
     pages, words, sizes = [], [], []
     for i, blocks in enumerate(pdf["outside"]):
         for block in blocks:
@@ -130,7 +142,13 @@ def _choose(pdf: pd.DataFrame) -> pd.DataFrame:
             sizes.append(len(found))
             pages += [i] * len(found)
     codes = pd.factorize(np.array(words, object))[0] if words else np.empty(0, np.int64)
-    covered = np.append(0, np.cumsum(repeated_words(np.array(pages, np.int64), codes, RUN)))
+    numbers = np.array(pages, np.int64)
+    repeated = repeated_words(numbers, codes, RUN)
+    if len(shared):
+        start, runs = _runs(numbers, words)
+        for i in range(RUN):
+            repeated[start[np.isin(runs, shared["run"])] + i] = True
+    covered = np.append(0, np.cumsum(repeated))
     ends = np.cumsum([0, *sizes])
     # A block is boilerplate when repeated runs cover over half of it.
     unique = iter(2 * (covered[ends[1:]] - covered[ends[:-1]]) <= np.diff(ends))
@@ -171,8 +189,23 @@ def main_text(pages: DataFrame) -> DataFrame:
                     "page_id long, url string, host string, main string, outside array<string>, aside array<boolean>", rows)
     part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
     side = F.broadcast(large) if large.count() <= BROADCAST_HOSTS else large
-    dealt = cut.join(side, "host", "left").withColumn("group", F.concat_ws(" ", part, "host"))
-    return dealt.groupBy("group").applyInPandas(_choose, "page_id long, url string, text string")
+    group = F.concat_ws(" ", part, "host").alias("group")
+
+    def group_runs(batch: pa.RecordBatch) -> dict[str, object]:
+        found: dict[tuple[str, str], list[np.ndarray]] = {}
+        for page, *key in zip(strings(batch.column("html")), batch.column("host").to_pylist(), batch.column("group").to_pylist()):
+            words = [w for text, place in page_blocks(page) if place != "main" for w in text.split()]
+            found.setdefault(tuple(key), []).append(_runs(np.zeros(len(words), np.int64), words)[1])
+        runs = [np.unique(np.concatenate(x)) for x in found.values()]
+        hosts, groups = ([x for key, n in zip(found, runs) for x in [key[i]] * len(n)] for i in (0, 1))
+        return {"host": pa.array(hosts, pa.string()), "group": pa.array(groups, pa.string()), "run": np.concatenate(runs)}
+
+    split = known.join(side, "host").select("html", "host", group)
+    runs = arrow_map(split, ["html", "host", "group"], "host string, group string, run long", group_runs)
+    holders = runs.groupBy("host", "run").agg(F.collect_set("group").alias("groups")).filter(F.size("groups") > 1)
+    shared = holders.select(F.explode("groups").alias("group"), "run")
+    dealt = cut.join(side, "host", "left").select("page_id", "url", "main", "outside", "aside", group)
+    return dealt.groupBy("group").cogroup(shared.groupBy("group")).applyInPandas(_choose, "page_id long, url string, text string")
 
 
 def main_text_query(spark: SparkSession, folder: str) -> DataFrame:

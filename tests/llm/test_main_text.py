@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from fleetscan.llm import main_text as module
 from fleetscan.llm.main_text import main_text, page_blocks, repeated_words
 
 
@@ -44,3 +45,14 @@ def test_pages_without_article_lose_what_their_host_repeats(spark):
     assert got == [(-1, "Own text"), *((i, f"Only page {i} tells of {'abcdefghijkl'[i]}") for i in range(12)), (20, ""), (21, ""),
                    (22, ("long " * 60_000).strip()), (23, ""), (24, "Read all of our latest stories every day"), (24, "a < b")]
     assert main_text(pages.limit(0)).collect() == []
+
+
+def test_a_large_host_gives_the_same_text(spark, monkeypatch):
+    # Made-up pages without an article; each notice stands on two of them.
+    rows = [(i, f"http://big.example/{i}", f"<p>page {i} has words of its own like w{i} x{i} y{i}</p>"
+             f"<p>notice {i // 2} appears on exactly two pages of this host {i // 2}</p>") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole = {r.page_id: r.text for r in module.main_text(pages).collect()}
+    monkeypatch.setattr(module, "GROUP_BYTES", 1000)
+    assert {r.page_id: r.text for r in module.main_text(pages).collect()} == whole
+    assert not any("notice" in text for text in whole.values())
