@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscan.llm.text import arrow_map, read_table, utf8
@@ -126,12 +126,15 @@ def read_archive(file: io.IOBase) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def _payload() -> Column:
+    return F.coalesce("html", F.lit("")).cast("binary")
+
+
 def first_copies(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of the pages whose payload a smaller page_id has too."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    marks = pages.filter(F.octet_length(payload) >= min_bytes).select("page_id", F.sha2(payload, 256).alias("digest"))
+    """(page_id, digest, refers_to) of the pages whose payload a smaller page_id has too."""
+    marks = pages.filter(F.octet_length(_payload()) >= min_bytes).select("page_id", F.sha2(_payload(), 256).alias("digest"))
     firsts = marks.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    return marks.join(firsts.drop("n"), "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return marks.join(firsts.drop("n"), "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, out_dir: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -169,7 +172,9 @@ def write_archives(pages: DataFrame, out_dir: str, min_bytes: int = 0, date: str
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [records]})
 
     known = pages.select("page_id", "url", "html").filter("page_id IS NOT NULL")
-    linked = known.join(first_copies(known, min_bytes), "page_id", "left")
+    # Rows of one page_id can have different payloads.
+    linked = known.withColumn("digest", F.sha2(_payload(), 256)).join(first_copies(known, min_bytes), ["page_id", "digest"], "left")
+    linked = linked.select("page_id", "url", "html", "refers_to")
     # The list of files is stored, so that nothing writes the archives again.
     return linked.mapInArrow(write, "path string, records long").checkpoint()
 

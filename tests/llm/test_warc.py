@@ -51,3 +51,10 @@ def test_any_record_opens_alone(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, str(tmp_path)), str(tmp_path)).collect() == []
+
+
+def test_repeated_page_ids_keep_their_own_payloads(spark, tmp_path):
+    rows = [(1, "http://a", "same"), (2, "http://b", "same"), (2, "http://b", "only here")]
+    files = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
+    got = {(r.page_id, r.payload and bytes(r.payload), r.refers_to) for r in read_archives(files, str(tmp_path)).collect()}
+    assert got == {(1, b"same", None), (2, None, 1), (2, b"only here", None)}
