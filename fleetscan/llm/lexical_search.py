@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from fleetscan.llm.text import arrow_map, chunks, read_table, utf8
 from fleetscan.session import new_run_dir
 
-#: Items with more characters than this are searched in several blocks.
+#: Items with more characters than this, or more items than this, are searched in several blocks.
 BLOCK_CHARS = 1_000_000
+BLOCK_ITEMS = 5_000
 #: Scores computed at a time.
 SCORES = 2_000_000
 
@@ -148,7 +149,8 @@ def _search(docs: DataFrame, items: list[tuple[int | None, str]], k: int) -> Dat
 
     # Of each class, only the k smallest ids can be among an item's k best.
     in_class = Window.partitionBy(*_CLASS).orderBy(F.asc_nulls_last("doc_id"))
-    members = bags.join(chosen.select("bag_hash").distinct(), "bag_hash", "left_semi")
+    wanted = F.broadcast(chosen.select("bag_hash").distinct())  # k hashes an item at most
+    members = bags.join(wanted, "bag_hash", "left_semi")
     members = members.withColumn("place", F.row_number().over(in_class)).filter(F.col("place") <= k)
     members = members.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy(*_CLASS)))
     members = members.select("bag_hash", F.col("first_doc").alias("first"), "doc_id")
@@ -173,8 +175,8 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
     either side. Other columns are ignored.
     """
     items = items.select("item_id", "text").filter("text IS NOT NULL")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // BLOCK_CHARS
+    n_items, chars = items.agg(F.count("*"), F.sum(F.length("text"))).first()
+    blocks = 1 + max((chars or 0) // BLOCK_CHARS, n_items // BLOCK_ITEMS)
     found = [_search(docs, items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i).collect(), k)
              for i in range(blocks)]
     return reduce(DataFrame.union, found)
