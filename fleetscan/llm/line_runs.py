@@ -22,6 +22,10 @@ from fleetscan.llm.text import arrow_map, read_table, utf8
 from fleetscan.session import new_run_dir
 
 
+#: Lines that make up more than one in so many of all lines are joined by broadcast, so at most this many are.
+FREQUENT = 50_000
+
+
 class LineRuns:
     """Levels of sorted runs (line, n_docs, last_doc) under one new folder."""
 
@@ -59,7 +63,7 @@ class LineRuns:
                 runs.clear()
 
     def shared(self, min_docs: int) -> DataFrame:
-        """Lines (line, last_doc) that at least ``min_docs`` documents hold."""
+        """Lines (line, n_docs, last_doc) that at least ``min_docs`` documents hold."""
         lines = self._lines()
         if self.seen_again:
             again = self.spark.read.parquet(*self.seen_again).groupBy("line").agg(
@@ -67,7 +71,7 @@ class LineRuns:
             lines = lines.join(again, "line", "left").select(
                 "line", (F.col("n_docs") + F.coalesce("more", F.lit(0))).alias("n_docs"),
                 F.greatest("last_doc", "later").alias("last_doc"))
-        return lines.filter(F.col("n_docs") >= min_docs).select("line", "last_doc")
+        return self.spark.read.parquet(self._write(lines.filter(F.col("n_docs") >= min_docs)))
 
 
 def line_hashes(text: bytes, min_chars: int) -> list[bytes | None]:
@@ -110,9 +114,14 @@ def without_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20
     for i in range(batches):
         runs.add(lines.filter(F.pmod("row_hash", F.lit(batches)) == i).select("doc_id", "line"))
 
+    # A line that very many documents hold would be one task's work in a shuffled join.
+    shared = runs.shared(min_docs)
+    is_frequent = F.col("n_docs") > lines.count() // FREQUENT
+    frequent = F.broadcast(shared.filter(is_frequent))
+    found = lines.join(frequent, "line", "left_anti").join(shared.filter(~is_frequent), "line").unionByName(
+        lines.join(frequent, "line"))
     is_last = F.col("doc_id").eqNullSafe(F.col("last_doc"))
-    lost = lines.join(runs.shared(min_docs), "line").filter(~is_last).groupBy("row_hash").agg(
-        F.collect_set("line").alias("lost"))
+    lost = found.filter(~is_last).groupBy("row_hash").agg(F.collect_set("line").alias("lost"))
 
     def remove(batch: pa.RecordBatch) -> dict[str, object]:
         n_lines, n_dropped, texts = [], [], []

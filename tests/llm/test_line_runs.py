@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from fleetscan.llm import line_runs
 from fleetscan.llm.line_runs import WITHOUT_SHARED_LINES_SQL, LineRuns, without_shared_lines, without_shared_lines_query
 from tests.llm.sql import assert_equals_sql
 
@@ -32,8 +33,9 @@ def plain(rows: list[tuple], min_docs: int, min_chars: int) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("min_docs,batches", [(3, 1), (3, 5), (2, 4), (40, 3)])
-def test_equal_to_plain_version(spark, min_docs, batches):
+@pytest.mark.parametrize("min_docs,batches,frequent", [(3, 1, 50_000), (3, 5, 20), (2, 4, 20), (40, 3, 20)])
+def test_equal_to_plain_version(spark, monkeypatch, min_docs, batches, frequent):
+    monkeypatch.setattr(line_runs, "FREQUENT", frequent)
     rng = random.Random(min_docs * 10 + batches)
     pool = ["x" * 9, "y" * 10, " Shared Line ", "éèêëéèêëé", "ÉÈÊËéèêëéé", "漢字" * 5, "", " ", "all rights reserved\r", "K" * 11]
     pool += [f"line number {i}" for i in range(60)]
