@@ -1,10 +1,10 @@
 """Loading scan attempts into the star schema.
 
-A batch of attempts is staged once: reports are decoded on the map side,
-exact repeats are dropped, and each distinct attempt gets an outcome, its
-image id and a reject reason. Everything else -- status updates, the two
-dimension merges, the fact merge and the scan summaries -- is derived from
-that staged frame, so the JSON is parsed a single time per batch.
+Reports are decoded on the map side, exact repeats are dropped, and each distinct
+attempt gets an outcome. Staging then adds its image id and a reject reason.
+Everything else -- status updates, the two dimension merges, the fact merge and
+the scan summaries -- is derived from the staged frame. Decoded attempts can be
+stored, so the JSON is parsed a single time.
 
 Ordering rules, so results never depend on arrival order or task scheduling:
 
@@ -51,11 +51,26 @@ def outcome() -> Column:
             .otherwise(F.lit(C.SUCCESS)))
 
 
+def decoded_attempts(attempts: DataFrame) -> DataFrame:
+    """Decoded attempts, each with its outcome and its matches counted by severity.
+
+    ``total_vulnerabilities`` counts all matches, the other counts those with
+    exactly one spelling. They are taken inside each row, without a shuffle.
+    """
+    decoded = decode_reports(attempts)
+    severities = F.coalesce(F.col("matches.severity"), F.array())
+
+    def count_of(spelling: str) -> Column:
+        return F.size(F.filter(severities, lambda s: s == F.lit(spelling))).cast("bigint")
+
+    counts = {column: count_of(spelling) for spelling, column in zip(C.SEVERITY_BUCKETS, C.BUCKET_COLUMNS)}
+    total = F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
+    return decoded.withColumns({"outcome": outcome(), "total_vulnerabilities": total, **counts})
+
+
 def distinct_decoded(attempts: DataFrame) -> DataFrame:
-    """Decoded attempts with exact repeats removed, each with its outcome."""
-    return (decode_reports(attempts)
-            .dropDuplicates(list(ATTEMPT_KEY))
-            .withColumn("outcome", outcome()))
+    """Decoded attempts with exact repeats removed."""
+    return decoded_attempts(attempts).dropDuplicates(list(ATTEMPT_KEY))
 
 
 def image_ids_by_name(images: DataFrame, names: DataFrame | None = None) -> DataFrame:
@@ -70,14 +85,12 @@ def image_ids_by_name(images: DataFrame, names: DataFrame | None = None) -> Data
     return images.groupBy("image_name").agg(F.min("image_id").alias("image_id"))
 
 
-def stage_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
-    """One row per distinct attempt with outcome, image id and reject reason.
+def stage_decoded(decoded: DataFrame, images: DataFrame, names: DataFrame) -> DataFrame:
+    """Decoded attempts, whose images are listed in ``names``, with image id and reject reason.
 
     ``reason`` is NULL for accepted attempts; ``loaded`` marks accepted
     successes, whose reports are loaded.
     """
-    decoded = distinct_decoded(attempts)
-    names = attempts.select("image_name").distinct()
     staged = decoded.join(image_ids_by_name(images, names), "image_name", "left")
     success = F.col("outcome") == C.SUCCESS
     reason = (F.when(F.col("image_id").isNull(), F.lit(UNKNOWN_IMAGE))
@@ -88,6 +101,11 @@ def stage_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
             .withColumn("loaded", F.col("reason").isNull() & success))
 
 
+def stage_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
+    """One row per distinct attempt with outcome, image id and reject reason."""
+    return stage_decoded(distinct_decoded(attempts), images, attempts.select("image_name").distinct())
+
+
 def rejects(staged: DataFrame) -> DataFrame:
     """Rejected attempts: ``image_name, attempted_at, reason``."""
     return staged.where(F.col("reason").isNotNull()).select("image_name", "attempted_at", "reason")
@@ -107,20 +125,31 @@ def deciding_attempts(staged: DataFrame) -> DataFrame:
                     F.col("d.image_size").alias("decided_size")))
 
 
-def apply_status(images: DataFrame, deciding: DataFrame) -> DataFrame:
+def newer_than_stored(deciding: DataFrame, images: DataFrame) -> DataFrame:
+    """Deciding attempts that were not made before the scan their image's state comes from."""
+    scanned = images.where(F.col("last_scanned").isNotNull()).select("image_id", "last_scanned")
+    later = F.col("last_scanned").isNull() | (F.col("attempted_at") >= F.col("last_scanned"))
+    return deciding.join(scanned, "image_id", "left").where(later).drop("last_scanned")
+
+
+def apply_status(images: DataFrame, deciding: DataFrame, unloaded: DataFrame | None = None) -> DataFrame:
     """Images with each decided image's status, scanned flag, time and size set.
 
-    A success replaces the size with the report's (NULL included); a failure
-    keeps the stored size.
+    A success replaces the size with the report's (NULL included). A failure keeps
+    the stored size: that in ``unloaded``, the images before earlier batches of the
+    same attempts were loaded, if given.
     """
     dec = deciding.select("image_id", "outcome", F.col("attempted_at").alias("_at"), "decided_size")
+    kept = F.col("image_size")
+    if unloaded is not None:
+        dec = dec.join(unloaded.select("image_id", F.col("image_size").alias("_kept")), "image_id", "left")
+        kept = F.col("_kept")
     joined = images.join(dec, "image_id", "left")
     hit = F.col("outcome").isNotNull()
-    success = F.col("outcome") == C.SUCCESS
     return joined.select(
         "image_id", "image_name", "publisher", "created_at", "updated_at",
         "short_description", "pull_count",
-        F.when(hit & success, F.col("decided_size")).when(hit, F.col("image_size"))
+        F.when(F.col("outcome") == C.SUCCESS, F.col("decided_size")).when(hit, kept)
          .otherwise(F.col("image_size")).alias("image_size"),
         F.when(hit, F.lit(True)).otherwise(F.col("is_scanned")).alias("is_scanned"),
         F.when(hit, F.col("outcome")).otherwise(F.col("download_status")).alias("download_status"),
@@ -187,20 +216,9 @@ def severity_conflicts(matches: DataFrame, vulns: DataFrame) -> DataFrame:
 
 
 def severity_counts(staged: DataFrame) -> DataFrame:
-    """Per loaded report: all matches, and matches per exact severity spelling.
-
-    Counted inside each row's array, so no shuffle is needed.
-    """
-    sev = F.transform(F.coalesce(F.col("matches"), F.array()), lambda m: m["severity"])
-    def count_of(spelling: str) -> Column:
-        return F.size(F.filter(sev, lambda s: s == F.lit(spelling))).cast("bigint")
-
-    buckets = [count_of(b).alias(col) for b, col in zip(C.SEVERITY_BUCKETS, C.BUCKET_COLUMNS)]
-    return (staged.where(F.col("loaded"))
-            .select("image_id", "image_name", "attempted_at",
-                    F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
-                    .alias("total_vulnerabilities"),
-                    *buckets))
+    """Per loaded report: all matches, and matches per exact severity spelling."""
+    return staged.where(F.col("loaded")).select("image_id", "image_name", "attempted_at", "total_vulnerabilities",
+                                                *C.BUCKET_COLUMNS)
 
 
 def assign_ids(new: DataFrame, key_cols: list[str], stored_ids: DataFrame,
@@ -226,32 +244,35 @@ def assign_ids(new: DataFrame, key_cols: list[str], stored_ids: DataFrame,
             .drop("_clash"))
 
 
-def merge_vulnerabilities(stored: DataFrame, matches: DataFrame) -> DataFrame:
-    """Stored vulnerabilities plus names first seen in ``matches``.
-
-    A new name takes the severity of its first match (even NULL); stored rows
-    never change.
-    """
+def new_vulnerabilities(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """Vulnerabilities first seen in ``matches``, each with the severity of its first match (even NULL)."""
     cand = (matches.where(F.col("vulnerability_name").isNotNull())
             .groupBy("vulnerability_name")
             .agg(F.min_by("severity", _first_match()).alias("severity")))
     new = cand.join(stored.select("vulnerability_name"), "vulnerability_name", "left_anti")
     new = assign_ids(new, ["vulnerability_name"], stored.select("vulnerability_id"),
                      "vulnerability_id", "vulnerability")
-    return stored.unionByName(new.select(*stored.columns))
+    return new.select(*stored.columns)
 
 
-def merge_packages(stored: DataFrame, matches: DataFrame) -> DataFrame:
-    """Stored packages plus (name, version) pairs first seen in ``matches``.
+def merge_vulnerabilities(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """Stored vulnerabilities, which never change, plus those first seen in ``matches``."""
+    return stored.unionByName(new_vulnerabilities(stored, matches))
 
-    Pairs missing either part are never stored.
-    """
+
+def new_packages(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """(name, version) pairs first seen in ``matches``; pairs missing either part are never stored."""
     cand = (matches.where(F.col("package_name").isNotNull() & F.col("package_version").isNotNull())
             .select(F.col("package_name").alias("name"), F.col("package_version").alias("version"))
             .distinct())
     new = cand.join(stored.select("name", "version"), ["name", "version"], "left_anti")
     new = assign_ids(new, ["name", "version"], stored.select("package_id"), "package_id", "package")
-    return stored.unionByName(new.select(*stored.columns))
+    return new.select(*stored.columns)
+
+
+def merge_packages(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """Stored packages plus the pairs first seen in ``matches``."""
+    return stored.unionByName(new_packages(stored, matches))
 
 
 def vulnerability_ids(vulns: DataFrame) -> DataFrame:
@@ -277,9 +298,8 @@ def resolve_matches(matches: DataFrame, vulns: DataFrame, packages: DataFrame) -
             .join(package_ids(packages), ["package_name", "package_version"]))
 
 
-def merge_findings(stored: DataFrame, matches: DataFrame, vulns: DataFrame,
-                   packages: DataFrame) -> DataFrame:
-    """Stored findings plus one new finding per unseen (image, vulnerability, package).
+def new_findings(stored: DataFrame, matches: DataFrame, vulns: DataFrame, packages: DataFrame) -> DataFrame:
+    """One new finding per unseen (image, vulnerability, package).
 
     The first match of a key gives its fix state; stored findings win. Only
     stored findings of the batch's images are compared, so the fact table is
@@ -295,20 +315,30 @@ def merge_findings(stored: DataFrame, matches: DataFrame, vulns: DataFrame,
     batch_images = resolved.select("image_id").distinct()
     relevant = stored.join(batch_images, "image_id", "left_semi")
     new = resolved.select(*ids, "fix_state").join(relevant.select(*ids), ids, "left_anti")
-    return stored.unionByName(new.select(*stored.columns))
+    return new.select(*stored.columns)
 
 
-def append_scan_metadata(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Stored summaries plus one row per loaded report that they lack.
+def merge_findings(stored: DataFrame, matches: DataFrame, vulns: DataFrame, packages: DataFrame) -> DataFrame:
+    """Stored findings plus the new ones in ``matches``."""
+    return stored.unionByName(new_findings(stored, matches, vulns, packages))
+
+
+def new_scan_metadata(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """One summary per loaded report that ``stored`` lacks.
 
     Loading the same batch again adds nothing, and repeats already stored stay.
     Only the stored rows of the batch's images are compared.
     """
-    new = severity_counts(staged).select(
-        "image_id", F.col("attempted_at").alias("timestamp"), "total_vulnerabilities",
-        *C.BUCKET_COLUMNS).select(*stored.columns)
-    held = stored.join(new.select("image_id").distinct(), "image_id", "left_semi").select(*stored.columns)
-    return stored.unionByName(new.exceptAll(held))
+    loaded = severity_counts(staged).withColumnRenamed("attempted_at", "timestamp")
+    # Set operations need columns of their own on either side, so each is named anew.
+    new = loaded.select(*[F.col(c).alias(c) for c in stored.columns])
+    held = stored.join(loaded.select("image_id").distinct(), "image_id", "left_semi").select(*stored.columns)
+    return new.exceptAll(held)
+
+
+def append_scan_metadata(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Stored summaries plus the new ones."""
+    return stored.unionByName(new_scan_metadata(stored, staged))
 
 
 def findings_by_name(findings: DataFrame, vulns: DataFrame, packages: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Catalog migration and scan-backlog jobs over a warehouse folder.
 
 The catalog export is read from ``image_catalog.parquet`` in the folder unless
-a path is given. Jobs that change the images table write a new version to
-``out_dir`` (default: a fresh folder under the checkpoint folder).
+a path is given. Jobs that change the images table publish a warehouse with the
+changed table in ``out_dir`` (default: a fresh folder under the checkpoint folder).
 """
 
 from __future__ import annotations
@@ -11,36 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscan.operators import backlog, catalog
-from fleetscan.plans.tables import load, path_of
+from fleetscan.plans.tables import load
 from fleetscan.session import new_run_dir
 from fleetscan.sources import schemas
-from fleetscan.sources.tables import catalog_scan as read_catalog
-from fleetscan.sources.tables import write_table
+from fleetscan.sources.tables import new_part, read_parquet, replace_table, write_table
 
 
-def _catalog(spark: SparkSession, warehouse_dir: str, catalog_path: str | None) -> DataFrame:
-    return read_catalog(spark, catalog_path or path_of(warehouse_dir, "image_catalog"))
+def catalog_scan(spark: SparkSession, warehouse_dir: str, catalog_path: str | None = None) -> DataFrame:
+    """The catalog export's six columns, keeping only rows that have a name.
 
-
-def catalog_scan(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The catalog export's six columns, rows without a name dropped."""
-    return _catalog(spark, warehouse_dir, None)
+    Repeated rows and names stay; nothing is trimmed or case-folded, so an
+    empty or blank name is still a name.
+    """
+    if catalog_path:
+        rows = read_parquet(spark, catalog_path, schemas.CATALOG)
+    else:
+        (rows,) = load(spark, warehouse_dir, "image_catalog")
+    return rows.where(F.col("image_name").isNotNull())
 
 
 def catalog_count(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Catalog rows eligible for migration."""
-    return catalog.catalog_count(_catalog(spark, warehouse_dir, None))
+    return catalog.catalog_count(catalog_scan(spark, warehouse_dir))
 
 
 def catalog_latest(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """One winning catalog row per image name."""
-    return catalog.catalog_latest(_catalog(spark, warehouse_dir, None))
+    return catalog.catalog_latest(catalog_scan(spark, warehouse_dir))
 
 
 def catalog_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The change set of merging the catalog into images."""
     (images,) = load(spark, warehouse_dir, "images")
-    return catalog.catalog_upsert(catalog.catalog_latest(_catalog(spark, warehouse_dir, None)),
+    return catalog.catalog_upsert(catalog.catalog_latest(catalog_scan(spark, warehouse_dir)),
                                   images)
 
 
@@ -48,16 +51,15 @@ def catalog_migration(spark: SparkSession, warehouse_dir: str, out_dir: str | No
                       catalog_path: str | None = None) -> DataFrame:
     """Merge the catalog export into images; write and return the new images table."""
     (images,) = load(spark, warehouse_dir, "images")
-    latest = catalog.catalog_latest(_catalog(spark, warehouse_dir, catalog_path))
+    latest = catalog.catalog_latest(catalog_scan(spark, warehouse_dir, catalog_path))
     out = out_dir.rstrip("/") if out_dir else new_run_dir(spark, "catalog-migration")
-    return write_table(catalog.catalog_migration(latest, images), f"{out}/images",
-                       schemas.IMAGES)
+    return replace_table(catalog.catalog_migration(latest, images), warehouse_dir, out, "images")
 
 
 def catalog_page(spark: SparkSession, warehouse_dir: str, offset: int = 0,
                  limit: int = 100_000) -> DataFrame:
     """One page of the catalog export in name order, with positions."""
-    return catalog.catalog_page(_catalog(spark, warehouse_dir, None), offset, limit)
+    return catalog.catalog_page(catalog_scan(spark, warehouse_dir), offset, limit)
 
 
 def backlog_filter(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -81,8 +83,8 @@ def backlog_claim(spark: SparkSession, warehouse_dir: str, n: int = 1,
     claimed = write_table(
         backlog.backlog_top(images, n).select(
             "image_id", "image_name", "pull_count", F.col("rank").alias("claim_rank")),
-        f"{out}/claims")
-    write_table(backlog.mark_claimed(images, claimed), f"{out}/images", schemas.IMAGES)
+        new_part(out, "claims"))
+    replace_table(backlog.mark_claimed(images, claimed), warehouse_dir, out, "images")
     return claimed
 
 
@@ -102,7 +104,7 @@ def warehouse_write(spark: SparkSession, warehouse_dir: str, out_dir: str | None
     """Write the images rows to a new location and return them as read back."""
     (images,) = load(spark, warehouse_dir, "images")
     out = out_dir.rstrip("/") if out_dir else new_run_dir(spark, "warehouse-write")
-    return write_table(images, f"{out}/images", schemas.IMAGES)
+    return replace_table(images, warehouse_dir, out, "images")
 
 
 CATALOG_SCAN_SQL = """

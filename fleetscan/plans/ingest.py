@@ -2,10 +2,17 @@
 
 ``report_ingest`` is the whole load: it stages the batch once (decode, drop
 exact repeats, classify, validate) and writes it, so the JSON is parsed a
-single time, then derives and writes the rejects table and new versions of
-the five warehouse tables from the staged rows. The other jobs expose one
-step each, for inspection and testing; the ones that change a table write a
-new version of it and return its rows.
+single time. From the staged rows it derives the rejects table, the images with
+their new states, and the rows to add to the other four tables, and publishes
+them together. The other jobs expose one step each, for inspection and testing;
+the ones that change a table write it whole and return its rows.
+
+A load's result does not depend on how attempts are split into batches, or in
+which order these arrive. An image keeps its state when a late attempt is older.
+The first match of a new vulnerability or finding decides its severity or fix
+state, and it may come with a later batch. So the staged attempts of past loads
+stay part of the warehouse, and what they added is derived again together with
+the new ones, until ``close_loads`` makes it final.
 
 Written tables go to ``out_dir`` (default: a fresh folder under the
 session's checkpoint folder); inputs are never overwritten.
@@ -20,10 +27,8 @@ from fleetscan.operators import ingest as I
 from fleetscan.plans.tables import load
 from fleetscan.session import new_run_dir
 from fleetscan.sources import schemas
-from fleetscan.sources.reports import decode_reports
-from fleetscan.sources.tables import read_parquet, write_table
-
-WAREHOUSE = schemas.WAREHOUSE_TABLES
+from fleetscan.sources.reports import ATTEMPT_KEY, decode_reports
+from fleetscan.sources.tables import new_part, publish, published_parts, read_parquet, read_parts, table_parts, write_table
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -177,41 +182,71 @@ def surrogate_keys(spark: SparkSession, warehouse_dir: str) -> DataFrame:
                      F.col("package_id").alias("id")))
 
 
-def finalize_load(base: dict[str, DataFrame], staged: DataFrame, out: str,
-                  mode: str = "errorifexists") -> DataFrame:
-    """Write rejects and the five tables derived from ``staged``; return the summary.
+#: Tables that loads add rows to. In a version, ``before_loads/<table>`` names a table's folders as they were before.
+GROWING = ("vulnerabilities", "packages", "image_vulnerabilities", "scan_metadata")
+BEFORE = "before_loads/"
+LOADS = "staged_attempts"
+
+
+def write_load(images: DataFrame, before: dict[str, DataFrame], staged: DataFrame, batch: DataFrame,
+               out: str) -> tuple[dict[str, str], DataFrame]:
+    """Write what loading changes; return each table's new folder, and the batch's summary.
 
-    ``base`` holds the warehouse tables as they were before the load. The
-    result depends only on ``base`` and the set of staged attempts, so a load
-    split over several batches ends with the same tables as one load.
+    ``staged`` holds all attempts since the tables in ``before``, repeats between
+    batches included, and ``batch`` the distinct new ones. These change the states of
+    ``images``. For images and rejects the new folder holds the whole table, for the
+    others the rows added to ``before``.
     """
-    write_table(I.rejects(staged), f"{out}/rejects", schemas.REJECTS, mode)
-    deciding = write_table(I.deciding_attempts(staged), f"{out}/deciding", mode=mode)
-    write_table(I.apply_status(base["images"], deciding), f"{out}/images", schemas.IMAGES, mode)
-    matches = write_table(I.loaded_matches(staged), f"{out}/loaded_matches", mode=mode)
-    v = write_table(I.merge_vulnerabilities(base["vulnerabilities"], matches),
-                    f"{out}/vulnerabilities", schemas.VULNERABILITIES, mode)
-    p = write_table(I.merge_packages(base["packages"], matches), f"{out}/packages",
-                    schemas.PACKAGES, mode)
-    write_table(I.merge_findings(base["image_vulnerabilities"], matches, v, p),
-                f"{out}/image_vulnerabilities", schemas.FINDINGS, mode)
-    write_table(I.append_scan_metadata(base["scan_metadata"], staged), f"{out}/scan_metadata",
-                schemas.SCAN_METADATA, mode)
-    return I.ingest_summary(staged, deciding, base["images"])
+    new = {name: new_part(out, name) for name in ("images", "rejects", *GROWING)}
+    work = new_part(out, "load")
+    deciding = write_table(I.newer_than_stored(I.deciding_attempts(batch), images), f"{work}/deciding")
+    write_table(I.apply_status(images, deciding, before["images"]), new["images"], schemas.IMAGES)
+
+    attempts = write_table(staged.drop("matches").dropDuplicates(list(ATTEMPT_KEY)), f"{work}/attempts")
+    write_table(I.rejects(attempts), new["rejects"], schemas.REJECTS)
+    write_table(I.new_scan_metadata(before["scan_metadata"], attempts), new["scan_metadata"], schemas.SCAN_METADATA)
+
+    matches = write_table(I.loaded_matches(staged), f"{work}/matches")
+    vulns, packages = before["vulnerabilities"], before["packages"]
+    vulns = vulns.unionByName(write_table(I.new_vulnerabilities(vulns, matches), new["vulnerabilities"], schemas.VULNERABILITIES))
+    packages = packages.unionByName(write_table(I.new_packages(packages, matches), new["packages"], schemas.PACKAGES))
+    write_table(I.new_findings(before["image_vulnerabilities"], matches, vulns, packages),
+                new["image_vulnerabilities"], schemas.FINDINGS)
+    return new, I.ingest_summary(batch, deciding, images)
 
 
 def report_ingest(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None,
                   attempts_path: str | None = None) -> DataFrame:
-    """Load a batch of scan attempts into new versions of the warehouse tables.
+    """Load a batch of scan attempts and publish the changed warehouse in ``out_dir``.
 
     Returns one row per distinct image name in the batch: image id, distinct
     attempts, rejected attempts, loaded reports and the status after the load.
+    ``out_dir`` may be ``warehouse_dir`` itself.
     """
-    base = dict(zip(WAREHOUSE, load(spark, warehouse_dir, *WAREHOUSE)))
+    out, parts = _out(spark, out_dir, "report-ingest"), table_parts(spark, warehouse_dir)
+    before_parts = {name: parts.get(BEFORE + name, parts[name]) for name in ("images", *GROWING)}
+    before = {name: read_parts(spark, paths, name) for name, paths in before_parts.items()}
+    images = read_parts(spark, parts["images"], "images")
     if attempts_path:
         attempts = read_parquet(spark, attempts_path, schemas.ATTEMPTS)
     else:
-        (attempts,) = load(spark, warehouse_dir, "attempts")
-    out = _out(spark, out_dir, "report-ingest")
-    staged = write_table(I.stage_attempts(attempts, base["images"]), f"{out}/staged_attempts")
-    return finalize_load(base, staged, out)
+        attempts = read_parts(spark, parts["attempts"], "attempts")
+
+    loads = [*parts.get(LOADS, []), new_part(out, LOADS)]
+    batch = write_table(I.stage_attempts(attempts, images), loads[-1])
+    new, summary = write_load(images, before, spark.read.schema(batch.schema).parquet(*loads), batch, out)
+    publish(spark, out, parts | {LOADS: loads, "images": [new["images"]], "rejects": [new["rejects"]]}
+            | {BEFORE + name: paths for name, paths in before_parts.items()}
+            | {name: [*before_parts[name], new[name]] for name in GROWING})
+    return summary
+
+
+def close_loads(spark: SparkSession, warehouse_dir: str) -> None:
+    """Make what was loaded so far final, so that later loads no longer read it again.
+
+    After this, an attempt that arrives late adds its findings, but changes no
+    severity or fix state that came with a newer one.
+    """
+    parts = published_parts(spark, warehouse_dir)
+    publish(spark, warehouse_dir, {name: paths for name, paths in parts.items()
+                                   if name != LOADS and not name.startswith(BEFORE)})

@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscan.sources.tables import read_table, table_path
+from fleetscan.sources.tables import read_tables
 
 
 def load(spark: SparkSession, warehouse_dir: str, *names: str) -> list[DataFrame]:
     """Read the named stored tables with their declared schemas."""
-    return [read_table(spark, warehouse_dir, n) for n in names]
-
-
-def path_of(warehouse_dir: str, name: str) -> str:
-    return table_path(warehouse_dir, name)
+    return read_tables(spark, warehouse_dir, *names)

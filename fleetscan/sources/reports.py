@@ -1,10 +1,11 @@
 """Decoding scanner JSON reports.
 
-A report is parsed once, into Spark's VARIANT type, and reduced on the map
-side to the few fields a load reads. VARIANT keeps the difference between a
-missing key and an explicit JSON ``null`` (``from_json`` cannot), which the
-validation rules need, and it allows type checks on leaves, so a number where
-a string is expected reads as NULL instead of being stringified.
+A report is reduced on the map side to the few fields a load reads. Its source and
+each of its matches are read as a value of Spark's VARIANT type, which keeps the
+difference between a missing key and an explicit JSON ``null``, as the validation
+rules need, and allows type checks on leaves, so a number where a string is
+expected reads as NULL instead of being stringified. The size limit of VARIANT
+thus holds for one match, not for the whole report.
 
 Only the compact result (flags, sizes and one small struct per match) travels
 through later shuffles; the raw text, often tens of kilobytes, never does.
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _WS = "[ \\t\\n\\r]*"
 # A valid JSON text whose value is falsy: null, false, numeric zero, "", {} or [].
@@ -25,14 +25,6 @@ _OBJECT_START = f"^{_WS}\\{{"
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-MATCH_TYPE = T.StructType([
-    T.StructField("vulnerability_name", T.StringType()),
-    T.StructField("severity", T.StringType()),
-    T.StructField("package_name", T.StringType()),
-    T.StructField("package_version", T.StringType()),
-    T.StructField("fix_state", T.StringType()),
-])
-
 # Columns that identify one attempt row exactly; the report enters by digest
 # so that de-duplication shuffles 32 bytes instead of the whole text.
 ATTEMPT_KEY = ("image_name", "attempted_at", "pull_exit_code", "pull_stderr",
@@ -92,27 +84,25 @@ def decode_reports(attempts: DataFrame) -> DataFrame:
     * ``image_size``  -- ``source.target.imageSize`` when it is an integer.
     * ``shape_ok``    -- for objects: every object the loader reads is an object
       where present (``matches`` a list); NULL when not an object.
-    * ``matches``     -- one struct per match (see ``MATCH_TYPE``) when ``matches``
-      is a list; fields that are missing, null or not strings are NULL.
+    * ``matches``     -- one struct of five strings per match when ``matches`` is a
+      list; fields that are missing, null or not strings are NULL.
     * ``report_digest`` -- SHA-256 of the text, the report's part of the attempt key.
     """
     # Of a repeated key, the last value counts, as in most JSON readers.
     attempts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parsed value is its own column so that it is computed once per row
     # and not inlined into each expression that reads it.
-    parsed = attempts.withColumn("_v", F.try_parse_json("report_json"))
+    parsed = attempts.withColumn("_r", F.from_json("report_json", "source variant, matches array<variant>"))
     text = F.col("report_json")
-    v = F.col("_v")
+    source, matches = F.col("_r.source"), F.col("_r.matches")
     # Parsers stop after the first value. Between two marks that the text can't
     # hold, anything that follows it moves or hides the second mark.
     mark = F.sha2(text, 256)
     framed = F.concat(F.lit('["'), mark, F.lit('",'), text, F.lit(',"'), mark, F.lit('"]'))
-    valid = F.coalesce(v.isNotNull() & (F.json_array_length(framed) == 3)
-                       & (F.get_json_object(framed, "$[2]") == mark), F.lit(False))
-    matches_v = _vget(v, "$.matches")
-    matches_arr = F.try_variant_get(v, "$.matches", "array<variant>")
-    source = _vget(v, "$.source")
-    size_leaf = _vget(v, "$.source.target.imageSize")
+    valid = F.coalesce((F.json_array_length(framed) == 3) & (F.get_json_object(framed, "$[2]") == mark), F.lit(False))
+    # Null and missing matches read alike, so the keys are listed where there is no list.
+    has_matches = matches.isNotNull() | F.coalesce(F.array_contains(F.json_object_keys(text), "matches"), F.lit(False))
+    size_leaf = _vget(source, "$.target.imageSize")
 
     staged = parsed.select(
         *[c for c in attempts.columns if c != "report_json"],
@@ -121,22 +111,21 @@ def decode_reports(attempts: DataFrame) -> DataFrame:
         valid.alias("valid"),
         F.when(valid, text.rlike(_EMPTY_VALUE)).alias("empty"),
         F.when(valid, text.rlike(_OBJECT_START)).otherwise(F.lit(False)).alias("is_object"),
-        matches_v.isNull().alias("_matches_missing"),
-        matches_arr.alias("_matches"),
+        has_matches.alias("_has_matches"),
+        matches.alias("_matches"),
         F.when(F.schema_of_variant(size_leaf).isin(*_INTEGER_KINDS),
                F.variant_get(size_leaf, "$", "bigint")).alias("image_size"),
         (_present_but_not_object(source)
-         | (_is_object(source) & _present_but_not_object(_vget(v, "$.source.target")))
-         | (matches_v.isNotNull() & matches_arr.isNull())).alias("_top_bad"),
+         | (_is_object(source) & _present_but_not_object(_vget(source, "$.target")))).alias("_bad_source"),
     )
     obj = F.col("is_object")
     arr = F.col("_matches")
     return staged.select(
         *[c for c in staged.columns if not c.startswith("_") and c != "image_size"],
         F.when(obj, F.col("image_size")).alias("image_size"),
-        F.when(obj & F.col("_matches_missing"), F.lit(0))
+        F.when(obj & ~F.col("_has_matches"), F.lit(0))
          .when(obj & arr.isNotNull(), F.size(arr)).cast("int").alias("match_count"),
-        F.when(obj, ~(F.col("_top_bad")
+        F.when(obj, ~(F.col("_bad_source") | (F.col("_has_matches") & arr.isNull())
                       | F.coalesce(F.exists(arr, _bad_match), F.lit(False)))).alias("shape_ok"),
         F.when(obj, F.transform(arr, _match_struct)).alias("matches"),
     )

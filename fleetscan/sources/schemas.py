@@ -60,10 +60,7 @@ TABLES: dict[str, T.StructType] = {
     "image_vulnerabilities": FINDINGS,
     "scan_metadata": SCAN_METADATA,
     "attempts": ATTEMPTS,
+    "rejects": REJECTS,
     "scan_history": SCAN_HISTORY,
     "scan_findings": SCAN_FINDINGS,
 }
-
-# The five tables a report load changes.
-WAREHOUSE_TABLES = ("images", "vulnerabilities", "packages",
-                    "image_vulnerabilities", "scan_metadata")

@@ -2,11 +2,10 @@
 
 A streaming plan: decode each arriving attempt, drop exact repeats
 (streaming de-duplication keyed by the attempt identity, kept in the state
-store), and count per (outcome, image) in update mode. Each micro-batch's
-updated keys replace their rows in a per-batch copy of the (outcome, image)
-table; per-outcome figures are one aggregate over that table. State is
-sharded by key across the cluster, and the checkpoint lets a stopped query
-resume.
+store), and count per (outcome, image) in update mode. Each micro-batch writes
+the pairs whose counts it changed to a folder of its own; per-outcome figures are
+one aggregate over each pair's latest counts. State is sharded by key across the
+cluster, and the checkpoint lets a stopped query resume.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from fleetscan.operators.ingest import outcome
 from fleetscan.session import new_run_dir
 from fleetscan.sources import schemas
 from fleetscan.sources.reports import ATTEMPT_KEY, decode_reports
-from fleetscan.sources.tables import write_table
-from fleetscan.streaming.ingest_stream import batch_dir, last_committed
 
 _KEY = ["outcome", "image_name"]
+_COUNTS = "outcome string, image_name string, attempts long, first_attempt timestamp_ntz, last_attempt timestamp_ntz"
 
 
 def outcome_counts(attempts: DataFrame) -> DataFrame:
@@ -41,28 +39,20 @@ def per_outcome(per_image: DataFrame) -> DataFrame:
         F.max("last_attempt").alias("last_attempt"))
 
 
-def _merge_batch(out_dir: str):
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        prev = last_committed(spark, out_dir, before=batch_id)
-        table = updates
-        if prev is not None:
-            earlier = spark.read.parquet(f"{batch_dir(out_dir, prev)}/per_image")
-            table = earlier.join(updates.select(*_KEY), _KEY, "left_anti").unionByName(updates)
-        write_table(table, f"{batch_dir(out_dir, batch_id)}/per_image", mode="overwrite")
-        marker = spark.createDataFrame([(batch_id,)], "batch_id long")
-        marker.write.mode("overwrite").parquet(f"{out_dir}/commits/batch={batch_id:010d}")
-    return merge
-
-
 def run_outcome_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
+    """Count the attempts of every file available, writing the changed (outcome, image) pairs of each batch."""
+    def write_changes(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    # Without any attempts there is still a table.
+    spark.createDataFrame([], _COUNTS).write.mode("ignore").parquet(f"{out_dir}/batch=-1")
     reader = spark.readStream.schema(schemas.ATTEMPTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (outcome_counts(reader.parquet(source)).writeStream
              .outputMode("update")
-             .foreachBatch(_merge_batch(out_dir))
+             .foreachBatch(write_changes)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -70,18 +60,16 @@ def run_outcome_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 
 def current_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    last = last_committed(spark, out_dir)
-    if last is None:
-        empty = spark.createDataFrame([], "outcome string, image_name string, attempts bigint, "
-                                          "first_attempt timestamp_ntz, last_attempt timestamp_ntz")
-        return per_outcome(empty)
-    return per_outcome(spark.read.parquet(f"{batch_dir(out_dir, last)}/per_image"))
+    """Per outcome: attempts, images, first and last attempt, from each pair's latest counts."""
+    written = spark.read.schema(f"{_COUNTS}, batch long").parquet(out_dir)
+    latest = written.groupBy(*_KEY).agg(F.max_by(F.struct("attempts", "first_attempt", "last_attempt"), "batch").alias("c"))
+    return per_outcome(latest.select(*_KEY, "c.*"))
 
 
 def attempt_outcome_stream(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None,
                            source: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the folder's attempt files and return the per-outcome counts."""
     out = out_dir.rstrip("/") if out_dir else new_run_dir(spark, "attempt-outcomes")
-    run_outcome_stream(spark, source or f"{warehouse_dir}/attempts*.parquet", out,
-                       checkpoint or f"{out}/_checkpoint")
-    return current_outcomes(spark, out)
+    run_outcome_stream(spark, source or f"{warehouse_dir}/attempts*.parquet", f"{out}/counts",
+                       checkpoint or f"{out}/checkpoint")
+    return current_outcomes(spark, f"{out}/counts")

@@ -12,6 +12,7 @@ from fleetscan.operators import backlog, catalog
 from fleetscan.operators.ordering import positions
 from fleetscan.plans import catalog as P
 from fleetscan.sources import schemas
+from fleetscan.sources.tables import read_tables
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -90,7 +91,7 @@ def test_drain_order_prefix_matches_claim(spark, sf001):
     drain = (P.backlog_drain_order(spark, sf001).where(F.col("claim_rank") <= 25)
              .orderBy("claim_rank").collect())
     assert [r["image_name"] for r in claimed] == [r["image_name"] for r in drain]
-    written = spark.read.parquet(f"{out}/images")
+    (written,) = read_tables(spark, out, "images")
     assert written.where(F.col("download_status") == "in_progress").count() == \
         spark.read.parquet(f"{sf001}/images.parquet").where(
             F.col("download_status") == "in_progress").count() + 25

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from fleetscan.operators import ingest as I
 from fleetscan.operators import reports
 from fleetscan.sources import schemas
@@ -128,3 +130,18 @@ def test_only_one_whole_json_value_is_valid(spark):
     rows = [(str(i), T0, 0, None, 0, t) for i, t in enumerate(texts)]
     found = decode_reports(spark.createDataFrame(rows, schemas.ATTEMPTS)).collect()
     assert {list(texts)[int(r["image_name"])]: r["valid"] for r in found} == texts
+
+
+def test_report_beyond_the_size_of_one_variant(spark):
+    match = F.format_string(
+        '{"vulnerability": {"id": "CVE-%d", "severity": "High"}, "artifact": {"name": "p", "version": "1"}, "other": "%s"}',
+        "id", F.lit("x" * 10_000))
+    matches = F.concat_ws(",", F.collect_list(match))
+    report = F.concat(F.lit('{"matches": ['), matches, F.lit('], "source": {"target": {"imageSize": 7}}}'))
+    attempts = spark.range(14_000).agg(report.alias("report_json")).select(
+        F.lit("a").alias("image_name"), F.lit(T0).cast("timestamp_ntz").alias("attempted_at"), F.lit(0).alias("pull_exit_code"),
+        F.lit(None).cast("string").alias("pull_stderr"), F.lit(0).alias("scan_exit_code"), "report_json")
+    assert attempts.select(F.length("report_json")).first()[0] > 140_000_000
+    row = decode_reports(attempts).select("valid", "match_count", "shape_ok", "image_size", F.col("matches")[13_999]).first()
+    assert row[:4] == (True, 14_000, True, 7)
+    assert row[4]["vulnerability_name"] == "CVE-13999"

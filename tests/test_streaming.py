@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetscan.plans import ingest as J
+from fleetscan.sources.tables import read_tables
 from fleetscan.streaming import ingest_stream, outcome_stream
 from tests.compare import rows_of
 
-TABLES = ("images", "vulnerabilities", "packages", "image_vulnerabilities", "scan_metadata",
-          "rejects")
+TABLES = ("images", "vulnerabilities", "packages", "image_vulnerabilities", "scan_metadata", "rejects")
 
 
 def _land(warehouse: str, landing: str, parts: int) -> list[str]:
@@ -32,37 +32,55 @@ def _land(warehouse: str, landing: str, parts: int) -> list[str]:
     return paths
 
 
-def _table(spark, folder, name):
-    return rows_of(spark.read.parquet(f"{folder}/{name}").toPandas())
+def _tables(spark, folder):
+    return [rows_of(t.toPandas()) for t in read_tables(spark, folder, *TABLES)]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_equals_batch_with_restart(spark, request, folder):
     wh = request.getfixturevalue(folder)
     scratch = tempfile.mkdtemp(prefix="stream-")
-    landing = f"{scratch}/landing"
+    landing, arrived = f"{scratch}/landing", f"{scratch}/arrived"
     os.makedirs(landing)
+    os.makedirs(arrived)
     files = _land(wh, landing, 3)
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    run = {"out_dir": f"{scratch}/out", "source": arrived, "checkpoint": f"{scratch}/ckpt", "max_files_per_trigger": 1}
 
     # First run sees two files only, then stops; the rest arrive before the restart.
-    first = f"{scratch}/first"
-    os.makedirs(first)
-    for p in files[:2]:
-        os.symlink(p, f"{first}/{os.path.basename(p)}")
-    ingest_stream.run_ingest_stream(spark, wh, first, out, ckpt, max_files_per_trigger=1)
-    for p in files[2:]:
-        os.symlink(p, f"{first}/{os.path.basename(p)}")
-    last = ingest_stream.run_ingest_stream(spark, wh, first, out, ckpt, max_files_per_trigger=1)
-    assert last is not None and last >= 3
-
-    batch_out = f"{scratch}/batch"
-    want_summary = rows_of(J.report_ingest(spark, wh, out_dir=batch_out).toPandas())
-    got_summary = rows_of(ingest_stream.stream_summary(spark, wh, out).toPandas())
-    assert got_summary == want_summary
-    here = ingest_stream.batch_dir(out, last)
-    for name in TABLES:
-        assert _table(spark, here, name) == _table(spark, batch_out, name), name
+    for part in (files[:2], files[2:]):
+        for p in part:
+            os.symlink(p, f"{arrived}/{os.path.basename(p)}")
+        summary = rows_of(ingest_stream.report_ingest_stream(spark, wh, **run).toPandas())
+
+    batch = rows_of(J.report_ingest(spark, wh, out_dir=f"{scratch}/batch").toPandas())
+    assert summary == batch
+    wanted = _tables(spark, f"{scratch}/batch")
+    for name, got, want in zip(TABLES, _tables(spark, f"{scratch}/out"), wanted):
+        assert got == want, name
+
+    # A run without new files changes nothing.
+    assert rows_of(ingest_stream.report_ingest_stream(spark, wh, **run).toPandas()) == batch
+    assert _tables(spark, f"{scratch}/out") == wanted
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_batches_loaded_one_by_one_equal_one_load(spark, request, folder):
+    wh, scratch = request.getfixturevalue(folder), tempfile.mkdtemp(prefix="split-")
+    attempts = pq.read_table(f"{wh}/attempts.parquet").sort_by([("attempted_at", "descending")])
+    # The newest attempts come first, and some come twice.
+    half = attempts.num_rows // 2
+    for i, part in enumerate((attempts.slice(0, half), attempts.slice(half - 5))):
+        pq.write_table(part, f"{scratch}/part-{i}.parquet")
+        J.report_ingest(spark, wh if i == 0 else f"{scratch}/split", f"{scratch}/split", f"{scratch}/part-{i}.parquet")
+    J.report_ingest(spark, wh, f"{scratch}/whole")
+    wanted = _tables(spark, f"{scratch}/whole")
+    for name, got, want in zip(TABLES, _tables(spark, f"{scratch}/split"), wanted):
+        assert got == want, name
+
+    # Loading again changes nothing, also when the earlier loads are final.
+    J.close_loads(spark, f"{scratch}/split")
+    J.report_ingest(spark, f"{scratch}/split", f"{scratch}/split", f"{scratch}/part-1.parquet")
+    assert _tables(spark, f"{scratch}/split")[:5] == wanted[:5]
 
 
 def test_outcome_stream_counts(spark, sf001):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetscan.operators import backlog, catalog
 from fleetscan.sources import schemas
-from fleetscan.sources.tables import SchemaMismatchError, read_parquet
+from fleetscan.plans import catalog as plans
+from fleetscan.sources.tables import SchemaMismatchError, new_part, publish, read_parquet, read_tables, replace_table, table_parts
 
 FAR = [datetime.datetime(1, 1, 1), None, datetime.datetime(9999, 12, 31, 23, 59, 59, 999999)]
 LARGE = [2**53 + 1, None, 2**53 + 3]
@@ -46,3 +47,29 @@ def test_one_drifted_file_is_refused(spark, tmp_path, drifted):
         frame.coalesce(1).write.mode("append").parquet(f"{tmp_path}/packages.parquet")
     with pytest.raises(SchemaMismatchError):
         read_parquet(spark, f"{tmp_path}/packages.parquet", schemas.PACKAGES)
+
+
+def test_unfinished_write_is_not_read(spark, sf0001, tmp_path):
+    out = f"{tmp_path}/warehouse"
+    stored = plans.warehouse_write(spark, sf0001, out).count()
+    (packages,) = read_tables(spark, out, "packages")
+    assert packages.count() == read_tables(spark, sf0001, "packages")[0].count()
+    # Two writes that stop before they publish: one with rows, one while it writes the list of tables.
+    read_tables(spark, out, "images")[0].limit(3).write.parquet(new_part(out, "images"))
+    unfinished = tmp_path / "warehouse" / "versions" / "version=9000000000000000000" / "_temporary" / "0"
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.json").write_text('{"tables": {"images": ["nowhere"]}}')
+    assert plans.warehouse_scan(spark, out).count() == stored
+    assert plans.backlog_filter(spark, out).count() == plans.backlog_filter(spark, sf0001).count()
+
+
+def test_versions_replace_and_extend_tables(spark, tmp_path):
+    out = str(tmp_path)
+    packages = spark.createDataFrame([(1, "a", "1"), (2, "b", None)], schemas.PACKAGES)
+    assert replace_table(packages, out, out, "packages").count() == 2
+    part = new_part(out, "packages")
+    packages.limit(1).write.parquet(part)
+    parts = table_parts(spark, out)
+    publish(spark, out, parts | {"packages": [*parts["packages"], part]})
+    assert read_tables(spark, out, "packages")[0].count() == 3
+    assert replace_table(packages.limit(1), out, out, "packages").count() == 1
