@@ -92,15 +92,12 @@ def catalog_migration(latest: DataFrame, images: DataFrame) -> DataFrame:
     return old.unionByName(new.select(*old.columns))
 
 
-def catalog_page(catalog: DataFrame, offset: int = 0, limit: int = 100_000) -> DataFrame:
-    """Rows ``offset + 1 .. offset + limit`` of the export in name order.
+def catalog_positions(catalog: DataFrame) -> DataFrame:
+    """Rows of the export that have a name, numbered from 1 in name order.
 
-    Positions come from a distributed ordering, so any page -- however deep --
-    costs one sort of the export, never a single-task window or an offset scan
-    through the driver.
+    Positions come from a distributed ordering, never a single-task window.
     """
     order = [F.col("image_name").asc()] + [F.col(c).asc_nulls_first() for c in WINNER_ORDER]
-    numbered = positions(catalog.where(F.col("image_name").isNotNull()), order)
-    return (numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
+    return (positions(catalog.where(F.col("image_name").isNotNull()), order)
             .select("position", "image_name", "publisher", "created_at", "updated_at",
                     "short_description", "pull_count"))

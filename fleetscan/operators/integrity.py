@@ -1,7 +1,9 @@
 """Key and referential rules of the warehouse, counted as violations.
 
-Parquet enforces no keys, so a load that went wrong shows up here. Each rule
-is one aggregate or anti join; the ten one-row results are unioned.
+Parquet enforces no keys, so a load that went wrong shows up here. The findings
+are counted once per (image, vulnerability, package); both their repeats and the
+few distinct ids to look up come from these counts. The one-row results of the
+rules are unioned.
 """
 
 from __future__ import annotations
@@ -29,6 +31,25 @@ def _orphans(child: DataFrame, parent: DataFrame, key: str, rule: str) -> DataFr
         .select(F.lit(rule).alias("rule"), "violations")
 
 
+def _finding_rules(findings: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Repeated findings, and findings whose id is missing from its parent table, by rule."""
+    counted = findings.groupBy(*parents).agg(F.count(F.lit(1)).alias("_n"))
+    whole = reduce(Column.__and__, [F.col(key).isNotNull() for key in parents])
+    # A condition in place of a filter keeps the counts equal to those below, so Spark runs them once.
+    repeats = counted.agg(F.coalesce(F.sum(F.when(whole, F.col("_n") - 1)), F.lit(0)).alias("violations")).select(
+        F.lit("duplicate_finding").alias("rule"), "violations")
+
+    rules = {key: f"finding_unknown_{key.removesuffix('_id')}" for key in parents}
+    ids = F.explode(F.array(*[F.struct(F.lit(rules[key]).alias("rule"), F.col(key).alias("id")) for key in parents]))
+    referred = counted.select(ids.alias("_i"), "_n").groupBy("_i.rule", "_i.id").agg(F.sum("_n").alias("_n"))
+    stored = reduce(DataFrame.unionByName, [parent.select(F.lit(rules[key]).alias("rule"), F.col(key).alias("id"))
+                                            for key, parent in parents.items()])
+    missing = referred.join(stored, ["rule", "id"], "left_anti").groupBy("rule").agg(F.sum("_n").alias("_n"))
+    spine = findings.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, rules.values()))).alias("rule"))
+    return repeats.unionByName(spine.join(missing, "rule", "left").select(
+        "rule", F.coalesce("_n", F.lit(0)).alias("violations")))
+
+
 def warehouse_integrity(images: DataFrame, vulns: DataFrame, packages: DataFrame,
                         findings: DataFrame, scan_metadata: DataFrame) -> DataFrame:
     checks = [
@@ -36,10 +57,7 @@ def warehouse_integrity(images: DataFrame, vulns: DataFrame, packages: DataFrame
         _duplicates(images, ["image_name"], "duplicate_image_name"),
         _duplicates(vulns, ["vulnerability_name"], "duplicate_vulnerability_name"),
         _duplicates(packages, ["name", "version"], "duplicate_package"),
-        _duplicates(findings, ["image_id", "vulnerability_id", "package_id"], "duplicate_finding"),
-        _orphans(findings, images, "image_id", "finding_unknown_image"),
-        _orphans(findings, vulns, "vulnerability_id", "finding_unknown_vulnerability"),
-        _orphans(findings, packages, "package_id", "finding_unknown_package"),
+        _finding_rules(findings, {"image_id": images, "vulnerability_id": vulns, "package_id": packages}),
         _orphans(scan_metadata, images, "image_id", "summary_unknown_image"),
         images.agg(F.count_if(F.col("is_scanned") & F.col("last_scanned").isNull())
                    .cast("bigint").alias("violations"))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fleetscan.operators.ordering import positions
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
+# Grid points whose kernels are summed in one pass over a value; more make the generated code slow.
+_BLOCK = 25
 
 
 def iqr_bounds(values: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
@@ -87,11 +89,12 @@ def gaussian_kde(values: DataFrame, group_cols: list[str], value_col: str,
     """Gaussian KDE with Scott's bandwidth on ``points`` even grid points per group.
 
     ``h = stddev_samp * n^(-1/5)``; groups with n < 2 or zero spread give no
-    rows. Every value contributes to every grid point: the grid is exploded per
-    value and summed per (group, point) with map-side combining, so the work
-    is spread over all tasks and only ``points`` rows per group are shuffled.
+    rows. Equal values are counted first. Each task then adds up the kernels of its
+    values at a block of grid points at once, so it passes on few rows per group.
     Output: group columns, ``grid_index``, ``g`` (grid value), ``density``, ``n``.
     """
+    counted = (values.where(F.col(value_col).isNotNull()).groupBy(*group_cols, F.col(value_col).cast("double").alias("_x"))
+               .agg(F.count(F.lit(1)).alias("_times")))
     v = F.col(value_col).cast("double")
     stats = (values.where(F.col(value_col).isNotNull()).groupBy(*group_cols)
              .agg(F.count(v).alias("n"), F.stddev_samp(v).alias("_s"),
@@ -99,16 +102,18 @@ def gaussian_kde(values: DataFrame, group_cols: list[str], value_col: str,
              .where((F.col("_a") < F.col("_b")) & (F.col("_s") > 0))
              .withColumn("_h", F.col("_s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
              .withColumn("_step", (F.col("_b") - F.col("_a")) / (points - 1)))
-    grid_index = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
-    terms = (values.where(F.col(value_col).isNotNull())
-             .select(*group_cols, v.alias("_x"))
-             .join(F.broadcast(stats.select(*group_cols, "_a", "_h", "_step")), group_cols)
-             .select(*group_cols, "_x", "_a", "_h", "_step", grid_index))
-    g = F.col("_a") + F.col("grid_index") * F.col("_step")
-    z = (g - F.col("_x")) / F.col("_h")
-    sums = terms.groupBy(*group_cols, "grid_index").agg(F.sum(F.exp(z * z * -0.5)).alias("_k"))
+    # Distance from the block's first grid point and between grid points, in bandwidths.
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(points - 1), F.lit(_BLOCK))).alias("_from")
+    scaled = counted.join(F.broadcast(stats.select(*group_cols, "_a", "_h", "_step")), group_cols).select(
+        *group_cols, "_x", "_times", "_a", "_h", "_step", blocks).select(
+        *group_cols, "_from", "_times", ((F.col("_a") + F.col("_from") * F.col("_step") - F.col("_x")) / F.col("_h")).alias("_z"),
+        (F.col("_step") / F.col("_h")).alias("_d"))
+    z = [F.col("_z") + F.col("_d") * i for i in range(_BLOCK)]
+    sums = scaled.groupBy(*group_cols, "_from").agg(F.array(*[F.sum(F.col("_times") * F.exp(x * x * -0.5)) for x in z]).alias("_k"))
+    sums = sums.select(*group_cols, "_from", F.posexplode("_k").alias("_i", "_k")).select(
+        *group_cols, (F.col("_from") + F.col("_i")).alias("grid_index"), "_k").where(F.col("grid_index") < points)
     return (sums.join(F.broadcast(stats), group_cols)
-            .select(*group_cols, F.col("grid_index").cast("int"),
+            .select(*group_cols, "grid_index",
                     (F.col("_a") + F.col("grid_index") * F.col("_step")).alias("g"),
                     (F.col("_k") / (F.col("n") * F.col("_h") * _SQRT_2PI)).alias("density"),
                     "n"))

@@ -14,7 +14,7 @@ from fleetscan.operators import backlog, catalog
 from fleetscan.plans.tables import load
 from fleetscan.session import new_run_dir
 from fleetscan.sources import schemas
-from fleetscan.sources.tables import new_part, read_parquet, replace_table, write_table
+from fleetscan.sources.tables import new_part, published_parts, read_parquet, replace_table, write_table
 
 
 def catalog_scan(spark: SparkSession, warehouse_dir: str, catalog_path: str | None = None) -> DataFrame:
@@ -56,10 +56,28 @@ def catalog_migration(spark: SparkSession, warehouse_dir: str, out_dir: str | No
     return replace_table(catalog.catalog_migration(latest, images), warehouse_dir, out, "images")
 
 
-def catalog_page(spark: SparkSession, warehouse_dir: str, offset: int = 0,
-                 limit: int = 100_000) -> DataFrame:
-    """One page of the catalog export in name order, with positions."""
-    return catalog.catalog_page(catalog_scan(spark, warehouse_dir), offset, limit)
+def number_catalog(spark: SparkSession, warehouse_dir: str, out_dir: str) -> None:
+    """Store the catalog export in name order, with positions, in the warehouse ``out_dir``.
+
+    Number it again after the export changes.
+    """
+    replace_table(catalog.catalog_positions(catalog_scan(spark, warehouse_dir)), warehouse_dir, out_dir, "catalog_pages")
+
+
+def catalog_page(spark: SparkSession, warehouse_dir: str, offset: int = 0, limit: int = 100_000,
+                 out_dir: str | None = None) -> DataFrame:
+    """Rows ``offset + 1 .. offset + limit`` of the catalog export in name order, with positions.
+
+    If the export has not been numbered in ``warehouse_dir``, this is done first, in
+    ``out_dir`` (default: a fresh folder). Pages of a numbered export are read
+    directly: only files that hold the wanted positions are opened.
+    """
+    if "catalog_pages" not in published_parts(spark, warehouse_dir):
+        numbered_dir = out_dir or new_run_dir(spark, "catalog-pages")
+        number_catalog(spark, warehouse_dir, numbered_dir)
+        warehouse_dir = numbered_dir
+    (pages,) = load(spark, warehouse_dir, "catalog_pages")
+    return pages.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
 
 
 def backlog_filter(spark: SparkSession, warehouse_dir: str) -> DataFrame:

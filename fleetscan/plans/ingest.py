@@ -188,24 +188,25 @@ BEFORE = "before_loads/"
 LOADS = "staged_attempts"
 
 
-def write_load(images: DataFrame, before: dict[str, DataFrame], staged: DataFrame, batch: DataFrame,
+def write_load(images: DataFrame, before: dict[str, DataFrame], staged: DataFrame, batch: DataFrame | None,
                out: str) -> tuple[dict[str, str], DataFrame]:
     """Write what loading changes; return each table's new folder, and the batch's summary.
 
     ``staged`` holds all attempts since the tables in ``before``, repeats between
-    batches included, and ``batch`` the distinct new ones. These change the states of
-    ``images``. For images and rejects the new folder holds the whole table, for the
-    others the rows added to ``before``.
+    batches included, and ``batch`` the distinct new ones (None: all are new). These
+    change the states of ``images``. For images and rejects the new folder holds the
+    whole table, for the others the rows added to ``before``.
     """
     new = {name: new_part(out, name) for name in ("images", "rejects", *GROWING)}
     work = new_part(out, "load")
-    deciding = write_table(I.newer_than_stored(I.deciding_attempts(batch), images), f"{work}/deciding")
-    write_table(I.apply_status(images, deciding, before["images"]), new["images"], schemas.IMAGES)
-
     attempts = write_table(staged.drop("matches").dropDuplicates(list(ATTEMPT_KEY)), f"{work}/attempts")
     write_table(I.rejects(attempts), new["rejects"], schemas.REJECTS)
     write_table(I.new_scan_metadata(before["scan_metadata"], attempts), new["scan_metadata"], schemas.SCAN_METADATA)
 
+    batch = attempts if batch is None else batch
+    deciding = write_table(I.newer_than_stored(I.deciding_attempts(batch), images), f"{work}/deciding")
+    write_table(I.apply_status(images, deciding, before["images"]), new["images"], schemas.IMAGES)
+
     matches = write_table(I.loaded_matches(staged), f"{work}/matches")
     vulns, packages = before["vulnerabilities"], before["packages"]
     vulns = vulns.unionByName(write_table(I.new_vulnerabilities(vulns, matches), new["vulnerabilities"], schemas.VULNERABILITIES))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscan.operators.trends import vulnerability_trend
 from fleetscan.plans import reports, statistics, trends
 from fleetscan.session import new_run_dir
 from fleetscan.sources.tables import write_table
@@ -24,10 +25,7 @@ FIGURES = {
     "top_vulnerabilities_by_occurrence": reports.top_vulnerabilities_by_occurrence,
     "top_vulnerabilities_by_prevalence": reports.top_vulnerabilities_by_prevalence,
     "top_vulnerabilities_by_images": reports.top_vulnerabilities_by_images,
-    "weekly_prevalence": trends.weekly_prevalence,
-    "vulnerability_trend": trends.vulnerability_trend,
     "publisher_exposure_fit": statistics.publisher_exposure_fit,
-    "publisher_power_law": statistics.publisher_power_law,
     "fleet_summary": reports.fleet_summary,
     "severity_totals": reports.severity_totals,
     "top_publishers": reports.top_publishers,
@@ -43,10 +41,18 @@ def analytics_notebook(spark: SparkSession, warehouse_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Compute and write every figure of the fleet report; list what was written."""
     out = out_dir.rstrip("/") if out_dir else new_run_dir(spark, "analytics-report")
-    listed = []
+    done: dict[str, DataFrame] = {}
+
+    def write(name: str, figure: DataFrame) -> None:
+        done[name] = write_table(figure, f"{out}/{name}")
+
     for name, job in FIGURES.items():
-        path = f"{out}/{name}"
-        written = write_table(job(spark, warehouse_dir), path)
-        listed.append(written.agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("figure"), "rows", F.lit(path).alias("path")))
-    return reduce(DataFrame.unionByName, listed)
+        write(name, job(spark, warehouse_dir))
+    # These start from figures written before, not from the big tables.
+    top = done["top_vulnerabilities_by_images"]
+    write("weekly_prevalence", trends.prevalence_of(spark, warehouse_dir, top))
+    write("vulnerability_trend", vulnerability_trend(done["weekly_prevalence"], top))
+    write("publisher_power_law", statistics.power_law(done["publisher_exposure_fit"]))
+    return reduce(DataFrame.unionByName, [
+        figure.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("figure"), "rows", F.lit(f"{out}/{name}").alias("path"))
+        for name, figure in done.items()])

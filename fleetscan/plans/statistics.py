@@ -129,8 +129,12 @@ def pull_count_log_kde(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def publisher_power_law(spark: SparkSession, warehouse_dir: str, k: int = 50) -> DataFrame:
     """Least-squares power law of findings against images over the top publishers."""
     images, findings = load(spark, warehouse_dir, "images", "image_vulnerabilities")
-    top = reports.publisher_exposure(images, findings, k)
-    fit = stats.power_law_fit(top, "image_count", "total_vulnerabilities")
+    return power_law(reports.publisher_exposure(images, findings, k))
+
+
+def power_law(exposure: DataFrame) -> DataFrame:
+    """Least-squares power law of ``total_vulnerabilities`` against ``image_count``."""
+    fit = stats.power_law_fit(exposure, "image_count", "total_vulnerabilities")
     return fit.select(F.col("points_used").alias("publishers_used"), "slope", "intercept")
 
 

@@ -32,10 +32,15 @@ def _inputs(spark: SparkSession, warehouse_dir: str, k: int = 5):
 def _prevalence(spark: SparkSession, warehouse_dir: str, k: int = 5):
     """Weekly prevalence (at most weeks x k rows), computed once and checkpointed,
     so the outlier, grid and smoothing steps never go back to the big tables."""
-    findings, vulns, images, top = _inputs(spark, warehouse_dir, k)
-    scanned = trends.weekly_scanned_images(images)
+    _, _, _, top = _inputs(spark, warehouse_dir, k)
+    return prevalence_of(spark, warehouse_dir, top).checkpoint(), top
+
+
+def prevalence_of(spark: SparkSession, warehouse_dir: str, top: DataFrame) -> DataFrame:
+    """Weekly percentage of scanned images affected by each of the ``top`` vulnerabilities."""
+    findings, vulns, images = load(spark, warehouse_dir, "image_vulnerabilities", "vulnerabilities", "images")
     affected = trends.weekly_affected_images(findings, vulns, images, top)
-    return trends.weekly_prevalence(scanned, affected).checkpoint(), top
+    return trends.weekly_prevalence(trends.weekly_scanned_images(images), affected)
 
 
 def top_vulnerability_findings(spark: SparkSession, warehouse_dir: str) -> DataFrame:

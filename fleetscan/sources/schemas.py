@@ -19,6 +19,9 @@ CATALOG = _struct(
     ("image_name", _S), ("publisher", _S), ("created_at", _TS),
     ("updated_at", _TS), ("short_description", _S), ("pull_count", _L))
 
+# The export's rows with a name, numbered in name order.
+CATALOG_PAGES = _struct(("position", _L), *((f.name, f.dataType) for f in CATALOG.fields))
+
 IMAGES = _struct(
     ("image_id", _L), ("image_name", _S), ("publisher", _S), ("created_at", _TS),
     ("updated_at", _TS), ("short_description", _S), ("pull_count", _L),
@@ -54,6 +57,7 @@ REJECTS = _struct(("image_name", _S), ("attempted_at", _TS), ("reason", _S))
 # ``image_catalog`` and the findings fact as ``image_vulnerabilities``.
 TABLES: dict[str, T.StructType] = {
     "image_catalog": CATALOG,
+    "catalog_pages": CATALOG_PAGES,
     "images": IMAGES,
     "vulnerabilities": VULNERABILITIES,
     "packages": PACKAGES,

@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from fleetscan.plans import reports, statistics, trends
+from fleetscan.plans import catalog, notebook, reports, statistics, trends
+from tests.compare import rows_of
 
 
 def _formatted(df, capsys) -> str:
@@ -46,3 +47,29 @@ def test_fact_aggregated_before_publisher_join(spark, sf001, capsys):
     join = tree.index("Join")
     # The findings side reaches the join through its own aggregate.
     assert "HashAggregate" in tree[join:]
+
+
+def test_next_catalog_page_sorts_nothing(spark, sf0001, tmp_path, capsys):
+    first = catalog.catalog_page(spark, sf0001, 0, 100, out_dir=str(tmp_path)).toPandas()
+    page = catalog.catalog_page(spark, str(tmp_path), 100, 100)
+    text = _formatted(page, capsys)
+    assert "Sort" not in text and "Exchange" not in text
+    assert "GreaterThan(position,100), LessThanOrEqual(position,200)" in text
+    assert [*first.position, *page.toPandas().position] == list(range(1, 201))
+
+
+def test_findings_are_scanned_once_for_integrity(spark, sf0001, capsys):
+    # Equal exchanges are run once.
+    text = _formatted(reports.warehouse_integrity(spark, sf0001), capsys)
+    assert len(set(re.findall(r"Location: [^\n]*image_vulnerabilities[^\n]*\n[^\n]*", text))) == 1
+
+
+def test_notebook_writes_what_the_single_jobs_return(spark, sf0001, tmp_path):
+    listed = {r["figure"]: r for r in notebook.analytics_notebook(spark, sf0001, str(tmp_path)).collect()}
+    singles = notebook.FIGURES | {"weekly_prevalence": trends.weekly_prevalence, "vulnerability_trend": trends.vulnerability_trend,
+                                  "publisher_power_law": statistics.publisher_power_law}
+    assert set(listed) == set(singles)
+    for name, job in singles.items():
+        want = rows_of(job(spark, sf0001).toPandas())
+        assert rows_of(spark.read.parquet(listed[name]["path"]).toPandas()) == want, name
+        assert listed[name]["rows"] == len(want)

@@ -11,14 +11,22 @@ from fleetscan.operators import backlog, catalog
 from fleetscan.sources import schemas
 from fleetscan.plans import catalog as plans
 from fleetscan.sources.tables import SchemaMismatchError, new_part, publish, read_parquet, read_tables, replace_table, table_parts
+from tests.compare import assert_same
 
 FAR = [datetime.datetime(1, 1, 1), None, datetime.datetime(9999, 12, 31, 23, 59, 59, 999999)]
 LARGE = [2**53 + 1, None, 2**53 + 3]
 
 
-def test_catalog_page_returns_values_as_stored(spark):
+@pytest.mark.parametrize("job,sql", [(plans.backlog_filter, plans.BACKLOG_FILTER_SQL), (plans.warehouse_scan, plans.WAREHOUSE_SCAN_SQL),
+                                     (plans.warehouse_write, plans.WAREHOUSE_WRITE_SQL), (plans.catalog_page, plans.CATALOG_PAGE_SQL)])
+def test_jobs_equal_their_sql(spark, sf001, odd, job, sql):
+    for folder in (sf001, odd):
+        assert_same(job(spark, folder), sql, folder)
+
+
+def test_catalog_positions_keep_values_as_stored(spark):
     rows = [(f"image-{i}", "p", FAR[i], FAR[i], None, LARGE[i]) for i in range(3)]
-    page = catalog.catalog_page(spark.createDataFrame(rows, schemas.CATALOG)).orderBy("position").collect()
+    page = catalog.catalog_positions(spark.createDataFrame(rows, schemas.CATALOG)).orderBy("position").collect()
     assert [tuple(r)[1:] for r in page] == rows
     assert [r["position"] for r in page] == [1, 2, 3]
 
