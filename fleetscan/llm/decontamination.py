@@ -115,7 +115,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15)
     blocks = 1 + 2 * chars // BLOCK_CHARS
 
     def search(block: int) -> DataFrame:
-        mine = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items
+        mine = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         wanted, ready = [tuple(x) for x in mine.collect()], []
 
         def rows(batch: pa.RecordBatch) -> dict[str, object]:
@@ -128,8 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15)
 
         return arrow_map(docs, ["doc_id", "text"], "doc_id long, item_id long, edits long", rows)
 
-    leaks = reduce(DataFrame.union, map(search, range(blocks)))
-    return leaks if blocks == 1 else leaks.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    return reduce(DataFrame.union, map(search, range(blocks)))
 
 
 def find_leaks_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ GROUP_BYTES = 8_000_000
 BROADCAST_HOSTS = 100_000
 
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|select|iframe)\b.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>", re.S | re.I)
+                   r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^<>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -132,10 +132,19 @@ def _runs(pages: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return start, run_names(names, RUN)[start].view(np.int64)
 
 
+def _content(blocks: list[str]) -> int:
+    """A signed 64-bit name of a page's blocks, equal for copies."""
+    return xxhash.xxh3_64_intdigest("\n".join(blocks).encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
 def _choose(pdf: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-    """Main text of the pages of one group; ``shared`` has its runs that other groups of the host hold too."""
+    """Main text of the pages of one group; ``shared`` has its runs that other groups of the host hold too.
+
+    Copies of a page count as one page, so they don't repeat each other.
+    """
+    different = {_content(blocks): blocks for blocks in pdf["outside"]}
     pages, words, sizes = [], [], []
-    for i, blocks in enumerate(pdf["outside"]):
+    for i, blocks in enumerate(different.values()):
         for block in blocks:
             found = block.split()
             words += found
@@ -152,10 +161,11 @@ def _choose(pdf: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
     ends = np.cumsum([0, *sizes])
     # A block is boilerplate when repeated runs cover over half of it.
     unique = iter(2 * (covered[ends[1:]] - covered[ends[:-1]]) <= np.diff(ends))
+    kept = {name: [next(unique) for _ in blocks] for name, blocks in different.items()}
     texts = []
     for main, outside, aside in zip(pdf["main"], pdf["outside"], pdf["aside"]):
-        kept = [block for block, away in zip(outside, aside) if next(unique) and not away]
-        texts.append("\n\n".join(kept) if main is None else main)
+        own = [block for block, keep, away in zip(outside, kept[_content(outside)], aside) if keep and not away]
+        texts.append("\n\n".join(own) if main is None else main)
     return pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "text": texts})
 
 
@@ -164,8 +174,9 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by an empty line. A null, empty or textless
-    page has an empty text. Pages without a readable url form one host. Rows
-    keep null and repeated ids; other columns are ignored.
+    page has an empty text. Pages without a readable url form one host. Copies of
+    a page keep the same text. Rows keep null and repeated ids; other columns are
+    ignored.
     """
     checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -192,17 +203,31 @@ def main_text(pages: DataFrame) -> DataFrame:
     group = F.concat_ws(" ", part, "host").alias("group")
 
     def group_runs(batch: pa.RecordBatch) -> dict[str, object]:
-        found: dict[tuple[str, str], list[np.ndarray]] = {}
+        found: dict[tuple[str, str], dict[int, np.ndarray]] = {}
         for page, *key in zip(strings(batch.column("html")), batch.column("host").to_pylist(), batch.column("group").to_pylist()):
-            words = [w for text, place in page_blocks(page) if place != "main" for w in text.split()]
-            found.setdefault(tuple(key), []).append(_runs(np.zeros(len(words), np.int64), words)[1])
-        runs = [np.unique(np.concatenate(x)) for x in found.values()]
-        hosts, groups = ([x for key, n in zip(found, runs) for x in [key[i]] * len(n)] for i in (0, 1))
-        return {"host": pa.array(hosts, pa.string()), "group": pa.array(groups, pa.string()), "run": np.concatenate(runs)}
+            blocks = [text for text, place in page_blocks(page) if place != "main"]
+            words = [w for text in blocks for w in text.split()]
+            found.setdefault(tuple(key), {})[_content(blocks)] = np.unique(_runs(np.zeros(len(words), np.int64), words)[1])
+        out = []
+        for key, pages in found.items():
+            # Each run once, with the smallest and the largest name of the pages that hold it.
+            run = np.concatenate(list(pages.values()))
+            content = np.repeat(np.array(list(pages), np.int64), [len(x) for x in pages.values()])
+            order = np.lexsort((content, run))
+            run, content = run[order], content[order]
+            first = np.flatnonzero(np.append(True, np.diff(run) != 0)[:len(run)])
+            last = np.append(first[1:], len(run))[:len(first)] - 1
+            out.append(pa.table({"host": pa.array([key[0]] * len(first), pa.string()), "group": pa.array([key[1]] * len(first), pa.string()),
+                                 "least": content[first], "most": content[last], "run": run[first]}))
+        table = pa.concat_tables(out).combine_chunks()
+        return {name: table[name].combine_chunks() for name in table.column_names}
 
     split = known.join(side, "host").select("html", "host", group)
-    runs = arrow_map(split, ["html", "host", "group"], "host string, group string, run long", group_runs)
-    holders = runs.groupBy("host", "run").agg(F.collect_set("group").alias("groups")).filter(F.size("groups") > 1)
+    runs = arrow_map(split, ["html", "host", "group"], "host string, group string, least long, most long, run long",
+                     group_runs)
+    holders = runs.groupBy("host", "run").agg(F.collect_set("group").alias("groups"),
+                                                (F.min("least") < F.max("most")).alias("differ"))
+    holders = holders.filter(F.col("differ") & (F.size("groups") > 1))
     shared = holders.select(F.explode("groups").alias("group"), "run")
     dealt = cut.join(side, "host", "left").select("page_id", "url", "main", "outside", "aside", group)
     return dealt.groupBy("group").cogroup(shared.groupBy("group")).applyInPandas(_choose, "page_id long, url string, text string")

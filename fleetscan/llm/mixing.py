@@ -75,7 +75,7 @@ def allot(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), total_s
         "key", "source_size", "target", "whole", "extra", F.coalesce("cut.range", F.lit(RANGES)).alias("cut"),
         F.coalesce("cut.before", F.lit(0)).alias("before")).checkpoint()
 
-    joined = sized.join(plan, "key")
+    joined = sized.join(F.broadcast(plan), "key")  # one row per source
     clear = joined.filter("range != cut").withColumn("more", (F.col("range") < F.col("cut")).cast("int"))
     running = F.sum("size").over(Window.partitionBy("key").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0))
     middle = F.col("before") + running - F.col("size") / 2

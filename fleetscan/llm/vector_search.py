@@ -29,6 +29,8 @@ SHARD, QUERY_BLOCK = 16_384, 4096
 LEAF = 128
 #: Up to this size, sums of products are exact in doubles.
 EXACT = 2.0 ** 53
+#: The highest score; higher ones count as this, and likewise below zero.
+TOP_SCORE = 2 ** 63 - 1
 
 
 class KdTree:
@@ -52,28 +54,44 @@ class KdTree:
                 self.children.append(True)
             else:
                 self.children.append(False)
-        self.vectors, self.ids = vectors[order], ids[order]
+        self.whole, self.vectors, self.ids = vectors[order], vectors[order].astype(np.float64), ids[order]
         # Nodes were numbered as they were taken from the stack; find both halves of each by their spans.
         number = {span: i for i, span in enumerate(self.span)}
         self.children = [
             (number[b, b + (e - b) // 2], number[b + (e - b) // 2, e]) if inner else None
             for (b, e), inner in zip(self.span, self.children)]
 
+    def _scores(self, rows: slice, query: np.ndarray, exact: bool) -> np.ndarray:
+        found = self.vectors[rows] @ query.astype(np.float64)
+        if exact:
+            return found.astype(np.int64)
+        # Sums of 64-bit products are exact if the result fits; others are taken one by one.
+        scores = self.whole[rows] @ query
+        for i in np.flatnonzero(np.abs(found) > 2.0 ** 62):
+            score = sum(a * b for a, b in zip(self.whole[rows][i].tolist(), query.tolist()))
+            scores[i] = max(-TOP_SCORE, min(score, TOP_SCORE))
+        return scores
+
     def search(self, queries: np.ndarray, own: np.ndarray, k: int, floor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query its best (scores, ids); scores below ``floor`` may be left out."""
-        plus, minus = np.maximum(queries, 0), np.minimum(queries, 0)
-        bounds = plus @ np.array(self.high).T + minus @ np.array(self.low).T
+        plus, minus = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
+        high, low = np.array(self.high, np.float64).T, np.array(self.low, np.float64).T
+        bounds, size = plus @ high + minus @ low, plus @ np.abs(high) - minus @ np.abs(low)
+        largest = (plus - minus) @ np.maximum(np.abs(high[:, 0]), np.abs(low[:, 0]))
+        exact = bool(largest.max(initial=0) < EXACT)
+        if not exact:
+            bounds += size * 1e-9  # more than rounding can take away
         for query, query_id, bound, kth in zip(queries, own, bounds, floor):
-            scores, ids = np.empty(0), np.empty(0, np.int64)
+            scores, ids = np.empty(0, np.int64), np.empty(0, np.int64)
             heap = [(-bound[0], 0)]
-            while heap and -heap[0][0] >= kth:
+            while heap and min(-heap[0][0], TOP_SCORE) >= kth:
                 _, node = heapq.heappop(heap)
                 if self.children[node]:
                     for child in self.children[node]:
                         heapq.heappush(heap, (-bound[child], child))
                     continue
                 rows = slice(*self.span[node])
-                found = self.vectors[rows] @ query
+                found = self._scores(rows, query, exact)
                 good = (found >= kth) & (self.ids[rows] != query_id)
                 if good.any():
                     scores, ids = np.append(scores, found[good]), np.append(ids, self.ids[rows][good])
@@ -87,16 +105,14 @@ class KdTree:
 def _search(parts: DataFrame, k: int) -> DataFrame:
     """Search in each group of rows (shard, block) that holds the vectors of a shard and a block of queries."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.array(pdf["vector"].tolist(), np.float64).reshape(len(pdf), -1)
-        if vectors.shape[1] * float(np.abs(vectors).max(initial=0)) ** 2 >= EXACT:
-            raise ValueError("scores are too large to be exact")
+        vectors = np.array(pdf["vector"].tolist(), np.int64).reshape(len(pdf), -1)
         asks = pdf["asks"].to_numpy(bool)
         out = []
         if asks.any() and not asks.all():
-            ids, floor = pdf["vec_id"].to_numpy(np.int64), pdf["floor"].to_numpy(np.float64)
+            ids, floor = pdf["vec_id"].to_numpy(np.int64), pdf["floor"].to_numpy(np.int64)
             tree = KdTree(vectors[~asks], ids[~asks])
             for query_id, (scores, found) in zip(ids[asks], tree.search(vectors[asks], ids[asks], k, floor[asks])):
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": found, "score": scores.astype(np.int64)}))
+                out.append(pd.DataFrame({"query_id": query_id, "vec_id": found, "score": scores}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     return parts.groupBy("size", "shard", "block").applyInPandas(run, "query_id long, vec_id long, score long")
@@ -114,8 +130,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
     smaller vec_id, and a query with fewer candidates gets them all. A query
     never finds its own vec_id. Rows with a null vec_id, a null vector or a
-    component that is null or not finite take no part. Vectors are compared
-    with vectors of the same length. Exact repeats of a row count once.
+    component that is null or not finite take no part. Scores are exact; scaled
+    components and scores beyond the range of a long count as its ends. Vectors are
+    compared with vectors of the same length. Exact repeats of a row count once.
     """
     checkpoint_root(vectors.sparkSession)
     fits = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall(
@@ -128,14 +145,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
     dealt = points.join(F.broadcast(counts), "size").filter("blocks > 0")
     shard, block = (F.pmod(F.xxhash64("vec_id", F.lit(i)), F.col(n)).cast("int") for i, n in ((1, "shards"), (2, "blocks")))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    none = F.lit(-TOP_SCORE)
     base = dealt.withColumn("shard", shard).withColumn("block", every("blocks")).select(
-        "size", "shard", "block", "vec_id", "vector", F.lit(False).alias("asks"), F.lit(0.0).alias("floor"))
+        "size", "shard", "block", "vec_id", "vector", F.lit(False).alias("asks"), none.alias("floor"))
     asked = dealt.filter("asks").withColumn("block", block)
 
-    none = F.lit(float("-inf"))
     start = asked.select("size", F.lit(0).alias("shard"), "block", "vec_id", "vector", "asks", none.alias("floor"))
     first = _best(_search(base.filter("shard = 0").unionByName(start), k), k).checkpoint()
-    floors = first.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("kth"))
+    floors = first.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("kth"))
     later = asked.filter("shards > 1").join(floors, "vec_id", "left").withColumn(
         "shard", F.explode(F.sequence(F.lit(1), F.col("shards") - 1))).select(
         "size", "shard", "block", "vec_id", "vector", "asks", F.coalesce("kth", none).alias("floor"))

@@ -50,19 +50,24 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record_id(page_id: int) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'page/{page_id}').urn}>"
+def _record_id(page: int | str) -> str:
+    """The name of a page's record: from its id, or from its digest where it has none."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'page/{page}').urn}>"
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC 1.1 record: a response with its payload, or a revisit without."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + payload if refers_to is None else http
-    target = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or f"urn:page:{page_id}")
+    digest = payload_digest(payload)
+    name = digest if page_id is None else page_id
+    target = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or f"urn:page:{name}")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: {_record_id(page_id)}", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
-             f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", f"X-Page-ID: {page_id}",
+             f"WARC-Record-ID: {_record_id(name)}", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
+             f"WARC-Payload-Digest: sha1:{digest}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    if page_id is not None:
+        lines.append(f"X-Page-ID: {page_id}")
     if refers_to is not None:
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                   f"WARC-Refers-To: {_record_id(refers_to)}", f"X-Refers-To-Page-ID: {refers_to}"]
@@ -131,10 +136,10 @@ def _payload() -> Column:
 
 
 def first_copies(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """(page_id, digest, refers_to) of the pages whose payload a smaller page_id has too."""
+    """(page_id, digest, refers_to) of the pages whose payload a smaller page_id has too; a null page_id comes last."""
     marks = pages.filter(F.octet_length(_payload()) >= min_bytes).select("page_id", F.sha2(_payload(), 256).alias("digest"))
     firsts = marks.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    return marks.join(firsts.drop("n"), "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+    return marks.join(firsts.drop("n"), "digest").filter("page_id > refers_to OR page_id IS NULL AND refers_to IS NOT NULL").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, out_dir: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -142,10 +147,9 @@ def write_archives(pages: DataFrame, out_dir: str, min_bytes: int = 0, date: str
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the smallest page_id is archived whole and the others revisit it. A null
-    html is an empty payload; a null url becomes ``urn:page:<id>``. Rows with
-    a null page_id can't be referred to and are left out; repeated rows are
-    archived each, the later ones of one page_id as they are. Other columns are
-    ignored. ``out_dir`` must be storage that all executors share.
+    html is an empty payload; a null url becomes ``urn:page:<id>``. A row with a
+    null page_id can't be referred to, but it revisits a page that has an id and the
+    same payload. Repeated rows are archived each. Other columns are ignored. ``out_dir`` must be storage that all executors share.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _store(out_dir)
@@ -171,10 +175,11 @@ def write_archives(pages: DataFrame, out_dir: str, min_bytes: int = 0, date: str
             file.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [records]})
 
-    known = pages.select("page_id", "url", "html").filter("page_id IS NOT NULL")
+    known = pages.select("page_id", "url", "html")
     # Rows of one page_id can have different payloads.
-    linked = known.withColumn("digest", F.sha2(_payload(), 256)).join(first_copies(known, min_bytes), ["page_id", "digest"], "left")
-    linked = linked.select("page_id", "url", "html", "refers_to")
+    copies = first_copies(known, min_bytes).withColumnsRenamed({"page_id": "copy_id", "digest": "copy_digest"})
+    same = F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest"))
+    linked = known.withColumn("digest", F.sha2(_payload(), 256)).join(copies, same, "left").select("page_id", "url", "html", "refers_to")
     # The list of files is stored, so that nothing writes the archives again.
     return linked.mapInArrow(write, "path string, records long").checkpoint()
 
@@ -199,7 +204,8 @@ def read_archives(files: DataFrame, out_dir: str) -> DataFrame:
                     refers_to = head.get("X-Refers-To-Page-ID")
                     if full and head["WARC-Payload-Digest"] != f"sha1:{payload_digest(payload)}":
                         raise ValueError(f"{path}: a payload differs from its digest")
-                    rows.append({"page_id": int(head["X-Page-ID"]), "url": head["WARC-Target-URI"],
+                    page_id = head.get("X-Page-ID")
+                    rows.append({"page_id": page_id and int(page_id), "url": head["WARC-Target-URI"],
                                  "payload": payload if full else None, "payload_bytes": int(http["Content-Length"]),
                                  "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:"),
                                  "record_type": head["WARC-Type"], "refers_to": refers_to and int(refers_to)})

@@ -28,3 +28,15 @@ def test_empty_tables(spark, sf001, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, sf001, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_with_null_and_repeated_ids(spark, sf001):
+    # Made-up documents; the leak is a benchmark item.
+    leak = read_table(spark, sf001, "benchmark").filter("length(text) > 100").first()["text"]
+    copied, other = " ".join(f"copied{i}" for i in range(60)), " ".join(f"other{i}" for i in range(60))
+    rows = [(1, copied), (1, copied), (None, copied), (None, other), (1, f"own words {leak}"), (None, leak), (2, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.drop_near_copies(spark, docs, sf001)
+    assert sorted(r.text for r in once.collect()) == sorted({text for _, text in rows})
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001)
+    assert sorted(map(tuple, clean.collect()), key=repr) == sorted([*rows[:4], rows[6]], key=repr)

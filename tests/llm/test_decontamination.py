@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from fleetscan.llm import decontamination
 from fleetscan.llm.decontamination import best_match, find_leaks, matching_words
 
 
@@ -59,3 +60,13 @@ def test_odd_rows(spark):
     assert got == [(0, 1, 0), (0, 2, 0), (4, 1, 0), (4, 2, 0), (5, 6, 0), (5, 6, 0)]
     assert find_leaks(docs, items.limit(0)).collect() == []
     assert find_leaks(docs.limit(0), items).collect() == []
+
+
+def test_blocks_of_items_change_nothing(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two three four five")] * 3 + [(None, "six seven eight")] * 2, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three"), (1, "four five"), (2, "three four"), (None, "seven eight"), (4, "six")],
+                                  "item_id long, text string")
+    whole = sorted(map(tuple, find_leaks(docs, items).collect()), key=repr)
+    assert len(whole) == 10
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 20)
+    assert sorted(map(tuple, find_leaks(docs, items).collect()), key=repr) == whole

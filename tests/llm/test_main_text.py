@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -56,3 +57,19 @@ def test_a_large_host_gives_the_same_text(spark, monkeypatch):
     monkeypatch.setattr(module, "GROUP_BYTES", 1000)
     assert {r.page_id: r.text for r in module.main_text(pages).collect()} == whole
     assert not any("notice" in text for text in whole.values())
+
+
+def test_copies_do_not_repeat_each_other(spark, monkeypatch):
+    text = "This made-up page has no article but tells a story of its own"
+    rows = [(i, f"http://copy.example/{i}", f"<p>{text}</p>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for size in (module.GROUP_BYTES, 500):
+        monkeypatch.setattr(module, "GROUP_BYTES", size)
+        assert {r.text for r in module.main_text(pages).collect()} == {text}
+
+
+def test_malformed_pages_take_linear_time():
+    started = time.monotonic()
+    for unit in ("<a ", "</", '<a "', "<!", "<a b='"):
+        page_blocks(unit * (1_000_000 // len(unit)))
+    assert time.monotonic() - started < 60

@@ -47,3 +47,23 @@ def test_odd_vectors(spark):
     want = plain(good, list(good), 20)
     assert sorted(got) == sorted((q, i, s) for q, found in want.items() for i, s in found)
     assert top_k(spark.createDataFrame([], schema), F.lit(True)).collect() == []
+
+
+@pytest.mark.parametrize("large", [1e9, 3e7, 1e300])
+def test_large_components_are_exact(spark, large):
+    rng = random.Random(3)
+    rows = {i: [rng.gauss(0, 0.3) for _ in range(5)] for i in range(400)}
+    rows |= {400 + i: [rng.choice((large, -large, large / 3, 1.0)) for _ in range(5)] for i in range(8)}
+    end = 2**63 - 1
+
+    def clip(x: int) -> int:
+        return max(-end, min(x, end))
+
+    scaled = {i: [max(-2**63, min(math.floor(64 * x), end)) for x in v] for i, v in rows.items()}
+    frame = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    got: dict[int, list] = {}
+    for r in top_k(frame, F.col("vec_id") % 20 == 0, k=6).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    want = {q: sorted(((i, clip(sum(a * b for a, b in zip(scaled[q], v)))) for i, v in scaled.items() if i != q),
+                      key=lambda x: (-x[1], x[0]))[:6] for q in scaled if q % 20 == 0}
+    assert got == want

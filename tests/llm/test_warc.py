@@ -19,7 +19,7 @@ def test_round_trip(spark, tmp_path, min_bytes):
     bodies = ["", None, "é", "<p>\r\n\r\nWARC/1.1</p>", "x" * 300_000] + [
         "<html>" + "".join(rng.choice("abc <>\n") for _ in range(rng.randint(0, 3000))) for _ in range(40)]
     rows = [(i, rng.choice([None, f"http://a.example/{i} b\n"]), rng.choice(bodies), "x") for i in range(300)]
-    pages = spark.createDataFrame(rows + [(None, "u", "h", "x")], "page_id long, url string, html string, path string")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, path string")
     files = write_archives(pages.repartition(4), str(tmp_path), min_bytes)
     got = {r.page_id: r for r in read_archives(files, str(tmp_path)).collect()}
     assert sum(r.records for r in files.collect()) == len(got) == len(rows)
@@ -58,3 +58,10 @@ def test_repeated_page_ids_keep_their_own_payloads(spark, tmp_path):
     files = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
     got = {(r.page_id, r.payload and bytes(r.payload), r.refers_to) for r in read_archives(files, str(tmp_path)).collect()}
     assert got == {(1, b"same", None), (2, None, 1), (2, b"only here", None)}
+
+
+def test_rows_without_page_id_are_archived(spark, tmp_path):
+    rows = [(7, "http://a", "same"), (None, "http://b", "same"), (None, None, "alone"), (None, "http://c", "alone")]
+    files = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
+    got = [(r.page_id, r.payload and bytes(r.payload), r.refers_to) for r in read_archives(files, str(tmp_path)).collect()]
+    assert sorted(got, key=repr) == sorted([(7, b"same", None), (None, None, 7), (None, b"alone", None), (None, b"alone", None)], key=repr)
