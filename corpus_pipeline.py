@@ -5,16 +5,40 @@ with the columns of ``docs``. ``folder`` holds the tables ``documents``,
 ``labels`` and ``benchmark`` as ``<name>.parquet``. Between the stages the
 documents are written as Parquet under the session's checkpoint folder, so a lost
 executor costs at most one stage's work.
+
+Every row of ``docs`` is a document of its own, also when ids are null or repeated:
+what a stage finds out about one row never removes another.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscan.llm import decontamination, mixing, personal_data, quality, simhash
 from fleetscan.llm.text import read_table
 from fleetscan.session import new_run_dir
 
+#: The column that numbers the rows of documents within a stage.
+ROW = "__row"
+
+
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own in column ``ROW``, stored so that it never changes."""
+    path = new_run_dir(spark, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def by_row(numbered: DataFrame) -> DataFrame:
+    """Texts with their row's number as ``doc_id``."""
+    return numbered.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without_rows(numbered: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents whose number is not a ``doc_id`` of ``found``."""
+    return numbered.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that read unlike the trusted ones in their language, and those without text."""
@@ -22,15 +46,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies: the first as they are stored."""
+    numbered = number_rows(spark, docs)
+    groups = simhash.near_duplicates(by_row(numbered), shingle=4, distance=4)
+    return without_rows(numbered, groups.filter("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, small edits included."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    numbered = number_rows(spark, docs)
+    return without_rows(numbered, decontamination.find_leaks(by_row(numbered), read_table(spark, folder, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
