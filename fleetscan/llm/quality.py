@@ -28,12 +28,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetscan.llm.text import chunks, mix64, read_table, strings
-from fleetscan.session import checkpoint_root
+from fleetscan.session import checkpoint_root, new_run_dir
 
 CLASSES = 32
 CAPITAL, SPACE, DIGIT, MARK, SIGN, OTHER = range(26, CLASSES)
@@ -139,6 +140,29 @@ def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.
     return order, *np.unique(shard[order], return_index=True)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits, compressed byte by byte of their positions, most of which are zero."""
+    return zstandard.compress(numbers.astype("<i8").reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view("<i8")
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys of one shard, as steps between their highest 40 bits.
+
+    A shard holds a few million keys at most, however large the corpus, so one
+    unknown key in some 300,000 is taken for a known one.
+    """
+    return pack(np.diff((keys >> np.uint64(24)).astype(np.int64), prepend=0))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data))
+
+
 def _parts(docs: DataFrame, size: int) -> int:
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     return max(LEAST_PARTS, -(-total // size))
@@ -161,16 +185,16 @@ def count_words(labelled: DataFrame, shards: int) -> DataFrame:
                 order, found, begins = by_shard(keys, shards)
                 ends = np.append(begins[1:], len(keys))
                 yield pa.RecordBatch.from_pydict({
-                    "shard": found, "keys": [keys[order[a:b]].tobytes() for a, b in zip(begins, ends)],
-                    "counts": [counts[order[a:b]].tobytes() for a, b in zip(begins, ends)]})
+                    "shard": found, "keys": [pack_keys(keys[order[a:b]]) for a, b in zip(begins, ends)],
+                    "counts": [pack(counts[order[a:b]]) for a, b in zip(begins, ends)]})
 
     def add(table: pa.Table) -> pa.Table:
-        keys, at = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64), return_inverse=True)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64).reshape(-1, 3)
+        keys, at = np.unique(np.concatenate([unpack_keys(x) for x in table["keys"].to_pylist()]), return_inverse=True)
+        counts = np.concatenate([unpack(x) for x in table["counts"].to_pylist()]).reshape(-1, 3)
         total = np.stack([np.bincount(at, c, len(keys)) for c in counts.T], 1).astype(np.int64)
         seen = keys != 0
         words = seen & (total[:, 1] > 0)
-        return pa.table({"shard": table["shard"][:1], "keys": [keys[seen].tobytes()], "counts": [total[seen].tobytes()],
+        return pa.table({"shard": table["shard"][:1], "keys": [pack(np.diff(keys[seen], prepend=0))], "counts": [pack(total[seen])],
                          "words": [int(words.sum())], "n": [int(total[words, 0].sum())]})
 
     found = labelled.select("text", "toxic").mapInArrow(count, "shard long, keys binary, counts binary")
@@ -225,20 +249,22 @@ def measured(docs: DataFrame, model: QualityModel, schema: str | StructType, fin
         keys = keys_of(strings(table["text"]))
         at, found, begins = by_shard(keys, shards)
         return pa.table({"shard": found, "bundle": np.full(len(found), table[BUNDLE][0].as_py(), np.int64),
-                         "keys": pa.array([keys[at[a:b]].tobytes() for a, b in zip(begins, np.append(begins[1:], len(keys)))], pa.binary())})
+                         "keys": pa.array([pack_keys(keys[at[a:b]]) for a, b in zip(begins, np.append(begins[1:], len(keys)))], pa.binary())})
 
     def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
-        known = np.frombuffer(b"".join(counted["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(counted["counts"].to_pylist()), np.int64).reshape(-1, 3)
+        # One row for a shard, or none.
+        known, counts = np.empty(0, np.int64), np.empty((0, 3), np.int64)
+        for data, numbers in zip(counted["keys"].to_pylist(), counted["counts"].to_pylist()):
+            known, counts = unpack_keys(data), unpack(numbers).reshape(-1, 3)
         found = []
         for data in asked["keys"].to_pylist():
-            keys = np.frombuffer(data, np.uint64)
+            keys = unpack_keys(data)
             out = np.zeros((len(keys), 3), np.int64)
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 hit = known[at] == keys
                 out[hit] = counts[at[hit]]
-            found.append(out.tobytes())
+            found.append(pack(out))
         return pa.table({"shard": asked["shard"], "bundle": asked["bundle"], "found": pa.array(found, pa.binary())})
 
     def measure(texts: list[str], langs: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Measures:
@@ -284,7 +310,7 @@ def measured(docs: DataFrame, model: QualityModel, schema: str | StructType, fin
         keys = keys_of(texts)
         counts = np.zeros((len(keys), 3), np.int64)
         found = answers.sort_by("shard")["found"].to_pylist()
-        counts[by_shard(keys, shards)[0]] = np.frombuffer(b"".join(found), np.int64).reshape(-1, 3)
+        counts[by_shard(keys, shards)[0]] = np.concatenate([np.empty(0, np.int64), *map(unpack, found)]).reshape(-1, 3)
         parts = [measure(texts[part], langs[part], keys, counts) for part in chunks([len(t) for t in texts])]
         return finish(table.drop_columns([BUNDLE]), tuple(np.concatenate(x) for x in zip(*parts)))
 
@@ -387,7 +413,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile:
     text is kept; without toxic ones only the perplexity decides.
     """
     checkpoint_root(docs.sparkSession)
-    labelled = labelled_documents(docs, labels)
+    # Stored, since finding the labelled documents shuffles all texts.
+    path = new_run_dir(docs.sparkSession, "labelled")
+    labelled_documents(docs, labels).write.parquet(path)
+    labelled = docs.sparkSession.read.parquet(path)
     good = labelled.filter("NOT toxic")
     numbers = {toxic: n for toxic, n in labelled.groupBy("toxic").count().collect()}
     shards = _parts(docs, SHARD_BYTES)
