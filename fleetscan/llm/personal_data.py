@@ -1,9 +1,10 @@
-"""Finding personal data: e-mail and IP addresses, card and phone numbers.
+"""Finding personal data: e-mail and IP addresses, card and phone numbers, and secrets.
 
 Fixed rules give the base spans. A linear-chain conditional random field over
 the shapes of words adds spans that look like them but break a rule, such as a
-card number with a mistyped digit. It is trained on a small table of labelled
-lines and decoded by Viterbi in numpy batches: all lines of a batch advance
+card number with a mistyped digit, and secrets such as passwords and access keys,
+for which there is no rule. It is trained on a small table of labelled lines and
+decoded by Viterbi in numpy batches: all lines of a batch advance
 together, one word at a time.
 """
 
@@ -18,9 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscan.llm.labelled_text import labelled_rows
 from fleetscan.llm.text import arrow_map, chunks, read_table, strings
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+#: Kinds that the fixed rules find.
+BASE_KINDS = KINDS[:4]
 #: Label 0 is ordinary text; label k is kind k - 1.
 LABELS = len(KINDS) + 1
 
@@ -203,22 +207,9 @@ def train_field(rows: list[tuple[str, list[Span]]], rounds: int = 150, rate: flo
     return model
 
 
-def labelled_lines(docs: DataFrame, documents: int = 2000, lines: int = 4000) -> list[tuple[str, list[Span]]]:
-    """A small labelled table: lines of some documents with their base spans.
-
-    Takes ``documents`` documents by a hash of doc_id, and of these up to
-    ``lines`` lines of at most 400 characters, half of them with spans if there are enough.
-    """
-    some = docs.select("doc_id").filter("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-
-    def rows(batch: pa.RecordBatch) -> dict[str, object]:
-        found = [x for t in strings(batch.column("text")) for x in t.split("\n") if 0 < len(x) <= 400]
-        return {"line": pa.array(found, pa.string()), "marked": pa.array([bool(base_spans(x)) for x in found], pa.bool_())}
-
-    found = arrow_map(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"), ["text"], "line string, marked boolean", rows)
-    ranked = found.distinct().orderBy(F.desc("marked"), F.xxhash64("line"), "line")
-    marked = ranked.filter("marked").limit(lines // 2).union(ranked.filter("NOT marked").limit(lines // 2))
-    return [(line, base_spans(line)) for line, _ in marked.collect()]
+def standard_field() -> ShapeField:
+    """The field trained on the labelled lines that come with the library."""
+    return train_field(labelled_rows(KINDS))
 
 
 def find_spans(texts: list[str], model: ShapeField) -> list[tuple[list[Span], list[Span]]]:
@@ -257,18 +248,20 @@ def personal_data(docs: DataFrame, model: ShapeField) -> DataFrame:
 
     Returns ``doc_id``, the number of base spans of each kind (``n_email``,
     ``n_ip``, ``n_card``, ``n_phone``), ``base`` and ``spans``: the base and all
-    spans as ``kind:start:end``, sorted by start and kind and joined by commas.
+    spans as ``kind:start:end``, sorted by start and kind and joined by commas, and
+    ``n_spans``, the number of all spans, secrets included.
     Null and empty texts have none. Rows keep null and repeated ids; other
     columns are ignored.
     """
     def rows(batch: pa.RecordBatch) -> dict[str, object]:
         found = find_spans(strings(batch.column("text")), model)
         counts = {f"n_{name}": pa.array([sum(k == i for _, k, _ in base) for base, _ in found], pa.int64())
-                  for i, name in enumerate(KINDS)}
+                  for i, name in enumerate(BASE_KINDS)}
         return {"doc_id": batch.column("doc_id"), **counts, "base": [_listed(base) for base, _ in found],
-                "spans": [_listed(base + more) for base, more in found]}
+                "spans": [_listed(base + more) for base, more in found],
+                "n_spans": pa.array([len(base) + len(more) for base, more in found], pa.int64())}
 
-    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, spans string"
+    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, spans string, n_spans long"
     return arrow_map(docs, ["doc_id", "text"], schema, rows)
 
 
@@ -304,6 +297,6 @@ def redact_documents(docs: DataFrame, model: ShapeField) -> DataFrame:
 def personal_data_query(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, with a digest of the base spans."""
     docs = read_table(spark, folder, "documents")
-    found = personal_data(docs, train_field(labelled_lines(docs)))
+    found = personal_data(docs, standard_field())
     return found.withColumn("base_sha256", F.sha2(F.col("base").cast("binary"), 256)).select(
-        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "n_spans")

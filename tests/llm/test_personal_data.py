@@ -9,9 +9,8 @@ import re
 import numpy as np
 import pytest
 
-from fleetscan.llm.personal_data import (KINDS, LABELS, ShapeField, base_spans, labelled_lines, personal_data, redact,
-                                         redact_documents, shape_words, train_field)
-from fleetscan.llm.text import read_table
+from fleetscan.llm.personal_data import (KINDS, LABELS, ShapeField, base_spans, find_spans, personal_data, redact, redact_documents,
+                                         shape_words, standard_field, train_field)
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -72,8 +71,8 @@ def test_gradient_is_the_slope_of_the_likelihood():
 
 
 @pytest.fixture(scope="module")
-def model(spark, sf001):
-    return train_field(labelled_lines(read_table(spark, sf001, "documents")))
+def model():
+    return standard_field()
 
 
 def test_field_recovers_held_out_spans(model):
@@ -87,6 +86,15 @@ def test_field_recovers_held_out_spans(model):
     assert not model.decode(shape_words(["plain words, with some 12 numbers (and signs) in 2024."])).any()
 
 
+def test_secrets_are_found(model):
+    rng, hits = random.Random(6), 0
+    for _ in range(200):  # made-up keys
+        key = "".join(rng.choice("0123456789abcdef") for _ in range(rng.choice((32, 40, 64))))
+        text = rng.choice(("the key = {} is new", 'token = "{}"', "secret: {}.", "clave {} de hoy")).format(key)
+        hits += any(kind == KINDS.index("secret") for _, more in find_spans([text], model) for _, kind, _ in more)
+    assert hits > 190
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None, 5, "x"), (2, "", 0, "x"), (None, "mail a@b.example now", 1, "x"), (3, "é\n+1 (555) 010-9999.", None, "x"),
             (3, "word " * 50_000 + "10.0.0.1", 1, "x")]
