@@ -59,8 +59,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the kind of personal data in its place."""
-    return personal_data.redact_documents(docs, personal_data.train_field(personal_data.labelled_lines(docs)))
+    """Put the kind of personal data, secrets included, in its place."""
+    return personal_data.redact_documents(docs, personal_data.standard_field())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
