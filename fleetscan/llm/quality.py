@@ -28,12 +28,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetscan.llm.text import chunks, mix64, read_table, strings
+from fleetscan.llm.text import BUNDLE_BYTES, SHARD_BYTES, by_shard, chunks, count_parts, mix64, pack, read_table, strings, unpack
 from fleetscan.session import checkpoint_root, new_run_dir
 
 CLASSES = 32
@@ -48,8 +47,6 @@ TELLING = 3
 PRIOR_DOCS = 3
 #: Occurrences at the word's usual rate that are added to those after the word before it.
 PRIOR_PAIRS = 20
-#: Bytes of text in a bundle and behind a shard of counts, and the fewest of either.
-BUNDLE_BYTES, SHARD_BYTES, LEAST_PARTS = 4_000_000, 32_000_000, 64
 #: The column that deals texts into bundles.
 BUNDLE = "__bundle"
 
@@ -133,23 +130,6 @@ def split_words(codes: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> W
     return Words(text, name, pair, start, end)
 
 
-def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts distinct ``keys`` by shard, the shards that have any, and where each begins."""
-    shard = (keys % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    return order, *np.unique(shard[order], return_index=True)
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers of 64 bits, compressed byte by byte of their positions, most of which are zero."""
-    return zstandard.compress(numbers.astype("<i8").reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view("<i8")
-
-
 def pack_keys(keys: np.ndarray) -> bytes:
     """Sorted keys of one shard, as steps between their highest 40 bits.
 
@@ -163,11 +143,6 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data))
 
 
-def _parts(docs: DataFrame, size: int) -> int:
-    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    return max(LEAST_PARTS, -(-total // size))
-
-
 def count_words(labelled: DataFrame, shards: int) -> DataFrame:
     """(shard, keys, counts): names of words and pairs, each with its occurrences in trusted text, trusted and toxic documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +211,7 @@ def measured(docs: DataFrame, model: QualityModel, schema: str | StructType, fin
     """
     order, bits, shards, n_words, n_distinct = model.order, model.bits, model.shards, model.n_words, model.n_distinct
     n_toxic, n_trusted = model.n_toxic, model.n_trusted
-    bundled = docs.withColumn(BUNDLE, F.pmod(F.xxhash64("doc_id", "text"), F.lit(_parts(docs, BUNDLE_BYTES))))
+    bundled = docs.withColumn(BUNDLE, F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_parts(docs, BUNDLE_BYTES))))
 
     def keys_of(texts: list[str]) -> np.ndarray:
         found = [np.empty(0, np.uint64)]
@@ -419,7 +394,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile:
     labelled = docs.sparkSession.read.parquet(path)
     good = labelled.filter("NOT toxic")
     numbers = {toxic: n for toxic, n in labelled.groupBy("toxic").count().collect()}
-    shards = _parts(docs, SHARD_BYTES)
+    shards = count_parts(docs, SHARD_BYTES)
     counts = count_words(labelled, shards).checkpoint()
     n_words, n_distinct = counts.agg(F.sum("n"), F.sum("words")).first()
     bits = spelling_models(good, order) or {ANY: np.zeros(CLASSES ** order, np.float32)}

@@ -11,29 +11,35 @@ depends on their names alone; equal passages therefore break into the same
 symbols except within two words of their ends, wherever they stand. No symbol is
 longer than four words, so each window has symbol borders well inside it. It is
 filed under the border whose surrounding words have the smallest name: windows
-over the same words always land under the same name, neighbouring windows mostly
-share one, and only these groups are shuffled. Within a group, two independent
-64-bit names of the whole windows decide; both must be equal.
+over the same words always land under the same name, and neighbouring windows
+mostly share one.
+
+Texts are dealt into bundles and names into shards by a hash. First each bundle
+asks the shards which of its group names other documents hold too; most are held
+by one document only. Only for the others it then sends its windows, each once
+with its smallest doc_id, so a passage in many documents costs a row for each
+bundle. Two independent 64-bit names of whole windows decide; both must be equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscan.llm.text import arrow_map, chunks, mix64, read_table, utf8
+from fleetscan.llm.text import BUNDLE_BYTES, SHARD_BYTES, by_shard, chunks, count_parts, mix64, pack, read_table, unpack, utf8
 
 #: Words on either side of a border that name it. Borders hold for equal text from two words inside it.
 AROUND = 3
 #: Longest symbol after two rounds.
 LONGEST = 4
-#: Bytes of a window's two names.
-NAME_BYTES = 16
+#: Group names are sent without their lowest bits. Names that fall together only cause needless questions.
+DROPPED_BITS = np.uint64(16)
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -99,66 +105,96 @@ def group_windows(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
     return text[first], window[first] - starts[text[first]], np.diff(np.append(first, len(window))), group[first], own
 
 
-def _pack(names: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Both names of windows, one binary value for each group."""
-    ends = np.append(0, np.cumsum(counts) * NAME_BYTES).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(names))])
-
-
-def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Both names of windows and the number of windows in each group."""
-    parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2), np.array([len(x) // NAME_BYTES for x in parts], np.int64)
-
-
-def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, first, last): word ranges of windows that a document with a smaller doc_id holds too."""
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column("doc_id").to_numpy(zero_copy_only=False), utf8(batch.column("text"))
-            for part in chunks([len(t) for t in texts]):
-                text, first, count, name, own = group_windows(texts[part], width)
-                yield pa.RecordBatch.from_pydict({"name": name.view(np.int64), "doc_id": ids[part][text],
-                                                  "first": first.astype(np.int32), "windows": _pack(own, count)})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # What the last group of the batch before had: its name, its windows, and the first document of each.
-        held_name, held, held_docs = None, np.empty((0, 2), np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            names, docs_, firsts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("name", "doc_id", "first"))
-            windows, counts = _unpack(batch.column("windows"))
-            row = np.repeat(np.arange(len(names)), counts)
-            keys = np.stack([mix64(names.view(np.uint64)[row], windows[:, 0]), windows[:, 1]], 1)
-            doc = docs_[row]
-            if names[0] != held_name:
-                held, held_docs = held[:0], held_docs[:0]
-            both, both_docs = np.concatenate([held, keys]), np.append(held_docs, doc)
-            order = np.lexsort(both.T)  # rows come by doc_id, so the first of equal windows has the smallest
-            new = np.append(True, (both[order][1:] != both[order][:-1]).any(1))
-            firsts_of = np.flatnonzero(new)
-            smallest = np.empty(len(both), np.int64)
-            smallest[order] = np.repeat(both_docs[order][firsts_of], np.diff(np.append(firsts_of, len(both))))
-            last = order[firsts_of]
-            in_last = np.append(np.full(len(held), names[0] == names[-1]), (names == names[-1])[row])[last]
-            repeated = smallest[len(held):] < doc
-            held_name, held, held_docs = names[-1], both[last][in_last], both_docs[last][in_last]
-            # Neighbouring repeated windows of a row make one range.
-            begin = np.append(0, np.cumsum(counts)[:-1])
-            place = firsts[row] + np.arange(len(row)) - begin[row]
-            hit = np.flatnonzero(repeated)
-            if len(hit):
-                opens = np.append(True, (np.diff(hit) != 1) | (np.diff(row[hit]) != 0))
-                closes = np.append(opens[1:], True)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": doc[hit[opens]], "first": place[hit[opens]].astype(np.int32),
-                    "last": (place[hit[closes]] + width - 1).astype(np.int32)})
-
-    known = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    groups = known.mapInArrow(group, "name long, doc_id long, first int, windows binary")
-    return groups.repartition("name").sortWithinPartitions("name", "doc_id").mapInArrow(
-        compare, "doc_id long, first int, last int")
+@dataclass
+class Groups:
+    """Window groups of a bundle of texts, and the distinct group names with whether two documents of the bundle share each."""
+
+    doc: np.ndarray
+    text: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    windows: np.ndarray
+    names: np.ndarray
+    name_of: np.ndarray
+    several: np.ndarray
+
+
+def bundle_groups(ids: np.ndarray, texts: list[bytes], width: int) -> Groups:
+    texts = texts or [b""]
+    found = [(part.start, group_windows(texts[part], width)) for part in chunks([len(t) for t in texts])]
+    text = np.concatenate([start + x[0] for start, x in found])
+    first, count, name, windows = (np.concatenate([x[i] for _, x in found]) for i in (1, 2, 3, 4))
+    names, name_of = np.unique(name >> DROPPED_BITS, return_inverse=True)
+    doc = ids[text]
+    least, most = extremes(name_of, doc, len(names))
+    return Groups(doc, text, first, count, windows, names, name_of, least < most)
+
+
+def extremes(at: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest and largest of the values at each of ``size`` places."""
+    least, most = np.full(size, np.iinfo(np.int64).max), np.full(size, np.iinfo(np.int64).min)
+    np.minimum.at(least, at, values)
+    np.maximum.at(most, at, values)
+    return least, most
+
+
+def distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of two columns in ascending order, and the place of every row among them."""
+    order = np.lexsort((pairs[:, 1], pairs[:, 0]))
+    ordered = pairs[order]
+    new = np.append(True, (ordered[1:] != ordered[:-1]).any(1))[:len(pairs)]
+    at = np.empty(len(pairs), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ordered[new], at
+
+
+@dataclass
+class Windows:
+    """Windows of a bundle in groups that several documents share, and the distinct ones with their smallest doc_id."""
+
+    doc: np.ndarray
+    text: np.ndarray
+    place: np.ndarray
+    names: np.ndarray
+    name_of: np.ndarray
+    least: np.ndarray
+
+
+def shared_windows(groups: Groups, shared: np.ndarray) -> Windows:
+    chosen = shared[groups.name_of]
+    row = np.repeat(np.arange(len(groups.count)), groups.count)
+    place = groups.first[row] + np.arange(len(row)) - (np.cumsum(groups.count) - groups.count)[row]
+    kept = chosen[row]
+    names, name_of = distinct_pairs(groups.windows[kept])
+    doc = groups.doc[row[kept]]
+    return Windows(doc, groups.text[row[kept]], place[kept], names, name_of, extremes(name_of, doc, len(names))[0])
+
+
+def _bits(flags: np.ndarray) -> bytes:
+    return np.packbits(flags).tobytes()
+
+
+def _flags(data: bytes, size: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data, np.uint8), count=size).astype(bool)
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Ascending keys, as steps from each to the next."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data).view(np.uint64))
+
+
+def _answered(answers: pa.Table, step: int, keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shards' answers of one step, in the order of the keys that were asked for."""
+    order, _, begins = by_shard(keys, shards)
+    found = np.zeros(len(keys), bool)
+    rows = answers.filter(pc.equal(answers["step"], step)).sort_by("shard")["found"].to_pylist()
+    for data, a, b in zip(rows, begins, np.append(begins, len(keys))[1:], strict=True):
+        found[order[a:b]] = _flags(data, b - a)
+    return found
 
 
 def without_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -168,31 +204,83 @@ def without_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     stay, joined by single spaces. Windows are judged on the texts as given, not
     on what is left of them. A null or blank text has no words. Rows without a
     doc_id keep all words and are no earlier copy of anything. A doc_id stands
-    for one text: its repeated rows get the same result. Other columns are ignored.
+    for one text: its repeated rows are no copies of each other. Other columns are ignored.
     """
     if width < 2 * AROUND + LONGEST - 1:
         raise ValueError(f"windows need at least {2 * AROUND + LONGEST - 1} words")
-    spans = repeated_windows(docs, width).groupBy("doc_id").agg(
-        F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")).alias("spans"))
-
-    def rows(batch: pa.RecordBatch) -> dict[str, object]:
-        n_words, n_removed, kept = [], [], []
-        for text, found in zip(utf8(batch.column("text")), batch.column("spans")):
-            words = text.split()
-            n_words.append(len(words))
-            if found.is_valid:
-                packed = found.values.to_numpy()
-                change = np.zeros(len(words) + 1, np.int64)
-                np.add.at(change, packed >> 32, 1)
-                np.add.at(change, (packed & 0xFFFFFFFF) + 1, -1)
-                words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-            n_removed.append(n_words[-1] - len(words))
-            kept.append(b" ".join(words))
-        return {"doc_id": batch.column("doc_id"), "n_words": pa.array(n_words, pa.int64()),
-                "n_removed": pa.array(n_removed, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())}
-
-    joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
-    return arrow_map(joined, ["doc_id", "text", "spans"], "doc_id long, n_words long, n_removed long, kept string", rows)
+    bundles, shards = count_parts(docs, BUNDLE_BYTES), count_parts(docs, SHARD_BYTES)
+    # All rows of a doc_id share a bundle, so names in two bundles belong to two documents.
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    bundled = docs.select("doc_id", "text", F.pmod(key, F.lit(bundles)).alias("bundle"))
+
+    def groups_of(table: pa.Table) -> Groups:
+        known = table.filter(pc.is_valid(table["doc_id"]))
+        return bundle_groups(known["doc_id"].to_numpy(), utf8(known["text"]), width)
+
+    def ask_groups(table: pa.Table) -> pa.Table:
+        groups = groups_of(table)
+        order, found, begins = by_shard(groups.names, shards)
+        parts = [order[a:b] for a, b in zip(begins, np.append(begins, len(order))[1:])]
+        return pa.table({"shard": found, "bundle": np.full(len(found), table["bundle"][0].as_py(), np.int64),
+                         "names": pa.array([_steps(groups.names[x]) for x in parts], pa.binary()),
+                         "several": pa.array([_bits(groups.several[x]) for x in parts], pa.binary())})
+
+    def find_groups(asked: pa.Table) -> pa.Table:
+        names = [_keys(x) for x in asked["names"].to_pylist()]
+        several = np.concatenate([_flags(x, len(n)) for x, n in zip(asked["several"].to_pylist(), names)])
+        _, at, n = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+        shared = n > 1
+        shared[at[several]] = True
+        return answer(asked, 1, shared[at], names)
+
+    def ask_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
+        groups = groups_of(table)
+        windows = shared_windows(groups, _answered(answers, 1, groups.names, shards))
+        order, found, begins = by_shard(windows.names[:, 0], shards)
+        parts = [order[a:b] for a, b in zip(begins, np.append(begins, len(order))[1:])]
+        return pa.table({"shard": found, "bundle": np.full(len(found), table["bundle"][0].as_py(), np.int64),
+                         "names": pa.array([_steps(windows.names[x, 0]) for x in parts], pa.binary()),
+                         "others": pa.array([windows.names[x, 1].tobytes() for x in parts], pa.binary()),
+                         "least": pa.array([pack(windows.least[x]) for x in parts], pa.binary())})
+
+    def find_windows(asked: pa.Table) -> pa.Table:
+        names = [_keys(x) for x in asked["names"].to_pylist()]
+        others = np.frombuffer(b"".join(asked["others"].to_pylist()), np.uint64)
+        least = np.concatenate([unpack(x) for x in asked["least"].to_pylist()])
+        distinct, at = distinct_pairs(np.stack([np.concatenate(names), others], 1))
+        return answer(asked, 2, extremes(at, least, len(distinct))[0][at] < least, names)
+
+    def answer(asked: pa.Table, step: int, flags: np.ndarray, names: list[np.ndarray]) -> pa.Table:
+        parts = np.split(flags, np.cumsum([len(x) for x in names])[:-1])
+        return pa.table({"shard": asked["shard"], "bundle": asked["bundle"], "step": np.full(len(parts), step, np.int64),
+                         "found": pa.array([_bits(x) for x in parts], pa.binary())})
+
+    def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
+        groups = groups_of(table)
+        windows = shared_windows(groups, _answered(answers, 1, groups.names, shards))
+        elsewhere = _answered(answers, 2, windows.names[:, 0], shards)
+        repeated = elsewhere[windows.name_of] | (windows.doc > windows.least[windows.name_of])
+        # Rows without a doc_id were left out of the numbering of texts.
+        row = np.flatnonzero(table["doc_id"].is_valid().to_numpy())[windows.text[repeated]]
+        texts, place = [t.split() for t in utf8(table["text"])], windows.place[repeated]
+        starts = np.cumsum([0, *map(len, texts)])
+        change = np.zeros(starts[-1] + 1, np.int64)
+        np.add.at(change, starts[row] + place, 1)
+        np.add.at(change, starts[row] + place + width, -1)
+        stays = np.cumsum(change) == 0
+        kept = [[texts[i][j] for j in np.flatnonzero(stays[a:b])] for i, (a, b) in enumerate(zip(starts, starts[1:]))]
+        sizes = np.array([len(x) for x in kept], np.int64)
+        return pa.table({"doc_id": table["doc_id"], "n_words": np.diff(starts), "n_removed": np.diff(starts) - sizes,
+                         "kept": pa.array([b" ".join(x) for x in kept], pa.binary()).cast(pa.string())})
+
+    texts, answers = bundled.groupBy("bundle"), "shard long, bundle long, step long, found binary"
+    groups = texts.applyInArrow(ask_groups, "shard long, bundle long, names binary, several binary").groupBy("shard").applyInArrow(
+        find_groups, answers)
+    windows = texts.cogroup(groups.groupBy("bundle")).applyInArrow(
+        ask_windows, "shard long, bundle long, names binary, others binary, least binary").groupBy("shard").applyInArrow(
+        find_windows, answers)
+    return texts.cogroup(groups.union(windows).groupBy("bundle")).applyInArrow(
+        remove, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def without_repeats_query(spark: SparkSession, folder: str) -> DataFrame:

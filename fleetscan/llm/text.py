@@ -11,13 +11,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Texts handled together in one numpy pass hold at most so many bytes (one long text may exceed it).
 CHUNK_BYTES = 4_000_000
 
+#: Bytes of text in a bundle and behind a shard of counts or names, and the fewest of either.
+BUNDLE_BYTES, SHARD_BYTES, LEAST_PARTS = 4_000_000, 32_000_000, 64
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 
@@ -65,3 +70,26 @@ def mix64(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
         x = (a ^ (a >> _SHIFT)) * _MULTIPLIER + b
         x = (x ^ (x >> _SHIFT)) * np.uint64(0xD6E8FEB86659FD93)
         return x ^ (x >> _SHIFT)
+
+
+def count_parts(docs: DataFrame, size: int) -> int:
+    """How many parts of ``size`` bytes the texts make."""
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(LEAST_PARTS, -(-total // size))
+
+
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts distinct ``keys`` by shard, the shards that have any, and where each begins."""
+    shard = (keys % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return order, *np.unique(shard[order], return_index=True)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits, compressed byte by byte of their positions, most of which are zero."""
+    return zstandard.compress(numbers.astype("<i8").reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view("<i8")

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from fleetscan.llm.repeats import _pack, _unpack, group_windows, without_repeats
+from fleetscan.llm.repeats import distinct_pairs, group_windows, without_repeats
 
 
 def plain(rows: list[tuple], width: int) -> dict[int, tuple[int, int, str]]:
@@ -43,8 +43,11 @@ def test_equal_to_all_windows(spark, letters, width):
 def test_windows_are_compared_by_whole_names():
     *_, count, _, names = group_windows([" ".join(f"w{i}" for i in range(100)).encode()], 13)
     assert names.shape == (88, 2) and len(np.unique(names)) == 2 * 88
-    got, counts = _unpack(_pack(names, count))
-    assert np.array_equal(got, names) and np.array_equal(counts, count)
+    assert count.sum() == 88
+    # Windows that agree in one name only are different ones.
+    same = np.array([[5, 1], [5, 2], [4, 9], [5, 1]], np.uint64)
+    distinct, at = distinct_pairs(same)
+    assert distinct.tolist() == [[4, 9], [5, 1], [5, 2]] and at.tolist() == [1, 2, 0, 1]
 
 
 def test_odd_rows(spark):
