@@ -47,6 +47,8 @@ TELLING = 3
 PRIOR_DOCS = 3
 #: Occurrences at the word's usual rate that are added to those after the word before it.
 PRIOR_PAIRS = 20
+#: Languages whose n-gram counts a task adds up before it passes them on.
+HELD_LANGUAGES = 32
 #: The column that deals texts into bundles.
 BUNDLE = "__bundle"
 
@@ -295,66 +297,62 @@ def measured(docs: DataFrame, model: QualityModel, schema: str | StructType, fin
     return bundled.groupBy(BUNDLE).cogroup(answers.groupBy("bundle")).applyInArrow(judge, schema)
 
 
-def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """(lang, gram, n): how often each character n-gram occurs, by language and, as lang "", in all text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_grams(docs: DataFrame, order: int) -> dict[str, np.ndarray]:
+    """How often each character n-gram occurs, by language and, as language "", in all text.
+
+    A language has ``CLASSES ** order`` counts, however much text there is.
+    """
+    def row(lang: str, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"lang": [lang], "counts": [pack(counts)]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            langs, texts = batch.column("lang").to_pylist(), strings(batch.column("text"))
+            langs, texts = [x or ANY for x in batch.column("lang").to_pylist()], strings(batch.column("text"))
             for lang in set(langs):
                 own = [t for t, x in zip(texts, langs) if x == lang]
                 for part in chunks([len(t) for t in own]):
-                    counts = np.bincount(text_grams(own[part], order))
-                    seen = np.flatnonzero(counts)
-                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang or ANY] * len(seen), pa.string()),
-                                                      "gram": seen, "n": counts[seen]})
-
-    found = docs.select("lang", "text").mapInArrow(run, "lang string, gram long, n long")
-    found = found.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    every = found.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(ANY).alias("lang"), "gram", "n")
-    return found.filter(F.col("lang") != ANY).union(every)
-
-
-def _shares(counts: DataFrame) -> DataFrame:
-    """Discounted share of each n-gram in its context, and what the context leaves to shorter n-grams."""
-    of_count = [F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]
-    n1, n2, n3, n4 = (F.greatest(F.col(f"n{k}"), F.lit(1)) for k in (1, 2, 3, 4))
-    rest = n1 / (n1 + 2 * n2)
-    between = lambda x, top: F.greatest(F.lit(0.05), F.least(x, F.lit(top)))
-    discounts = counts.groupBy("lang").agg(*(c.alias(f"n{k}") for k, c in enumerate(of_count, 1))).select(
-        "lang", between(1 - 2 * rest * n2 / n1, 0.95).alias("d1"), between(2 - 3 * rest * n3 / n2, 1.95).alias("d2"),
-        between(3 - 4 * rest * n4 / n3, 2.95).alias("d3"))
-    cut: Column = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    context = F.floor(F.col("gram") / CLASSES)
-    cuts = counts.join(discounts, "lang").select("lang", "gram", context.alias("context"), "n", cut.alias("cut"))
-    totals = cuts.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("left"))
-    return cuts.join(totals, ["lang", "context"]).select(
-        "lang", "gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"),
-        (F.col("left") / F.col("total")).alias("left"))
-
-
-def kneser_ney(counts: DataFrame, order: int) -> dict[str, np.ndarray]:
+                    found = np.bincount(text_grams(own[part], order), minlength=CLASSES ** order)
+                    totals[lang] = totals[lang] + found if lang in totals else found
+                if len(totals) > HELD_LANGUAGES:
+                    yield row(lang, totals.pop(lang))
+        yield from (row(lang, counts) for lang, counts in totals.items())
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(CLASSES ** order, np.int64)
+        for data in table["counts"]:
+            total += unpack(data.as_py())
+        return pa.table({"lang": table["lang"][:1], "part": table["part"][:1], "counts": [pack(total)]})
+
+    # In two steps, so that no task adds up what all others have counted.
+    schema, part = "lang string, part int, counts binary", F.pmod(F.spark_partition_id(), F.lit(1000))
+    found = docs.select("lang", "text").mapInArrow(count, "lang string, counts binary").withColumn("part", part)
+    found = found.groupBy("lang", "part").applyInArrow(add, schema).groupBy("lang").applyInArrow(add, schema)
+    counts = {lang: unpack(data) for lang, _, data in found.collect()}
+    return counts | {ANY: sum(counts.values())} if counts else {}
+
+
+def kneser_ney(counts: dict[str, np.ndarray], order: int) -> dict[str, np.ndarray]:
     """Bits of every n-gram's last character after the others, by language."""
-    checkpoint_root(counts.sparkSession)
-    counts = now = counts.checkpoint()
-    levels = []
-    for length in range(order, 0, -1):
-        levels.append(_shares(now))
+    return {lang: _character_bits(n, order) for lang, n in counts.items()}
+
+
+def _character_bits(counts: np.ndarray, order: int) -> np.ndarray:
+    levels = [counts]
+    while len(levels) < order:
         # Shorter n-grams count the different characters seen before them.
-        now = now.groupBy("lang", F.pmod("gram", F.lit(CLASSES ** (length - 1))).alias("gram")).agg(F.count("*").alias("n"))
-    levels = [level.checkpoint() for level in levels]
-    bits = {}
-    for lang, in counts.select("lang").distinct().collect():
-        chance = np.full(CLASSES, 1 / CLASSES)
-        for length in range(1, order + 1):
-            # 32^length rows at most.
-            level = levels[order - length].filter(F.col("lang") == lang).select("gram", "share", "left").toArrow()
-            gram = level["gram"].to_numpy()
-            share, left = np.zeros(CLASSES ** length), np.ones(CLASSES ** (length - 1))
-            share[gram], left[gram // CLASSES] = level["share"].to_numpy(), level["left"].to_numpy()
-            lower = chance if length == 1 else np.tile(chance, CLASSES)
-            chance = share + np.repeat(left, CLASSES) * lower
-        bits[lang] = -np.log2(chance).astype(np.float32)
-    return bits
+        levels.append((levels[-1].reshape(CLASSES, -1) > 0).sum(0))
+    chance = np.full(CLASSES, 1 / CLASSES)
+    for n in reversed(levels):
+        seen = [max(1, np.count_nonzero(n == k)) for k in (1, 2, 3, 4)]
+        rest = seen[0] / (seen[0] + 2 * seen[1])
+        discounts = [np.clip(k - (k + 1) * rest * seen[k] / seen[k - 1], 0.05, k - 0.05) for k in (1, 2, 3)]
+        cut = np.array([0, *discounts])[np.minimum(n, 3)]
+        total = np.repeat(n.reshape(-1, CLASSES).sum(1), CLASSES)
+        left = np.repeat(cut.reshape(-1, CLASSES).sum(1), CLASSES)
+        lower = np.resize(chance, len(n))
+        chance = np.where(total > 0, (n - cut + left * lower) / np.maximum(total, 1), lower)
+    return -np.log2(chance).astype(np.float32)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -371,11 +369,13 @@ def _half_name(other: int) -> Column:
 
 def spelling_models(good: DataFrame, order: int) -> dict[str, np.ndarray]:
     """Models of all trusted text by language, and of each half, to measure the documents of the other half with."""
-    counts = count_grams(good.withColumn("lang", _half_name(0)), order)
-    half, lang = (F.split("lang", HALF)[i] for i in (0, 1))
-    names = F.array_distinct(F.array(lang, "lang", F.concat(half, F.lit(HALF))))
-    parts = counts.filter(F.col("lang") != ANY).select(F.explode(names).alias("lang"), "gram", "n").filter(F.col("lang") != ANY)
-    return kneser_ney(parts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).union(counts.filter(F.col("lang") == ANY)), order)
+    counts: dict[str, np.ndarray] = {}
+    for name, n in count_grams(good.withColumn("lang", _half_name(0)), order).items():
+        half, _, lang = name.partition(HALF)
+        # The text of all languages, of the language, of the half, and of the language in the half.
+        for own in {ANY} if name == ANY else {lang, name, half + HALF} - {ANY}:
+            counts[own] = counts.get(own, 0) + n
+    return kneser_ney(counts, order)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile: float = 0.99, toxic_quantile: float = 0.995,
@@ -393,6 +393,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, order: int = 4, quantile:
     labelled_documents(docs, labels).write.parquet(path)
     labelled = docs.sparkSession.read.parquet(path)
     good = labelled.filter("NOT toxic")
+    frequent = [lang for lang, in good.groupBy("lang").count().filter(F.col("count") >= min_trusted).select("lang").collect() if lang]
+    good = good.withColumn("lang", F.when(F.col("lang").isin(frequent), F.col("lang")).otherwise(ANY))
     numbers = {toxic: n for toxic, n in labelled.groupBy("toxic").count().collect()}
     shards = count_parts(docs, SHARD_BYTES)
     counts = count_words(labelled, shards).checkpoint()
