@@ -42,7 +42,7 @@ def without_rows(numbered: DataFrame, found: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that read unlike the trusted ones in their language, and those without text."""
-    return quality.keep_good(docs, quality.train_quality(docs, read_table(spark, folder, "labels")))
+    return quality.keep_good_labelled(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

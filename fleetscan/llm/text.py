@@ -72,10 +72,10 @@ def mix64(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
         return x ^ (x >> _SHIFT)
 
 
-def count_parts(docs: DataFrame, size: int) -> int:
-    """How many parts of ``size`` bytes the texts make."""
+def count_parts(docs: DataFrame, size: int, least: int = LEAST_PARTS) -> int:
+    """How many parts of ``size`` bytes the texts make, ``least`` at least."""
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    return max(LEAST_PARTS, -(-total // size))
+    return max(least, -(-total // size))
 
 
 def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
