@@ -146,13 +146,14 @@ def split_words(codes: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> W
     edge = np.flatnonzero(np.diff(kind, prepend=0))
     filled = kind[edge] > 0
     start, end = edge[filled], np.append(edge[1:], len(kind))[filled]
+    # Names of words are below those of pairs, so that their counts, which differ in kind, lie together.
     # Sums of characters times powers of an odd number; dividing by the first power makes them the same at any place.
     powers, inverse = _powers(len(codes))
     upto = np.append(np.uint64(0), np.cumsum(mix64(codes.astype(np.uint64), np.uint64(1)) * powers))
-    name = mix64((upto[end] - upto[start]) * inverse[start], (end - start).astype(np.uint64))
+    name = mix64((upto[end] - upto[start]) * inverse[start], (end - start).astype(np.uint64)) >> np.uint64(1)
     text = np.searchsorted(starts, start, "right") - 1
     pair = np.zeros(len(name), np.uint64)
-    pair[1:] = np.where(text[1:] == text[:-1], mix64(name[:-1], name[1:]), np.uint64(0))
+    pair[1:] = np.where(text[1:] == text[:-1], mix64(name[:-1], name[1:]) | np.uint64(1 << 63), np.uint64(0))
     return Words(text, name, pair, start, end)
 
 
@@ -213,7 +214,8 @@ def store_bundles(docs: DataFrame, parts: int) -> DataFrame:
     """Documents with their ``BUNDLE``, stored by it, so that no later step has to shuffle their texts."""
     spark, name = docs.sparkSession, f"bundles_{uuid.uuid4().hex}"
     docs.withColumn(BUNDLE, _bundle(parts, F.col("text"))).write.format("parquet").options(
-        path=new_run_dir(spark, "bundles"), compression="zstd").bucketBy(min(parts, MOST_BUCKETS), BUNDLE).saveAsTable(name)
+        **{"path": new_run_dir(spark, "bundles"), "compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
+    ).bucketBy(min(max(LEAST_BUNDLES, parts // 3), MOST_BUCKETS), BUNDLE).saveAsTable(name)
     stored = spark.table(name)
     # Only the name goes; the files stay.
     spark.sql(f"DROP TABLE {name}")

@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fleetscan.llm.quality import (ANY, CLASSES, PRIOR_DOCS, PRIOR_PAIRS, _character_class, count_grams, judge_quality, keep_good,
-                                   kneser_ney, train_quality)
+from fleetscan.llm.quality import (ANY, BUNDLE, CLASSES, PRIOR_DOCS, PRIOR_PAIRS, _character_class, count_grams, judge_labelled, judge_quality, keep_good,
+                                   kneser_ney, store_bundles, train_quality)
 from fleetscan.llm.text import read_table
 
 
@@ -152,3 +152,13 @@ def test_odd_rows(spark):
     unlabelled = train_quality(docs, labels.limit(0))
     assert keep_good(docs, unlabelled).count() == len(rows) + len(odd) - 3
     assert judge_quality(docs.limit(0), unlabelled).collect() == []
+
+
+def test_one_pass_shuffles_no_text(spark, sf001):
+    docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
+    together, apart = judge_labelled(docs, labels).toPandas(), judge_quality(docs, train_quality(docs, labels)).toPandas()
+    together, apart = (x.sort_values("doc_id", ignore_index=True) for x in (together, apart))
+    assert np.allclose(together.perplexity, apart.perplexity, rtol=1e-6, equal_nan=True) and (together.keep == apart.keep).all()
+    stored = store_bundles(docs, 16)
+    plan = stored.groupBy(BUNDLE).applyInArrow(lambda table: table, stored.schema)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
