@@ -46,10 +46,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the first as they are stored."""
+    """Keep one document of each group of near copies: that with the smallest id, in whatever order they are stored."""
     numbered = number_rows(spark, docs)
-    groups = simhash.near_duplicates(by_row(numbered), shingle=4, distance=4)
-    return without_rows(numbered, groups.filter("doc_id != component_id"))
+    groups = simhash.near_duplicates(by_row(numbered), shingle=4, distance=4).select(F.col("doc_id").alias(ROW), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), ROW)
+    places = numbered.select(ROW, place.alias("place")).join(groups, ROW)
+    kept = places.groupBy("component_id").agg(F.min("place")[ROW].alias("kept"))
+    return without_rows(numbered, places.join(kept, "component_id").filter(F.col(ROW) != F.col("kept")).select(F.col(ROW).alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,3 +40,12 @@ def test_rows_with_null_and_repeated_ids(spark, sf001):
     assert sorted(r.text for r in once.collect()) == sorted({text for _, text in rows})
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001)
     assert sorted(map(tuple, clean.collect()), key=repr) == sorted([*rows[:4], rows[6]], key=repr)
+
+
+def test_order_of_rows_does_not_matter(spark, sf001):
+    # Made-up documents: three copies with different ids, and one of them twice.
+    copied = " ".join(f"copied{i}" for i in range(60))
+    rows = [(7, copied), (3, copied), (None, copied), (3, copied), (5, "alone")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string").coalesce(1)
+        assert sorted(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, sf001).collect())) == [(3, copied), (5, "alone")]
