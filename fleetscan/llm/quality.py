@@ -161,13 +161,16 @@ def pack_keys(keys: np.ndarray) -> bytes:
     """Sorted keys of one shard, as steps between their highest 36 bits.
 
     A shard holds a few million keys at most, however large the corpus, so one
-    unknown key in some 20,000 is taken for a known one.
+    unknown key in some 20,000 is taken for a known one. The lowest 16 bits of a
+    step are random and stand as they are; the rest packs smaller without them.
     """
-    return pack(np.diff((keys >> np.uint64(28)).astype(np.int64), prepend=0))
+    steps = np.diff((keys >> np.uint64(28)).astype(np.int64), prepend=0)
+    return len(steps).to_bytes(8, "little") + steps.astype("<u2").tobytes() + pack(steps >> 16)
 
 
 def unpack_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data))
+    size = int.from_bytes(data[:8], "little")
+    return np.cumsum((unpack(data[8 + 2 * size:]) << 16) + np.frombuffer(data, "<u2", size, 8))
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
@@ -228,6 +231,12 @@ def _marks(table: pa.Table, marks: pa.Table) -> np.ndarray:
     return np.array([known.get(x, -1) for x in table["doc_id"].to_pylist()], np.int8)
 
 
+def _text_parts(table: pa.Table) -> Iterator[tuple[slice, list[str]]]:
+    """The texts of a bundle, a few at a time, since as Python strings they take several times their size."""
+    for part in chunks(pc.fill_null(pc.utf8_length(table["text"]), 0).to_pylist(), WORD_CHUNK):
+        yield part, strings(table["text"].slice(part.start, part.stop - part.start))
+
+
 def ask_counts(stored: DataFrame, marks: DataFrame, order: int, shards: int) -> DataFrame:
     """What each bundle asks each shard: its different words and pairs, with what its own labelled documents add to their counts.
 
@@ -236,24 +245,21 @@ def ask_counts(stored: DataFrame, marks: DataFrame, order: int, shards: int) ->
     def ask(table: pa.Table, labels: pa.Table) -> pa.Table:
         if not table.num_rows:
             return ASKED.empty_table()
-        texts, mark = strings(table["text"]), _marks(table, labels)
-        none = np.empty(0, np.uint64)
-        keys, occurring, good, bad = [none], [none], [none], [none]
-        for part in chunks([len(t) for t in texts], WORD_CHUNK):
-            words = split_words(*_read(texts[part], order))
+        mark, keys, counted = _marks(table, labels), [np.empty(0, np.uint64)], []
+        for part, texts in _text_parts(table):
+            words = split_words(*_read(texts, order))
             both, kind = np.append(words.name, words.pair), mark[part][words.text]
             keys.append(_runs(both)[0])
-            occurring.append(both[np.tile(kind == 0, 2)])
             # Each word once for every document.
             once = np.flatnonzero(kind >= 0)
             once = once[~pd.Series(mix64(words.name[once], words.text[once].astype(np.uint64))).duplicated().to_numpy()]
-            good.append(words.name[once[kind[once] == 0]])
-            bad.append(words.name[once[kind[once] == 1]])
+            counted.append([_runs(x) for x in (both[np.tile(kind == 0, 2)], words.name[once[kind[once] == 0]], words.name[once[kind[once] == 1]])])
         asked = _runs(np.concatenate(keys))[0]
-        counts = np.zeros((len(asked), 3), np.int64)
-        for column, names in enumerate((occurring, good, bad)):
-            found, n = _runs(np.concatenate(names))
-            counts[np.searchsorted(asked, found), column] = n
+        counts = np.zeros((len(asked), 3), np.int32)
+        for columns in counted:
+            for column, (found, n) in enumerate(columns):
+                counts[np.searchsorted(asked, found), column] += n
+        del keys, counted
         at, found, begins = by_shard(asked, shards)
         # Every shard is asked, since each tells its part of the totals.
         cuts = np.append(begins, len(asked))[np.searchsorted(found, np.arange(shards + 1))]
@@ -279,7 +285,7 @@ def add_counts(asked: DataFrame) -> DataFrame:
         _, keys, total, _ = _add_up(table)
         order = np.argsort(keys)
         order = order[total[order].any(1)]
-        return pa.table({"shard": table["shard"][:1], "bundle": [NO_BUNDLE], "keys": [pack(np.diff(keys[order], prepend=0))],
+        return pa.table({"shard": table["shard"][:1], "bundle": [NO_BUNDLE], "keys": [pack_keys(keys[order].astype(np.uint64) << np.uint64(28))],
                          "counts": [pack_counts(total[order])]}, ASKED)
 
     return asked.groupBy("shard").applyInArrow(add, ASKED_SCHEMA)
@@ -340,33 +346,36 @@ def measured(stored: DataFrame, marks: DataFrame, model: QualityModel, columns:
         return np.bincount(text, -after, n_texts), toxic
 
     def measure_all(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        texts, labelled = strings(table["text"]), pc.is_valid(answers["doc_id"])
+        labelled = pc.is_valid(answers["doc_id"])
         trusted = _marks(table, answers.filter(labelled)) == 0
         langs, own_langs = (np.array([numbers.get(x, numbers[ANY]) for x in table[c].to_pylist()], np.int64) for c in (LANG, OWN_LANG))
-        parts, split, read = list(chunks([len(t) for t in texts], WORD_CHUNK)), [], {}
-        for part in parts:
-            codes, classes, starts = _read(texts[part], order)
+        # All words of the bundle are held until its keys are known, so only what can't be derived is kept of each.
+        out, split, read = np.zeros((5, table.num_rows)), [], {}
+        for part, texts in _text_parts(table):
+            codes, classes, starts = _read(texts, order)
             words, grams, size = split_words(codes, classes, starts), _grams(classes, order), np.diff(np.append(starts, len(codes)))
-            own = spell(words, grams, size, own_langs[part], read) if trusted[part].any() else None
+            own = spell(words, grams, size, own_langs[part], read)[trusted[part][words.text]] if trusted[part].any() else None
             spelled = spell(words, grams, size, langs[part], read)
+            out[2, part] = np.bincount(words.text, words.end - words.start + 1, len(texts))
             at, keys = pd.factorize(np.append(words.name, words.pair))
             rank = np.argsort(keys)
-            split.append((words.text.astype(np.int32), (words.end - words.start + 1).astype(np.int32), spelled, own,
-                          at.astype(np.int32), keys[rank], rank.astype(np.int32)))
-        del texts, read
+            place = np.empty(len(keys), np.int32)
+            place[rank] = np.arange(len(keys), dtype=np.int32)
+            split.append((part, np.bincount(words.text, minlength=len(texts)), spelled, own, place[at], keys[rank]))
+        del read
         keys = _runs(np.concatenate([x[5] for x in split]))[0]
         answers = answers.filter(pc.invert(labelled)).sort_by("shard")
-        counts = np.zeros((len(keys), 3), np.int64)
-        counts[by_shard(keys, shards)[0]] = np.concatenate([unpack_counts(x) for x in answers["found"].to_pylist()])
+        counts, (rows, found, begins) = np.zeros((len(keys), 3), np.int64), by_shard(keys, shards)
+        for shard, a, b in zip(found, begins, np.append(begins[1:], len(keys))):
+            counts[rows[a:b]] = unpack_counts(answers["found"][int(shard)].as_py())
         n_words, n_distinct = pc.sum(answers["n"]).as_py(), pc.sum(answers["words"]).as_py()
-        out = np.zeros((5, table.num_rows))
-        for part, (text, size, spelled, own, at, names, rank) in zip(parts, split):
-            n, n_texts, known = len(text), part.stop - part.start, np.zeros((len(names), 3))
-            known[rank] = counts[np.searchsorted(keys, names)]
+        del rows
+        for part, size, spelled, own, at, names in split:
+            text, n, n_texts = np.repeat(np.arange(len(size)), size), len(spelled), len(size)
+            known = counts[np.searchsorted(keys, names)].astype(float)
             word, pair, first = known[at[:n]], known[at[n:], 0], np.zeros(n, bool)
             first[np.flatnonzero(np.diff(text, prepend=-1))] = True
             out[0, part], out[1, part] = measure(text, first, spelled, word, pair, n_texts, n_words, n_distinct)
-            out[2, part] = np.bincount(text, size, n_texts)
             if own is not None:
                 mine = trusted[part][text]
                 text, word, pair = text[mine], word[mine], pair[mine]
@@ -374,7 +383,7 @@ def measured(stored: DataFrame, marks: DataFrame, model: QualityModel, columns:
                     same, _ = pd.factorize(same.astype(np.int64) * n_texts + text)
                     found -= np.bincount(same)[same]
                 word[:, 1] -= 1
-                out[3, part], out[4, part] = measure(text, first[mine], own[mine], word, pair, n_texts, n_words, n_distinct)
+                out[3, part], out[4, part] = measure(text, first[mine], own, word, pair, n_texts, n_words, n_distinct)
         return out, trusted
 
     def judge(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -393,6 +402,14 @@ def measured(stored: DataFrame, marks: DataFrame, model: QualityModel, columns:
     return stored.groupBy(BUNDLE).cogroup(answers.groupBy(BUNDLE)).applyInArrow(judge, schema)
 
 
+def _count_texts(texts: list[str], order: int) -> np.ndarray:
+    """How often each character n-gram occurs in the texts."""
+    total = np.zeros(CLASSES ** order, np.int64)
+    for part in chunks([len(t) for t in texts], WORD_CHUNK):
+        total += np.bincount(text_grams(texts[part], order), minlength=len(total))
+    return total
+
+
 def count_grams(docs: DataFrame, order: int) -> dict[str, np.ndarray]:
     """How often each character n-gram occurs, by language and, as language "", in all text.
 
@@ -406,14 +423,17 @@ def count_grams(docs: DataFrame, order: int) -> dict[str, np.ndarray]:
         for batch in batches:
             langs, texts = [x or ANY for x in batch.column("lang").to_pylist()], strings(batch.column("text"))
             for lang in set(langs):
-                own = [t for t, x in zip(texts, langs) if x == lang]
-                for part in chunks([len(t) for t in own]):
-                    found = np.bincount(text_grams(own[part], order), minlength=CLASSES ** order)
-                    totals[lang] = totals[lang] + found if lang in totals else found
+                found = _count_texts([t for t, x in zip(texts, langs) if x == lang], order)
+                totals[lang] = totals[lang] + found if lang in totals else found
                 if len(totals) > HELD_LANGUAGES:
                     yield row(lang, totals.pop(lang))
         yield from (row(lang, counts) for lang, counts in totals.items())
 
+    return add_grams(docs.select("lang", "text").mapInArrow(count, "lang string, counts binary"), order)
+
+
+def add_grams(found: DataFrame, order: int) -> dict[str, np.ndarray]:
+    """The sums of packed ``counts`` by ``lang`` and, as language "", of all."""
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(CLASSES ** order, np.int64)
         for data in table["counts"]:
@@ -422,8 +442,7 @@ def count_grams(docs: DataFrame, order: int) -> dict[str, np.ndarray]:
 
     # In two steps, so that no task adds up what all others have counted.
     schema, part = "lang string, part int, counts binary", F.pmod(F.spark_partition_id(), F.lit(1000))
-    found = docs.select("lang", "text").mapInArrow(count, "lang string, counts binary").withColumn("part", part)
-    found = found.groupBy("lang", "part").applyInArrow(add, schema).groupBy("lang").applyInArrow(add, schema)
+    found = found.withColumn("part", part).groupBy("lang", "part").applyInArrow(add, schema).groupBy("lang").applyInArrow(add, schema)
     counts = {lang: unpack(data) for lang, _, data in found.collect()}
     return counts | {ANY: sum(counts.values())} if counts else {}
 
@@ -464,13 +483,13 @@ def _half_name(other: int, lang: Column) -> Column:
     return F.concat(half.cast("string"), F.lit(HALF), lang)
 
 
-def spelling_models(good: DataFrame, order: int) -> dict[str, np.ndarray]:
+def spelling_models(found: dict[str, np.ndarray], order: int) -> dict[str, np.ndarray]:
     """Models of all trusted text by language, and of each half, to measure the documents of the other half with.
 
-    ``lang`` of ``good`` names a half and a language.
+    The names of ``found`` are those of a half and a language.
     """
     counts: dict[str, np.ndarray] = {}
-    for name, n in count_grams(good, order).items():
+    for name, n in found.items():
         half, _, lang = name.partition(HALF)
         # The text of all languages, of the language, of the half, and of the language in the half.
         for own in {ANY} if name == ANY else {lang, name, half + HALF} - {ANY}:
@@ -478,13 +497,16 @@ def spelling_models(good: DataFrame, order: int) -> dict[str, np.ndarray]:
     return kneser_ney(counts, order)
 
 
-def _trusted_text(stored: DataFrame, marks: DataFrame, lang: Column) -> DataFrame:
-    """``lang`` and ``text`` of the trusted documents."""
-    def choose(table: pa.Table, labels: pa.Table) -> pa.Table:
-        return table.filter(pa.array(_marks(table, labels) == 0)).select(["lang", "text"])
+def count_trusted(stored: DataFrame, marks: DataFrame, lang: Column, order: int) -> dict[str, np.ndarray]:
+    """``count_grams`` of the trusted documents, counted where they are stored."""
+    def count(table: pa.Table, labels: pa.Table) -> pa.Table:
+        good = table.filter(pa.array(_marks(table, labels) == 0))
+        names = good["lang"].unique().to_pylist()
+        counts = [pack(_count_texts(strings(good["text"].filter(pc.equal(good["lang"], name))), order)) for name in names]
+        return pa.table({"lang": pa.array(names, pa.string()), "counts": pa.array(counts, pa.binary())})
 
     named = stored.select("doc_id", lang.alias("lang"), "text", BUNDLE)
-    return named.groupBy(BUNDLE).cogroup(marks.groupBy(BUNDLE)).applyInArrow(choose, "lang string, text string")
+    return add_grams(named.groupBy(BUNDLE).cogroup(marks.groupBy(BUNDLE)).applyInArrow(count, "lang string, counts binary"), order)
 
 
 def fit_and_measure(docs: DataFrame, labels: DataFrame, columns: list[str], order: int = 4, quantile: float = 0.99,
@@ -501,7 +523,7 @@ def fit_and_measure(docs: DataFrame, labels: DataFrame, columns: list[str], orde
     lang = F.when(F.col("lang").isin(frequent), F.col("lang")).otherwise(ANY)
     parts, shards = count_parts(docs, QUESTION_BYTES, LEAST_BUNDLES), count_parts(docs, SHARD_BYTES)
     stored, marks = store_bundles(docs, parts), marks.withColumn(BUNDLE, _bundle(parts, F.lit(None).cast("string")))
-    bits = spelling_models(_trusted_text(stored, marks, _half_name(0, lang)), order) or {ANY: np.zeros(CLASSES ** order, np.float32)}
+    bits = spelling_models(count_trusted(stored, marks, _half_name(0, lang), order), order) or {ANY: np.zeros(CLASSES ** order, np.float32)}
     model = QualityModel(order, prior_chars, bits, None, shards, numbers.get(False, 0), numbers.get(True, 0))
     path = new_run_dir(spark, "measured")
     measured(stored.withColumns({LANG: lang, OWN_LANG: _half_name(1, lang)}), marks, model, columns).write.parquet(path)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
-from fleetscan.llm.quality import (ANY, BUNDLE, CLASSES, PRIOR_DOCS, PRIOR_PAIRS, _character_class, count_grams, judge_labelled, judge_quality, keep_good,
-                                   kneser_ney, store_bundles, train_quality)
+from fleetscan.llm.quality import (ANY, BUNDLE, CLASSES, LANG, OWN_LANG, PRIOR_DOCS, PRIOR_PAIRS, QualityModel, _character_class, count_grams,
+                                   judge_labelled, judge_quality, keep_good, kneser_ney, measured, store_bundles, train_quality)
 from fleetscan.llm.text import read_table
 
 
@@ -162,3 +165,40 @@ def test_one_pass_shuffles_no_text(spark, sf001):
     stored = store_bundles(docs, 16)
     plan = stored.groupBy(BUNDLE).applyInArrow(lambda table: table, stored.schema)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+class Recorder:
+    """Stands for any DataFrame and keeps the functions that would run on its groups."""
+
+    schema = StructType([])
+
+    def __init__(self):
+        self.functions = []
+
+    def applyInArrow(self, function, schema):
+        self.functions.append(function)
+        return self
+
+    def __getattr__(self, name):
+        return lambda *args, **kwargs: self
+
+
+def test_a_bundle_is_measured_in_little_memory():
+    # Made-up text: random words, a third of the documents trusted.
+    rng, n, shards = np.random.default_rng(3), 2000, 8
+    words = np.array(["".join(x) for x in rng.choice(list("abcdefghij"), (5000, 5))])
+    texts = [" ".join(rng.choice(words, 700)) for _ in range(n)]
+    docs = pa.table({"doc_id": np.arange(n), "text": texts, BUNDLE: np.zeros(n, np.int64), LANG: [ANY] * n, OWN_LANG: [ANY] * n})
+    marks = pa.table({"doc_id": np.arange(0, n, 3), "toxic": np.arange(0, n, 3) % 10 == 0})
+    recorder = Recorder()
+    measured(recorder, recorder, QualityModel(4, 60, {ANY: np.ones(CLASSES ** 4, np.float32)}, None, shards, 600, 67), [])
+    ask, answer, judge = recorder.functions
+    asked = ask(docs, marks)
+    answers = pa.concat_tables([*(answer(asked.slice(i, 1)) for i in range(shards)), marks], promote_options="default")
+    tracemalloc.start()
+    try:
+        assert judge(docs, answers).num_rows == n
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * sum(map(len, texts))
