@@ -26,7 +26,7 @@ ROW = "__row"
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents with a number of their own in column ``ROW``, stored so that it never changes."""
     path = new_run_dir(spark, "numbered")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 

@@ -526,7 +526,7 @@ def fit_and_measure(docs: DataFrame, labels: DataFrame, columns: list[str], orde
     bits = spelling_models(count_trusted(stored, marks, _half_name(0, lang), order), order) or {ANY: np.zeros(CLASSES ** order, np.float32)}
     model = QualityModel(order, prior_chars, bits, None, shards, numbers.get(False, 0), numbers.get(True, 0))
     path = new_run_dir(spark, "measured")
-    measured(stored.withColumns({LANG: lang, OWN_LANG: _half_name(1, lang)}), marks, model, columns).write.parquet(path)
+    measured(stored.withColumns({LANG: lang, OWN_LANG: _half_name(1, lang)}), marks, model, columns).write.parquet(path, compression="zstd")
     found = spark.read.parquet(path)
     held = found.filter(F.col(OWN_BITS).isNotNull() & (F.col(CHARS) > 0)).select(lang.alias("lang"), OWN_BITS, CHARS, OWN_ODDS)
     held = held.filter(F.col("lang") != ANY).union(held.withColumn("lang", F.lit(ANY)))
